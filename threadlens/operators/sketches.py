@@ -1,0 +1,42 @@
+"""One-pass, bounded-memory summaries for very large tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_items(df: DataFrame, item_col: str, counters: int = 2000) -> DataFrame:
+    """Misra-Gries frequent-items summary of ``item_col``: (item, count_estimate).
+
+    Each task keeps at most ``counters`` items while it streams its Arrow
+    batches; when the summary grows past that, the (counters+1)-th largest count
+    is subtracted from all and non-positive items dropped. Task summaries are
+    summed per item by Spark. Every estimate is at most
+    the true count and at least the true count minus N / (counters + 1), N being
+    the number of items; any item above that share is present.
+    """
+    k = int(counters)
+
+    def reduce(counts: dict) -> dict:
+        if len(counts) <= k:
+            return counts
+        cut = sorted(counts.values(), reverse=True)[k]
+        return {w: c - cut for w, c in counts.items() if c > cut}
+
+    def summarise(batches):
+        import pandas as pd
+
+        counts: dict = {}
+        for pdf in batches:
+            vc = pdf[item_col].value_counts(dropna=True)
+            for w, c in vc.items():
+                counts[w] = counts.get(w, 0) + int(c)
+            counts = reduce(counts)
+        yield pd.DataFrame({"item": list(counts.keys()), "cnt": list(counts.values())})
+
+    partial = df.select(item_col).mapInPandas(summarise, "item string, cnt long")
+    # Summed task summaries keep the bound: each task under-counts an item by at
+    # most its own N_task / (counters + 1).
+    merged = partial.groupBy("item").agg(F.sum("cnt").alias("count_estimate"))
+    return merged
