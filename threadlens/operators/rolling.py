@@ -28,60 +28,81 @@ from pyspark.sql import functions as F
 _DEC = "decimal(24,12)"
 
 
-def trailing_mean(
+def trailing_sums(
     df: DataFrame,
     group_cols: list[str],
     time_col: str,
-    value_col: str,
+    values: dict[str, Column],
     width_seconds: int,
-    out_col: str,
 ) -> DataFrame:
-    """Add ``out_col`` (double): trailing mean of ``value_col`` over ``width_seconds``."""
+    """Add ``_sum_<name>`` and ``_n_<name>`` for each value: its exact sum and
+    non-null count over the rows of the group with time in [t - width, t]."""
     w = int(width_seconds)
     payload = [c for c in df.columns if c not in group_cols]
     t = F.unix_seconds(F.col(time_col))
-    v = F.col(value_col).cast(_DEC)
-    n = F.when(F.col(value_col).isNotNull(), F.lit(1)).otherwise(F.lit(0))
     bucket = F.floor(t / w)
+    names = list(values)
 
-    def event(b: Column, at: Column, dv: Column, dn: Column, out: bool) -> Column:
-        return F.struct(
-            b.alias("b"), at.alias("at"), dv.alias("dv"), dn.alias("dn"), F.lit(out).alias("out")
-        )
+    def event(b: Column, at: Column, sign: int, out: bool) -> Column:
+        fields = [b.alias("b"), at.alias("at"), F.lit(out).alias("out")]
+        for name in names:
+            v = values[name].cast(_DEC)
+            n = F.when(values[name].isNotNull(), F.lit(1)).otherwise(F.lit(0))
+            fields.append((v if sign > 0 else -v).alias(f"v_{name}"))
+            fields.append((n if sign > 0 else -n).alias(f"n_{name}"))
+        return F.struct(*fields)
 
     events = df.select(
         *group_cols,
         *payload,
         F.explode(
             F.array(
-                event(bucket, t, v, n, True),
-                event(bucket + 1, t, v, n, False),
-                event(bucket + 1, t + w + 1, -v, -n, False),
+                event(bucket, t, 1, True),
+                event(bucket + 1, t, 1, False),
+                event(bucket + 1, t + w + 1, -1, False),
             )
         ).alias("_e"),
     )
-    # Copies carry only what the running sum needs.
+    # Copies carry only what the running sums need.
     events = events.select(
         *group_cols,
         *[F.when(F.col("_e.out"), F.col(c)).alias(c) for c in payload],
         F.col("_e.b").alias("_b"),
         F.col("_e.at").alias("_at"),
-        F.col("_e.dv").alias("_dv"),
-        F.col("_e.dn").alias("_dn"),
         F.col("_e.out").alias("_out"),
+        *[F.col(f"_e.v_{n}").alias(f"_dv_{n}") for n in names],
+        *[F.col(f"_e.n_{n}").alias(f"_dn_{n}") for n in names],
     )
     frame = (
         Window.partitionBy(*group_cols, "_b")
         .orderBy("_at")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = events.select(
-        "*",
-        F.sum("_dv").over(frame).alias("_sv"),
-        F.sum("_dn").over(frame).alias("_sn"),
-    ).filter(F.col("_out"))
-    mean = F.when(F.col("_sn") > 0, (F.col("_sv") / F.col("_sn").cast("decimal(20,0)")).cast("double"))
-    return summed.select(*df.columns, mean.alias(out_col))
+    sums = []
+    for n in names:
+        sums.append(F.sum(f"_dv_{n}").over(frame).alias(f"_sum_{n}"))
+        sums.append(F.sum(f"_dn_{n}").over(frame).alias(f"_n_{n}"))
+    summed = events.select("*", *sums).filter(F.col("_out"))
+    return summed.select(*df.columns, *[f"_{k}_{n}" for n in names for k in ("sum", "n")])
+
+
+def mean_of(name: str) -> Column:
+    """The mean from ``trailing_sums`` columns, as double; null over an all-null frame."""
+    s, n = F.col(f"_sum_{name}"), F.col(f"_n_{name}")
+    return F.when(n > 0, (s / n.cast("decimal(20,0)")).cast("double"))
+
+
+def trailing_mean(
+    df: DataFrame,
+    group_cols: list[str],
+    time_col: str,
+    value_col: str,
+    width_seconds: int,
+    out_col: str,
+) -> DataFrame:
+    """Add ``out_col`` (double): trailing mean of ``value_col`` over ``width_seconds``."""
+    summed = trailing_sums(df, group_cols, time_col, {"m": F.col(value_col)}, width_seconds)
+    return summed.select(*df.columns, mean_of("m").alias(out_col))
 
 
 def trailing_mean_reference(
