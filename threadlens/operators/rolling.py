@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DEC = "decimal(24,12)"
+_DEC = "decimal(28,20)"
 
 
 def trailing_sums(

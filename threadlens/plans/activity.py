@@ -150,3 +150,86 @@ def deleted_share_by_subreddit(spark: SparkSession, d: str) -> DataFrame:
         F.count_if(F.col("body").isNull()).alias("n_null"),
     )
     return out.withColumn("share_gone", (F.col("n_deleted") + F.col("n_removed")) / F.col("n"))
+
+
+# Reference SQL (DuckDB, tables as views of the same names) stating what each
+# report returns; the tests compare the reports with it.
+_UTC = "(api_timestamp AT TIME ZONE 'UTC')"
+
+COUNT_POSTS_BY_SUBREDDIT_SQL = """
+SELECT subreddit, count(*) AS count FROM forum_posts GROUP BY subreddit ORDER BY count DESC, subreddit
+"""
+
+COUNT_COMMENTS_BY_SUBREDDIT_SQL = """
+SELECT subreddit, count(*) AS count FROM forum_comments GROUP BY subreddit ORDER BY count DESC, subreddit
+"""
+
+POSTS_BY_YEAR_SQL = f"SELECT CAST(year({_UTC}) AS INTEGER) AS year, count(*) AS count FROM forum_posts GROUP BY 1"
+POSTS_BY_MONTH_SQL = f"SELECT CAST(month({_UTC}) AS INTEGER) AS month, count(*) AS count FROM forum_posts GROUP BY 1"
+POSTS_BY_DAY_OF_MONTH_SQL = f"SELECT CAST(day({_UTC}) AS INTEGER) AS day_month, count(*) AS count FROM forum_posts GROUP BY 1"
+POSTS_BY_WEEKDAY_SQL = f"SELECT CAST(dayofweek({_UTC}) + 1 AS INTEGER) AS day_week, count(*) AS count FROM forum_posts GROUP BY 1"
+POSTS_BY_HOUR_SQL = f"SELECT CAST(hour({_UTC}) AS INTEGER) AS hour, count(*) AS count FROM forum_posts GROUP BY 1"
+COMMENTS_BY_HOUR_SQL = f"SELECT CAST(hour({_UTC}) AS INTEGER) AS hour, count(*) AS count FROM forum_comments GROUP BY 1"
+
+_DENSITY_SQL = """
+WITH v AS (SELECT CAST({col} AS DOUBLE) AS v FROM forum_posts WHERE {col} IS NOT NULL),
+n AS (SELECT count(*) AS n FROM v),
+vc AS (SELECT v, count(*) AS c FROM v GROUP BY v),
+grid AS (SELECT -2 + i / 10 AS x FROM range(1020) t(i))
+SELECT x, sum(c * exp(-pow((x - v) / 0.4, 2) / 2)) / (any_value(n) * 0.4 * sqrt(2 * pi())) AS density
+FROM grid CROSS JOIN vc CROSS JOIN n GROUP BY x
+"""
+SCORE_DENSITY_SQL = _DENSITY_SQL.format(col="score")
+NUM_COMMENTS_DENSITY_SQL = _DENSITY_SQL.format(col="num_comments")
+
+SCORE_COMMENT_PAIRS_SQL = "SELECT score, num_comments, count(*) AS count FROM forum_posts GROUP BY score, num_comments"
+SCORED_POST_COUNT_SQL = "SELECT count(*) AS n FROM post_scores"
+
+MEAN_COMMENT_SENTIMENT_SQL = """
+SELECT subreddit, avg(CAST(sentiment_score_title AS DOUBLE)) AS mean_sentiment, count(*) AS n
+FROM comment_scores GROUP BY subreddit
+"""
+
+HOURLY_SENTIMENT_SQL = f"""
+SELECT subreddit, date_trunc('hour', {_UTC}) AS hour_start, count(*) AS n,
+       avg(CAST(sentiment_score_title AS DOUBLE)) AS mean_sentiment
+FROM post_scores GROUP BY 1, 2
+"""
+
+COMMENTS_PER_POST_SQL = """
+SELECT submission_id, count(*) AS n_comments, min(api_timestamp) AS first_comment_at,
+       max(api_timestamp) AS last_comment_at,
+       submission_id IN (SELECT id FROM forum_posts) AS in_store
+FROM forum_comments WHERE submission_id IS NOT NULL GROUP BY submission_id
+"""
+
+ORPHAN_COMMENTS_SQL = """
+SELECT uuid, id, subreddit, submission_id FROM forum_comments c
+WHERE submission_id IS NULL OR NOT EXISTS (SELECT 1 FROM forum_posts p WHERE p.id = c.submission_id)
+"""
+
+AUTHOR_ACTIVITY_SQL = """
+WITH a AS (
+  SELECT author, subreddit, api_timestamp, 1 AS is_post FROM forum_posts
+  UNION ALL SELECT author, subreddit, api_timestamp, 0 AS is_post FROM forum_comments)
+SELECT author, CAST(sum(is_post) AS BIGINT) AS n_posts, CAST(sum(1 - is_post) AS BIGINT) AS n_comments,
+       count(DISTINCT subreddit) AS communities, min(api_timestamp) AS first_seen
+FROM a WHERE author IS NOT NULL AND author <> '[deleted]' GROUP BY author
+"""
+
+DAILY_ACTIVITY_SQL = f"""
+WITH a AS (
+  SELECT subreddit, CAST({_UTC} AS DATE) AS day, 1 AS is_post FROM forum_posts
+  UNION ALL SELECT subreddit, CAST({_UTC} AS DATE) AS day, 0 AS is_post FROM forum_comments)
+SELECT subreddit, day, CAST(sum(is_post) AS BIGINT) AS n_posts, CAST(sum(1 - is_post) AS BIGINT) AS n_comments
+FROM a GROUP BY subreddit, day
+"""
+
+DELETED_SHARE_SQL = """
+SELECT subreddit, n, n_deleted, n_removed, n_null, (n_deleted + n_removed) / n AS share_gone FROM (
+  SELECT subreddit, count(*) AS n,
+         count(*) FILTER (WHERE body = '[deleted]') AS n_deleted,
+         count(*) FILTER (WHERE body = '[removed]') AS n_removed,
+         count(*) FILTER (WHERE body IS NULL) AS n_null
+  FROM forum_comments GROUP BY subreddit)
+"""

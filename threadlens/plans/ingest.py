@@ -33,7 +33,7 @@ KINDS = {
         "limit": 2000,
         "last": ["uuid", "id", "num_comments", "score", "over_18"],
         "keep": list(schemas.POST_KEEP_IF_UNSET),
-        "columns": {
+        "columns": lambda: {
             "uuid": F.lit(None).cast("string"),
             "id": F.col("id"),
             "num_comments": F.col("num_comments"),
@@ -56,7 +56,7 @@ KINDS = {
         "limit": 10000,
         "last": ["uuid", "id", "upvotes", "downvotes", "over_18"],
         "keep": list(schemas.COMMENT_KEEP_IF_UNSET),
-        "columns": {
+        "columns": lambda: {
             "uuid": F.lit(None).cast("string"),
             "id": F.col("id"),
             "name": F.col("name"),
@@ -120,18 +120,20 @@ def listing_seq(listing: DataFrame) -> Column:
     )
 
 
-STORED_SEQ = F.struct(
-    F.lit(0).alias("src"),
-    F.lit(None).cast("long").alias("run"),
-    F.lit(None).cast("int").alias("pos"),
-    F.lit(None).cast("string").alias("tie"),
-)
+def stored_seq() -> Column:
+    """Write order of rows already stored: before every listing row."""
+    return F.struct(
+        F.lit(0).alias("src"),
+        F.lit(None).cast("long").alias("run"),
+        F.lit(None).cast("int").alias("pos"),
+        F.lit(None).cast("string").alias("tie"),
+    )
 
 
 def mapped_writes(listing: DataFrame, kind: str) -> DataFrame:
     """Used listing rows as stored-table writes, tagged with their write order."""
     k = KINDS[kind]
-    mapped = listing.select(*[c.alias(n) for n, c in k["columns"].items()], listing_seq(listing).alias(SEQ))
+    mapped = listing.select(*[c.alias(n) for n, c in k["columns"]().items()], listing_seq(listing).alias(SEQ))
     for c in k["keep"]:
         mapped = mapped.withColumn(seq_of(c), F.when(F.col(c).isNotNull(), F.col(SEQ)))
     return mapped
@@ -139,7 +141,7 @@ def mapped_writes(listing: DataFrame, kind: str) -> DataFrame:
 
 def stored_writes(stored: DataFrame, kind: str) -> DataFrame:
     """Stored rows as the first writes of their keys."""
-    return with_write_seq(stored, STORED_SEQ, KINDS[kind]["keep"])
+    return with_write_seq(stored, stored_seq(), KINDS[kind]["keep"])
 
 
 def merge_writes(writes: DataFrame, kind: str) -> DataFrame:
@@ -296,3 +298,81 @@ def latest_post_versions(spark: SparkSession, d: str) -> DataFrame:
         "id", "subreddit", "author", "title", "selftext", "url", "score", "num_comments",
         "over_18", "upvote_ratio", "created_at", "fetches", "last_fetched_at",
     )
+
+
+# Reference SQL (DuckDB) for the listing reports.
+_TRACKED = "(SELECT subreddit FROM communities WHERE tracked)"
+
+ESTIMATE_POST_VOTES_SQL = """
+SELECT run_id, id, struct_extract(subreddit, 'display_name') AS subreddit, score, upvote_ratio,
+       score AS upvotes, score / NULLIF(upvote_ratio, 0) - score AS downvotes
+FROM post_listing
+"""
+
+SKIP_KNOWN_POSTS_SQL = """
+SELECT * FROM post_listing l WHERE NOT EXISTS (SELECT 1 FROM forum_posts p WHERE p.id = l.id)
+"""
+
+SKIP_KNOWN_COMMENTS_SQL = """
+SELECT * FROM comment_listing l WHERE NOT EXISTS (SELECT 1 FROM forum_comments c WHERE c.id = l.id)
+"""
+
+_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT run_id, listing_pos, id, struct_extract(subreddit, 'display_name') AS subreddit,
+         CASE WHEN struct_extract(subreddit, 'display_name') IS NULL
+                OR struct_extract(subreddit, 'display_name') NOT IN {tracked} THEN 'untracked'
+              WHEN created_utc IS NULL THEN 'no_created_utc'
+              WHEN listing_pos > {limit} THEN 'beyond_limit' END AS reason
+  FROM {table})
+WHERE reason IS NOT NULL
+"""
+POST_LISTING_REJECTS_SQL = _REJECTS_SQL.format(tracked=_TRACKED, limit=2000, table="post_listing")
+COMMENT_LISTING_REJECTS_SQL = _REJECTS_SQL.format(tracked=_TRACKED, limit=10000, table="comment_listing")
+
+LISTING_INGEST_COUNTS_SQL = f"""
+SELECT 'post' AS kind, run_id, struct_extract(subreddit, 'display_name') AS subreddit, count(*) AS n
+FROM post_listing
+WHERE created_utc IS NOT NULL AND listing_pos <= 2000 AND struct_extract(subreddit, 'display_name') IN {_TRACKED}
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'comment' AS kind, run_id, struct_extract(subreddit, 'display_name') AS subreddit, count(*) AS n
+FROM comment_listing
+WHERE created_utc IS NOT NULL AND listing_pos <= 10000 AND struct_extract(subreddit, 'display_name') IN {_TRACKED}
+GROUP BY 1, 2, 3
+"""
+
+KEY_COLLISION_REPORT_SQL = """
+SELECT struct_extract(subreddit, 'display_name') AS subreddit, to_timestamp(trunc(created_utc)) AS api_timestamp,
+       count(DISTINCT id) AS n_ids, list_sort(list(DISTINCT id)) AS ids, count(*) AS n_rows
+FROM post_listing WHERE created_utc IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT id) >= 2
+"""
+
+POST_REFETCH_CHANGES_SQL = """
+SELECT id, fetches, f.fetched_at AS first_fetched_at, l.fetched_at AS last_fetched_at,
+       f.score AS score_first, l.score AS score_last, f.num_comments AS comments_first,
+       l.num_comments AS comments_last, l.score - f.score AS score_change
+FROM (
+  SELECT id, count(DISTINCT run_id) AS fetches,
+         arg_min({'fetched_at': fetched_at, 'score': score, 'num_comments': num_comments}, run_id) AS f,
+         arg_max({'fetched_at': fetched_at, 'score': score, 'num_comments': num_comments}, run_id) AS l
+  FROM post_listing GROUP BY id)
+"""
+
+LATEST_POST_VERSIONS_SQL = """
+WITH s AS (SELECT *, {'r': run_id, 'p': listing_pos} AS seq FROM post_listing)
+SELECT id, last.subreddit, author, title, selftext, url, last.score, last.num_comments, last.over_18,
+       last.upvote_ratio, to_timestamp(trunc(created)) AS created_at, fetches, last_fetched_at
+FROM (
+  SELECT id,
+         arg_max({'subreddit': struct_extract(subreddit, 'display_name'), 'score': score,
+                  'num_comments': num_comments, 'over_18': over_18, 'upvote_ratio': upvote_ratio}, seq) AS last,
+         arg_max(struct_extract(author, 'name'), seq) FILTER (WHERE struct_extract(author, 'name') IS NOT NULL) AS author,
+         arg_max(title, seq) FILTER (WHERE title IS NOT NULL) AS title,
+         arg_max(selftext, seq) FILTER (WHERE selftext IS NOT NULL) AS selftext,
+         arg_max(url, seq) FILTER (WHERE url IS NOT NULL) AS url,
+         arg_max(created_utc, seq) FILTER (WHERE created_utc IS NOT NULL) AS created,
+         count(DISTINCT run_id) AS fetches, max(fetched_at) AS last_fetched_at
+  FROM s GROUP BY id)
+"""

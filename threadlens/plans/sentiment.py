@@ -71,3 +71,18 @@ def comment_sentiment_by_post(spark: SparkSession, d: str) -> DataFrame:
     return per_post.join(post_side, "submission_id", "left").select(
         "submission_id", "n_scored", "mean_comment_sentiment", "post_sentiment"
     )
+
+
+# Reference SQL (DuckDB) for the comparison of post and comment sentiment.
+COMMENT_SENTIMENT_BY_POST_SQL = """
+WITH cs AS (
+  SELECT c.submission_id, CAST(s.sentiment_score_title AS DOUBLE) AS v
+  FROM comment_scores s JOIN forum_comments c ON c.uuid = s.comment_uid
+  WHERE c.submission_id IS NOT NULL),
+ps AS (
+  SELECT p.id, avg(CAST(s.sentiment_score_title AS DOUBLE)) AS post_sentiment
+  FROM post_scores s JOIN forum_posts p ON p.uuid = s.post_uid GROUP BY p.id),
+agg AS (SELECT submission_id, count(*) AS n_scored, avg(v) AS mean_comment_sentiment FROM cs GROUP BY submission_id)
+SELECT agg.submission_id, n_scored, mean_comment_sentiment, ps.post_sentiment
+FROM agg LEFT JOIN ps ON ps.id = agg.submission_id
+"""

@@ -5,44 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens import schemas
+from threadlens.settings import use_utc
 from threadlens.sources.readers import read_archive, read_comment_listing, read_post_listing, read_table
 
 
 def posts(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_table(spark, d, "forum_posts", schemas.POSTS)
 
 
 def comments(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_table(spark, d, "forum_comments", schemas.COMMENTS)
 
 
 def post_scores(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_table(spark, d, "post_scores", schemas.POST_SCORES)
 
 
 def comment_scores(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_table(spark, d, "comment_scores", schemas.COMMENT_SCORES)
 
 
 def communities(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_table(spark, d, "communities", schemas.COMMUNITIES)
 
 
 def stop_words(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_table(spark, d, "stop_words", schemas.STOP_WORDS)
 
 
 def lexicon(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_table(spark, d, "lexicon", schemas.LEXICON)
 
 
 def post_listing(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_post_listing(spark, d)
 
 
 def comment_listing(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_comment_listing(spark, d)
 
 
 def post_archive(spark: SparkSession, d: str) -> DataFrame:
+    use_utc(spark)
     return read_archive(spark, d)

@@ -255,7 +255,7 @@ def latest_trend_per_subreddit(spark: SparkSession, d: str) -> DataFrame:
         F.col("api_timestamp") >= F.col("_last") - F.expr(f"INTERVAL {FIVE_HOURS} SECONDS")
     )
     out = recent.groupBy("subreddit", "_last").agg(
-        F.sum(F.col("sentiment_score_title").cast("decimal(24,12)")).alias("_s"),
+        F.sum(F.col("sentiment_score_title").cast("decimal(28,20)")).alias("_s"),
         F.count("sentiment_score_title").alias("_n"),
     )
     return out.select(
@@ -271,3 +271,36 @@ def rolling_post_scores_10m(spark: SparkSession, d: str) -> DataFrame:
     """Each post score with its community's mean over the ten minutes ending at it."""
     s = tables.post_scores(spark, d)
     return trailing_mean(s, ["subreddit"], "api_timestamp", "sentiment_score_title", TEN_MINUTES, "score_rolling_average")
+
+
+# Reference SQL (DuckDB): the trend as a plain RANGE window.
+_TREND_SQL = """
+SELECT subreddit, api_timestamp AS ingest_timestamp,
+       CAST(avg(CAST(sentiment_score_title AS DOUBLE)) OVER (
+         PARTITION BY subreddit ORDER BY api_timestamp
+         RANGE BETWEEN INTERVAL {width} SECONDS PRECEDING AND CURRENT ROW) AS FLOAT) AS a
+FROM {table}
+"""
+
+_SERIES_SQL = """
+SELECT subreddit, CAST(a AS DOUBLE) AS sentiment_score_avg, ingest_timestamp FROM ({trend})
+WHERE ingest_timestamp > TIMESTAMPTZ '2026-04-11 00:00:00+00' AND ingest_timestamp < TIMESTAMPTZ '2026-05-01 00:00:00+00'
+"""
+
+POST_TREND_SERIES_SQL = _SERIES_SQL.format(trend=_TREND_SQL.format(width=FIVE_HOURS, table="post_scores"))
+COMMENT_TREND_SERIES_SQL = _SERIES_SQL.format(trend=_TREND_SQL.format(width=FIVE_HOURS, table="comment_scores"))
+
+LATEST_TREND_SQL = f"""
+SELECT subreddit, ingest_timestamp, a AS sentiment_score_avg FROM (
+  SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY ingest_timestamp DESC) AS rn
+  FROM ({_TREND_SQL.format(width=FIVE_HOURS, table="post_scores")}))
+WHERE rn = 1
+"""
+
+ROLLING_POST_SCORES_10M_SQL = """
+SELECT post_uid, subreddit, api_timestamp, sentiment_score_title,
+       avg(CAST(sentiment_score_title AS DOUBLE)) OVER (
+         PARTITION BY subreddit ORDER BY api_timestamp
+         RANGE BETWEEN INTERVAL 600 SECONDS PRECEDING AND CURRENT ROW) AS score_rolling_average
+FROM post_scores
+"""

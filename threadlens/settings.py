@@ -29,3 +29,10 @@ def shared_dir(spark: SparkSession) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: stored times are UTC instants and
+    calendar parts (hour, day, weekday) are taken in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
