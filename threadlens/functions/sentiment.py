@@ -47,7 +47,8 @@ def compound_from_annotated(ann: Column) -> Column:
     but_at = F.array_position(F.transform(ann, lambda a: a["tok"]), "but")  # 1-based, 0 if none
 
     def hit(a: Column, i: Column) -> Column:
-        v = a["valence"]
+        # A word row without a valence adds nothing, like a token off the list.
+        v = F.coalesce(a["valence"], F.lit(0.0))
         for k, decay in enumerate(BOOSTER_DECAY, start=1):
             kind = F.get(ann, i - k)["kind"]
             step = (
