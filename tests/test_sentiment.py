@@ -41,11 +41,12 @@ def _score(spark, texts, limit=None):
 
 
 def score_text_with_limit(df, lex, limit):
-    from threadlens.functions.sentiment import compound_from_annotated, scoring_tokens
+    from threadlens.functions.sentiment import compound_from_annotated, first_but, scoring_tokens
 
     toks = df.withColumn("_tok", F.coalesce(scoring_tokens(F.col("t")), F.array().cast("array<string>")))
     ann = lookup.annotate_tokens(toks, "id", "_tok", lex, "token", ["valence", "kind"], "_ann", limit)
-    out = ann.select("id", compound_from_annotated(F.col("_ann")).cast("float").alias("s"))
+    ann = ann.withColumn("_but", first_but(F.col("_ann")))
+    out = ann.select("id", compound_from_annotated(F.col("_ann"), F.col("_but")).cast("float").alias("s"))
     return {r.id: r.s for r in out.collect()}
 
 

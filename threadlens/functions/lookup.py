@@ -1,11 +1,14 @@
 """Token lookups against small word tables (stop words, sentiment lexicons).
 
-A word table with at most ``LITERAL_LOOKUP_LIMIT`` rows is turned into a map
-literal, so a lookup is a hash probe inside the projection: no shuffle, no join.
-The row count is checked before anything is collected. A longer table is
-joined instead: tokens are exploded with their position, left-joined to the
-table (a shuffle on the token; AQE splits skewed tokens), and gathered back per
-row in position order.
+A word table with at most ``LITERAL_LOOKUP_LIMIT`` rows is shipped inside the
+plan; the row count is checked before anything is collected. Membership tests
+become ``isin``, which Catalyst plans as a hash set. Value lookups use literal
+maps split into hash buckets (a handful of entries each, bucketed by Spark's
+own ``hash``), because Spark searches a literal map linearly.
+
+A longer table is joined instead: tokens are exploded with their position,
+left-joined to the table (a shuffle on the token; AQE splits skewed tokens), and
+gathered back per row in position order.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 
 from threadlens.settings import LITERAL_LOOKUP_LIMIT
 
+ENTRIES_PER_BUCKET = 4
+
 
 def small_table_rows(table: DataFrame, limit: int = LITERAL_LOOKUP_LIMIT) -> list | None:
     """The rows of ``table`` if it has at most ``limit`` of them, else None."""
@@ -22,16 +27,39 @@ def small_table_rows(table: DataFrame, limit: int = LITERAL_LOOKUP_LIMIT) -> lis
     return probe if len(probe) <= limit else None
 
 
-def literal_map(rows: list, key: str, value_cols: list[str], types: dict[str, str]) -> Column:
-    """A map literal from word-table rows: key -> struct(value columns)."""
+def _bucket(c: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(c), F.lit(buckets))
+
+
+def bucketed_lookup(table: DataFrame, key: str, value_cols: list[str], limit: int):
+    """A function token -> struct(value columns) or null, or None if ``table`` is too long."""
+    n = table.limit(limit + 1).count()
+    if n > limit:
+        return None
+    buckets = max(1, n // ENTRIES_PER_BUCKET)
+    rows = table.select(key, *value_cols, _bucket(F.col(key), buckets).alias("_bucket")).collect()
+    types = {f.name: f.dataType.simpleString() for f in table.schema.fields}
     struct_type = "struct<" + ",".join(f"{c}:{types[c]}" for c in value_cols) + ">"
-    if not rows:
-        return F.create_map().cast(f"map<string,{struct_type}>")
-    keys = F.array(*[F.lit(r[key]) for r in rows])
-    values = F.array(
-        *[F.struct(*[F.lit(r[c]).cast(types[c]).alias(c) for c in value_cols]) for r in rows]
-    )
-    return F.map_from_arrays(keys, values)
+    per_bucket: list[list] = [[] for _ in range(buckets)]
+    for r in rows:
+        per_bucket[r["_bucket"]].append(r)
+
+    def as_map(entries: list) -> Column:
+        if not entries:
+            return F.create_map().cast(f"map<string,{struct_type}>")
+        keys = F.array(*[F.lit(r[key]) for r in entries])
+        values = F.array(
+            *[F.struct(*[F.lit(r[c]).cast(types[c]).alias(c) for c in value_cols]) for r in entries]
+        )
+        return F.map_from_arrays(keys, values)
+
+    maps = F.array(*[as_map(b) for b in per_bucket])
+    present = [r[key] for r in rows]
+
+    def lookup(t: Column) -> Column:
+        return F.when(t.isin(*present), F.try_element_at(F.element_at(maps, _bucket(t, buckets) + 1), t))
+
+    return lookup
 
 
 def annotate_tokens(
@@ -50,18 +78,13 @@ def annotate_tokens(
     is only used on the join path.
     """
     table = table.select(key, *value_cols).dropDuplicates([key])
-    rows = small_table_rows(table, limit)
-    if rows is not None:
-        types = {f.name: f.dataType.simpleString() for f in table.schema.fields}
-        m = literal_map(rows, key, value_cols, types)
+    lookup = bucketed_lookup(table, key, value_cols, limit)
+    if lookup is not None:
         return df.withColumn(
             out_col,
             F.transform(
                 F.col(tokens_col),
-                lambda t: F.struct(
-                    t.alias("tok"),
-                    *[F.try_element_at(m, t)[c].alias(c) for c in value_cols],
-                ),
+                lambda t: F.struct(t.alias("tok"), *[lookup(t)[c].alias(c) for c in value_cols]),
             ),
         )
     exploded = df.select(row_id, F.posexplode(tokens_col).alias("pos", "tok"))
@@ -91,7 +114,13 @@ def drop_listed(
 
     Unlike ``array_except`` this keeps repeated tokens.
     """
-    marked = words.select(F.col(word_col).alias("_w"), F.lit("1").alias("_listed"))
+    listed = words.select(F.col(word_col).alias("_w")).filter(F.col("_w").isNotNull()).distinct()
+    rows = small_table_rows(listed, limit)
+    if rows is not None:
+        stop = [r["_w"] for r in rows]
+        keep = (lambda t: ~t.isin(*stop)) if stop else (lambda t: F.lit(True))
+        return df.withColumn(out_col, F.filter(F.col(tokens_col), keep))
+    marked = listed.withColumn("_listed", F.lit("1"))
     ann = annotate_tokens(df, row_id, tokens_col, marked, "_w", ["_listed"], "_ann_sw", limit)
     return ann.withColumn(
         out_col,

@@ -42,9 +42,17 @@ def scoring_tokens(clean: Column) -> Column:
     return F.filter(split_whitespace(clean), lambda t: F.length(t) > 1)
 
 
-def compound_from_annotated(ann: Column) -> Column:
-    """Score from an array of struct(tok, valence, kind) in token order."""
-    but_at = F.array_position(F.transform(ann, lambda a: a["tok"]), "but")  # 1-based, 0 if none
+def first_but(ann: Column) -> Column:
+    """1-based position of the first ``but`` token, 0 if none."""
+    return F.array_position(F.transform(ann, lambda a: a["tok"]), "but")
+
+
+def compound_from_annotated(ann: Column, but_at: Column) -> Column:
+    """Score from an array of struct(tok, valence, kind) in token order.
+
+    ``ann`` and ``but_at`` should be column references; both are read inside
+    the per-token lambda.
+    """
 
     def hit(a: Column, i: Column) -> Column:
         # A word row without a valence adds nothing, like a token off the list.
@@ -84,6 +92,6 @@ def score_text(
     words = lexicon.select("token", "valence", "kind")
     with_tokens = df.withColumn(tok, F.coalesce(scoring_tokens(F.col(clean_col)), F.array().cast("array<string>")))
     ann = annotate_tokens(with_tokens, row_id, tok, words, "token", ["valence", "kind"], "_sent_ann")
-    return ann.withColumn(out_col, compound_from_annotated(F.col("_sent_ann")).cast("float")).drop(
-        tok, "_sent_ann"
-    )
+    ann = ann.withColumn("_sent_but", first_but(F.col("_sent_ann")))
+    score = compound_from_annotated(F.col("_sent_ann"), F.col("_sent_but")).cast("float")
+    return ann.withColumn(out_col, score).drop(tok, "_sent_ann", "_sent_but")

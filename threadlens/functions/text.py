@@ -81,15 +81,14 @@ def split_whitespace(col: Column | str) -> Column:
 
 
 def pairs(tokens: Column, n: int = 2) -> Column:
-    """Every run of ``n`` consecutive tokens joined by one space; fewer tokens give []."""
-    size = F.size(tokens)
-    return F.when(
-        size >= n,
-        F.transform(
-            F.sequence(F.lit(0), size - n),
-            lambda i: F.array_join(F.slice(tokens, i + 1, n), " "),
-        ),
-    ).otherwise(F.array().cast("array<string>"))
+    """Every run of ``n`` consecutive tokens joined by one space; fewer tokens give [].
+
+    ``tokens`` should be a column reference: it is read inside the lambda.
+    """
+    return F.transform(
+        F.slice(tokens, 1, F.greatest(F.size(tokens) - (n - 1), F.lit(0))),
+        lambda first, i: F.concat_ws(" ", first, *[F.get(tokens, i + j) for j in range(1, n)]),
+    )
 
 
 def text_length(col: Column | str) -> Column:

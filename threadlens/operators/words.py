@@ -46,7 +46,10 @@ def bigram_counts(
     and every run of ``n`` tokens joined with one space.
     """
     kept = without_stop_words(df, clean_col, stop_words, row_id, "_kept")
-    grams = kept.select(F.explode(pairs(split_whitespace("_kept"), n)).alias("bigram"))
+    # The token array is its own column so the pairing lambda reads it, not
+    # re-splits the text for every element.
+    toks = kept.select(split_whitespace("_kept").alias("_toks"))
+    grams = toks.select(F.explode(pairs(F.col("_toks"), n)).alias("bigram"))
     return grams.groupBy("bigram").count()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import clean_text, text_length
 from threadlens.operators import words as W
 from threadlens.plans import tables
+from threadlens.settings import spread
 
 # (table loader, text column, row id column) per text source.
 _SOURCES = {
@@ -24,8 +25,8 @@ _SOURCES = {
 def cleaned(spark: SparkSession, d: str, source: str) -> DataFrame:
     """(uuid, subreddit, api_timestamp, clean_text) over rows whose text is not null."""
     load, col, row_id = _SOURCES[source]
-    df = load(spark, d).filter(F.col(col).isNotNull())
-    return df.select(row_id, "subreddit", "api_timestamp", clean_text(col).alias("clean_text"))
+    df = load(spark, d).filter(F.col(col).isNotNull()).select(row_id, "subreddit", "api_timestamp", col)
+    return spread(df).select(row_id, "subreddit", "api_timestamp", clean_text(col).alias("clean_text"))
 
 
 def clean_title_text(spark: SparkSession, d: str) -> DataFrame:

@@ -23,6 +23,7 @@ from threadlens.operators.merge import latest_per_key
 from threadlens.operators.rolling import mean_of, trailing_mean, trailing_sums
 from threadlens.plans import tables
 from threadlens.plans.storage import store_for
+from threadlens.settings import spread
 from threadlens.sources.store import TableStore
 
 FIVE_HOURS = 18_000
@@ -60,7 +61,8 @@ def due_items(items: DataFrame, scores: DataFrame, text_col: str, uid_col: str)
 
 def score_items(items: DataFrame, text_col: str, uid_col: str, lexicon: DataFrame) -> DataFrame:
     """Score rows (uid, subreddit, api_timestamp, sentiment_score_title) for ``items``."""
-    c = items.select("uuid", "subreddit", "api_timestamp", clean_text(text_col).alias("_clean"))
+    c = spread(items.select("uuid", "subreddit", "api_timestamp", text_col))
+    c = c.select("uuid", "subreddit", "api_timestamp", clean_text(text_col).alias("_clean"))
     scored = score_text(c, "_clean", lexicon, "uuid", "sentiment_score_title")
     return scored.select(
         F.col("uuid").alias(uid_col), "subreddit", "api_timestamp", "sentiment_score_title"

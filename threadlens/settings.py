@@ -36,3 +36,16 @@ def use_utc(spark: SparkSession) -> None:
     calendar parts (hour, day, weekday) are taken in UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def spread(df):
+    """Spread a scan that came back in fewer partitions than the cluster has cores.
+
+    CPU-heavy text work on a single small file would otherwise run in one task.
+    Inputs that already span many partitions (every large table) are left as
+    they are, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
