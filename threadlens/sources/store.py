@@ -57,6 +57,16 @@ class TableStore:
             raise FileNotFoundError(f"table {table!r} has no complete version under {self.root}")
         return self.spark.read.parquet(path)
 
+    def previous_path(self, table: str, tag: str) -> str | None:
+        """The last complete version written before the one tagged ``tag``."""
+        before = None
+        for _, t, path, done in self._versions(table):
+            if t == tag:
+                return before
+            if done:
+                before = path
+        return before
+
     def tagged(self, table: str, tag: str) -> str | None:
         for _, t, path, done in self._versions(table):
             if done and t == tag:
