@@ -160,6 +160,19 @@ def public_rows(state: DataFrame, kind: str) -> DataFrame:
     return state.select(*KINDS[kind]["schema"].fieldNames())
 
 
+def merge_touched(state: DataFrame, new_writes: DataFrame, kind: str) -> DataFrame:
+    """Merge tagged writes into a tagged state, touching only the keys written.
+
+    State rows of keys no write touches pass through untouched (a broadcast
+    anti-join when the batch is small); only the touched keys are grouped.
+    """
+    touched = new_writes.select(*KEY).distinct()
+    rest = state.join(touched, KEY, "left_anti").select(*state.columns)
+    hit = state.join(touched, KEY, "left_semi").select(*state.columns)
+    merged = merge_writes(hit.unionByName(new_writes), kind)
+    return rest.unionByName(merged.select(*state.columns))
+
+
 def ingest_counts(used: DataFrame, kind: str) -> DataFrame:
     """(kind, run_id, subreddit, n) over used listing rows, before key collisions."""
     return used.groupBy(
@@ -175,8 +188,9 @@ def ingest_job(
     used = handled(listing, communities, k["limit"])
     store.write(f"{k['table']}_quarantine", rejects(listing, communities, k["limit"]))
     store.write(f"{k['table']}_ingest_counts", ingest_counts(used, kind))
-    writes = stored_writes(stored, kind).unionByName(mapped_writes(used, kind))
-    return store.write(k["table"], public_rows(merge_writes(writes, kind), kind))
+    state = stored_writes(stored, kind)
+    merged = merge_touched(state, mapped_writes(used, kind).select(*state.columns), kind)
+    return store.write(k["table"], public_rows(merged, kind))
 
 
 def _ingest(spark: SparkSession, d: str, kind: str) -> DataFrame:

@@ -69,10 +69,20 @@ def score_items(items: DataFrame, text_col: str, uid_col: str, lexicon: DataFram
     )
 
 
+def replace_by_key(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """``old`` with every row whose key is in ``new`` replaced by that row.
+
+    ``new`` holds one row per key. This is an anti-join and a union, with no
+    aggregation: when ``new`` is small (an incremental run), AQE broadcasts its
+    keys and the large table is only scanned, never shuffled.
+    """
+    kept = old.join(new.select(*keys), keys, "left_anti").select(*old.columns)
+    return kept.unionByName(new.select(*old.columns))
+
+
 def upsert_scores(scores: DataFrame, new: DataFrame) -> DataFrame:
     """The score table with ``new`` rows replacing old rows of the same key."""
-    both = scores.withColumn("_w", F.lit(0)).unionByName(new.withColumn("_w", F.lit(1)))
-    return latest_per_key(both, SCORE_KEY, F.col("_w")).drop("_w").select(*scores.columns)
+    return replace_by_key(scores, new, SCORE_KEY)
 
 
 def scoring_job(
@@ -109,11 +119,11 @@ def _as_average_rows(t: DataFrame, kind: str) -> DataFrame:
 def upsert_averages(store: TableStore, kind: str, rows: DataFrame) -> DataFrame:
     """Upsert average rows by (subreddit, ingest_timestamp); return the rows as stored."""
     table = KINDS[kind]["avg_table"]
-    merged = rows.withColumn("_w", F.lit(1))
+    cols = ["uuid", "subreddit", "ingest_timestamp", "sentiment_score_avg"]
+    merged = rows.select(*cols)
     if store.exists(table):
-        merged = store.read(table).withColumn("_w", F.lit(0)).unionByName(merged)
-    merged = latest_per_key(merged, AVG_KEY, F.col("_w")).drop("_w")
-    written = store.write(table, merged.select("uuid", "subreddit", "ingest_timestamp", "sentiment_score_avg"))
+        merged = replace_by_key(store.read(table).select(*cols), merged, AVG_KEY)
+    written = store.write(table, merged)
     kept = written.join(rows.select(*AVG_KEY), AVG_KEY, "left_semi")
     return kept.select("uuid", "subreddit", "ingest_timestamp", "sentiment_score_avg")
 

@@ -38,7 +38,7 @@ def merge_batch(store: TableStore, batch: DataFrame, communities: DataFrame, kin
         used = ingest.handled(batch, communities, k["limit"])
         store.write(f"{k['table']}_stream_counts", ingest.ingest_counts(used, kind), tag=tag)
         state = store.read(name)
-        merged = ingest.merge_writes(state.unionByName(ingest.mapped_writes(used, kind)), kind)
+        merged = ingest.merge_touched(state, ingest.mapped_writes(used, kind).select(*state.columns), kind)
         store.write(name, merged, tag=tag)
     new_state = store.spark.read.parquet(store.tagged(name, tag))
     used = ingest.handled(batch, communities, k["limit"]).select(*[c.alias(n) for n, c in k["columns"]().items() if n in ingest.KEY])

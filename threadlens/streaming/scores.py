@@ -28,11 +28,10 @@ def _trend_batch(store: TableStore, batch: DataFrame, tag: str) -> None:
     before = spark.read.parquet(prev) if prev else spark.createDataFrame([], schemas.POST_SCORES)
     updated = spark.read.parquet(store.tagged(SCORE_STATE, tag))
     changed = trends.changed_trend_rows(updated, before, "post")
-    merged = changed.withColumn("_w", F.lit(1))
+    merged = changed.select(*schemas.SCORE_AVERAGES.fieldNames())
     if store.exists(TREND_TABLE):
-        merged = store.read(TREND_TABLE).withColumn("_w", F.lit(0)).unionByName(merged)
-    merged = trends.latest_per_key(merged, trends.AVG_KEY, F.col("_w")).drop("_w")
-    store.write(TREND_TABLE, merged.select(*schemas.SCORE_AVERAGES.fieldNames()), tag=tag)
+        merged = trends.replace_by_key(store.read(TREND_TABLE), merged, trends.AVG_KEY)
+    store.write(TREND_TABLE, merged, tag=tag)
 
 
 def stream_trends(
