@@ -27,39 +27,57 @@ def small_table_rows(table: DataFrame, limit: int = LITERAL_LOOKUP_LIMIT) -> lis
     return probe if len(probe) <= limit else None
 
 
+def sql_literal(value, type_name: str) -> str:
+    """A SQL literal of ``value`` cast to ``type_name``; text goes through hex, so any content is safe."""
+    if value is None:
+        return f"CAST(NULL AS {type_name})"
+    if isinstance(value, str):
+        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    return f"CAST('{value!r}' AS {type_name})"
+
+
 def _bucket(c: Column, buckets: int) -> Column:
     return F.pmod(F.hash(c), F.lit(buckets))
 
 
 def bucketed_lookup(table: DataFrame, key: str, value_cols: list[str], limit: int):
-    """A function token -> struct(value columns) or null, or None if ``table`` is too long."""
-    n = table.limit(limit + 1).count()
-    if n > limit:
+    """A function giving the SQL of token -> struct(value columns) or null; None if ``table`` is too long."""
+    rows = table.select(key, *value_cols, F.hash(F.col(key)).alias("_h")).limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
-    buckets = max(1, n // ENTRIES_PER_BUCKET)
-    rows = table.select(key, *value_cols, _bucket(F.col(key), buckets).alias("_bucket")).collect()
+    buckets = max(1, len(rows) // ENTRIES_PER_BUCKET)
     types = {f.name: f.dataType.simpleString() for f in table.schema.fields}
     struct_type = "struct<" + ",".join(f"{c}:{types[c]}" for c in value_cols) + ">"
     per_bucket: list[list] = [[] for _ in range(buckets)]
+    seen = set()
     for r in rows:
-        per_bucket[r["_bucket"]].append(r)
+        if r[key] is None or r[key] in seen:
+            continue  # first row of a repeated key wins, as a map literal needs unique keys
+        seen.add(r[key])
+        # Python's % on a positive modulus equals Spark's pmod.
+        per_bucket[r["_h"] % buckets].append(r)
 
-    def as_map(entries: list) -> Column:
+    def as_map(entries: list) -> str:
         if not entries:
-            return F.create_map().cast(f"map<string,{struct_type}>")
-        keys = F.array(*[F.lit(r[key]) for r in entries])
-        values = F.array(
-            *[F.struct(*[F.lit(r[c]).cast(types[c]).alias(c) for c in value_cols]) for r in entries]
+            return f"CAST(map() AS map<string,{struct_type}>)"
+        keys = ", ".join(sql_literal(r[key], "string") for r in entries)
+        values = ", ".join(
+            "named_struct(" + ", ".join(f"'{c}', {sql_literal(r[c], types[c])}" for c in value_cols) + ")"
+            for r in entries
         )
-        return F.map_from_arrays(keys, values)
+        return f"map_from_arrays(array({keys}), array({values}))"
 
-    maps = F.array(*[as_map(b) for b in per_bucket])
-    present = [r[key] for r in rows]
+    maps = "array(" + ", ".join(as_map(b) for b in per_bucket) + ")"
+    present = ", ".join(sql_literal(k, "string") for k in sorted(seen)) or "NULL"
 
-    def lookup(t: Column) -> Column:
-        return F.when(t.isin(*present), F.try_element_at(F.element_at(maps, _bucket(t, buckets) + 1), t))
+    def lookup_sql(var: str) -> str:
+        """SQL for: struct of the values of token ``var``, null if not listed."""
+        probe = f"try_element_at(element_at({maps}, pmod(hash({var}), {buckets}) + 1), {var})"
+        return f"CASE WHEN {var} IN ({present}) THEN {probe} END"
 
-    return lookup
+    return lookup_sql
 
 
 def annotate_tokens(
@@ -77,18 +95,17 @@ def annotate_tokens(
     Tokens absent from ``table`` get nulls. ``row_id`` must be unique per row; it
     is only used on the join path.
     """
-    table = table.select(key, *value_cols).dropDuplicates([key])
-    lookup = bucketed_lookup(table, key, value_cols, limit)
-    if lookup is not None:
-        return df.withColumn(
-            out_col,
-            F.transform(
-                F.col(tokens_col),
-                lambda t: F.struct(t.alias("tok"), *[lookup(t)[c].alias(c) for c in value_cols]),
-            ),
-        )
+    table = table.select(key, *value_cols)
+    lookup_sql = bucketed_lookup(table, key, value_cols, limit)
+    if lookup_sql is not None:
+        # One parsed expression: the lambda, the hashed maps and the key set.
+        fields = ", ".join(f"'{c}', v.{c}" for c in value_cols)
+        looked = F.expr(f"transform(`{tokens_col}`, t -> named_struct('tok', t, 'v', {lookup_sql('t')}))")
+        tmp = df.withColumn("_looked", looked)
+        flat = F.expr(f"transform(_looked, x -> named_struct('tok', x.tok, {fields.replace('v.', 'x.v.')}))")
+        return tmp.withColumn(out_col, flat).drop("_looked")
     exploded = df.select(row_id, F.posexplode(tokens_col).alias("pos", "tok"))
-    joined = exploded.join(table.withColumnRenamed(key, "tok"), "tok", "left")
+    joined = exploded.join(table.dropDuplicates([key]).withColumnRenamed(key, "tok"), "tok", "left")
     gathered = joined.groupBy(row_id).agg(
         F.sort_array(F.collect_list(F.struct("pos", "tok", *value_cols))).alias("_ann")
     )
@@ -114,13 +131,15 @@ def drop_listed(
 
     Unlike ``array_except`` this keeps repeated tokens.
     """
-    listed = words.select(F.col(word_col).alias("_w")).filter(F.col("_w").isNotNull()).distinct()
+    listed = words.select(F.col(word_col).alias("_w")).filter(F.col("_w").isNotNull())
     rows = small_table_rows(listed, limit)
     if rows is not None:
-        stop = [r["_w"] for r in rows]
-        keep = (lambda t: ~t.isin(*stop)) if stop else (lambda t: F.lit(True))
-        return df.withColumn(out_col, F.filter(F.col(tokens_col), keep))
-    marked = listed.withColumn("_listed", F.lit("1"))
+        stop = sorted({r["_w"] for r in rows})
+        if not stop:
+            return df.withColumn(out_col, F.col(tokens_col))
+        listed_sql = ", ".join(sql_literal(w, "string") for w in stop)
+        return df.withColumn(out_col, F.expr(f"filter(`{tokens_col}`, t -> NOT t IN ({listed_sql}))"))
+    marked = listed.distinct().withColumn("_listed", F.lit("1"))
     ann = annotate_tokens(df, row_id, tokens_col, marked, "_w", ["_listed"], "_ann_sw", limit)
     return ann.withColumn(
         out_col,

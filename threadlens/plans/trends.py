@@ -61,8 +61,7 @@ def due_items(items: DataFrame, scores: DataFrame, text_col: str, uid_col: str)
 
 def score_items(items: DataFrame, text_col: str, uid_col: str, lexicon: DataFrame) -> DataFrame:
     """Score rows (uid, subreddit, api_timestamp, sentiment_score_title) for ``items``."""
-    c = spread(items.select("uuid", "subreddit", "api_timestamp", text_col))
-    c = c.select("uuid", "subreddit", "api_timestamp", clean_text(text_col).alias("_clean"))
+    c = items.select("uuid", "subreddit", "api_timestamp", clean_text(text_col).alias("_clean"))
     scored = score_text(c, "_clean", lexicon, "uuid", "sentiment_score_title")
     return scored.select(
         F.col("uuid").alias(uid_col), "subreddit", "api_timestamp", "sentiment_score_title"
@@ -120,12 +119,14 @@ def upsert_averages(store: TableStore, kind: str, rows: DataFrame) -> DataFrame:
     """Upsert average rows by (subreddit, ingest_timestamp); return the rows as stored."""
     table = KINDS[kind]["avg_table"]
     cols = ["uuid", "subreddit", "ingest_timestamp", "sentiment_score_avg"]
-    merged = rows.select(*cols)
-    if store.exists(table):
-        merged = replace_by_key(store.read(table).select(*cols), merged, AVG_KEY)
-    written = store.write(table, merged)
-    kept = written.join(rows.select(*AVG_KEY), AVG_KEY, "left_semi")
-    return kept.select("uuid", "subreddit", "ingest_timestamp", "sentiment_score_avg")
+    rows = rows.select(*cols)
+    if not store.exists(table):
+        return store.write(table, rows)
+    # The rows feed both the merge and the result; a reliable checkpoint (in the
+    # shared checkpoint folder) computes them once.
+    rows = rows.checkpoint(eager=True)
+    store.write(table, replace_by_key(store.read(table).select(*cols), rows, AVG_KEY))
+    return rows
 
 
 def refresh_job(store: TableStore, scores: DataFrame, kind: str) -> DataFrame:
@@ -171,9 +172,8 @@ def changed_trend_rows(updated: DataFrame, before: DataFrame, kind: str) -> Data
 
 def _job(spark: SparkSession, d: str, kind: str) -> DataFrame:
     k = KINDS[kind]
-    return scoring_job(
-        store_for(spark, d), k["items"](spark, d), k["scores"](spark, d), tables.lexicon(spark, d), kind
-    )
+    items = spread(k["items"](spark, d))
+    return scoring_job(store_for(spark, d), items, k["scores"](spark, d), tables.lexicon(spark, d), kind)
 
 
 def score_posts(spark: SparkSession, d: str) -> DataFrame:
