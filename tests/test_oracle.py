@@ -44,6 +44,8 @@ CASES = {
     "comment_trend_series": (trends.comment_trend_series, trends.COMMENT_TREND_SERIES_SQL),
     "latest_trend_per_subreddit": (trends.latest_trend_per_subreddit, trends.LATEST_TREND_SQL),
     "rolling_post_scores_10m": (trends.rolling_post_scores_10m, trends.ROLLING_POST_SCORES_10M_SQL),
+    "latest_comment_trend_per_subreddit": (trends.latest_comment_trend_per_subreddit, trends.LATEST_COMMENT_TREND_SQL),
+    "rolling_comment_scores_10m": (trends.rolling_comment_scores_10m, trends.ROLLING_COMMENT_SCORES_10M_SQL),
 }
 
 

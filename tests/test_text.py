@@ -99,6 +99,7 @@ def test_word_counts_whole_table(spark, scale, query, table, col):
     [
         ("title_bigram_counts", "forum_posts", "title"),
         ("selftext_bigram_counts", "forum_posts", "selftext"),
+        ("comment_bigram_counts", "forum_comments", "body"),
     ],
 )
 def test_bigram_counts_whole_table(spark, scale, query, table, col):

@@ -127,15 +127,18 @@ def test_refresh_upsert_has_no_duplicates(spark, tmp_path):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_incremental_equals_full_refresh_on_changed_keys(spark, tmp_path, scale):
+@pytest.mark.parametrize("kind", ["post", "comment"])
+def test_incremental_equals_full_refresh_on_changed_keys(spark, tmp_path, scale, kind):
     folder = data_dir(scale)
     store = _store(spark, tmp_path)
-    before = tables.post_scores(spark, folder)
-    updated = trends.scoring_job(store, tables.posts(spark, folder), before, tables.lexicon(spark, folder), "post")
-    inc = {(r.subreddit, r.ingest_timestamp): r.sentiment_score_avg for r in trends.changed_trend_rows(updated, before, "post").collect()}
-    full = {(r.subreddit, r.ingest_timestamp): r.sentiment_score_avg for r in trends.trend_rows(updated, "post").collect()}
-    old = {tuple(r) for r in before.select("post_uid", "subreddit", "api_timestamp", "sentiment_score_title").collect()}
-    changed = [r for r in updated.collect() if (r.post_uid, r.subreddit, r.api_timestamp, r.sentiment_score_title) not in old]
+    k = trends.KINDS[kind]
+    uid = k["uid"]
+    before = k["scores"](spark, folder)
+    updated = trends.scoring_job(store, k["items"](spark, folder), before, tables.lexicon(spark, folder), kind)
+    inc = {(r.subreddit, r.ingest_timestamp): r.sentiment_score_avg for r in trends.changed_trend_rows(updated, before, kind).collect()}
+    full = {(r.subreddit, r.ingest_timestamp): r.sentiment_score_avg for r in trends.trend_rows(updated, kind).collect()}
+    old = {tuple(r) for r in before.select(uid, "subreddit", "api_timestamp", "sentiment_score_title").collect()}
+    changed = [r for r in updated.collect() if (r[uid], r.subreddit, r.api_timestamp, r.sentiment_score_title) not in old]
     affected = set()
     for (sub, t) in full:
         for c in changed:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.timeparts import calendar_part
+from threadlens.operators.words import attach_one_row
 
 
 def count_by(df: DataFrame, col: str) -> DataFrame:
@@ -54,7 +55,7 @@ def kernel_density(
     sums = near.groupBy("i").agg(F.sum(term).alias("s"))
     grid = spark.range(points).withColumnRenamed("id", "i")
     norm = F.col("n") * h * math.sqrt(2 * math.pi)
-    out = grid.join(sums, "i", "left").crossJoin(F.broadcast(n))
+    out = attach_one_row(grid.join(sums, "i", "left"), n)
     return out.select(
         (F.lit(start) + F.col("i") / (1.0 / step)).alias("x"),
         F.when(F.col("n") > 0, F.coalesce(F.col("s"), F.lit(0.0)) / norm).alias("density"),

@@ -71,6 +71,13 @@ def top_k_per_group(df: DataFrame, group_col: str, k: int, count_col: str, term_
     return ranked.select(group_col, F.col("rank").cast("int").alias("rank"), term_col, count_col)
 
 
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row (broadcast equi-join on a constant)."""
+    left = df.withColumn("_one", F.lit(1))
+    right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
+    return left.join(right, "_one").drop("_one")
+
+
 def length_histogram(lengths: DataFrame, length_col: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of ``length_col`` between its min and max.
 
@@ -86,8 +93,8 @@ def length_histogram(lengths: DataFrame, length_col: str, bins: int = 20) -> Dat
     ).otherwise(
         F.least(F.floor((F.col("L") - F.col("lo")) * bins / span) + 1, F.lit(bins))
     ).cast("int")
-    # bounds is one row: the join is a broadcast of a single row.
-    joined = per_length.crossJoin(F.broadcast(bounds)).withColumn("bucket", bucket)
+    # bounds is one row, so broadcasting it is bounded whatever the data size.
+    joined = attach_one_row(per_length, bounds).withColumn("bucket", bucket)
     out = joined.groupBy("bucket", "lo", "hi").agg(F.sum("count").alias("n"))
     return out.select(
         "bucket",

@@ -83,6 +83,16 @@ def selftext_bigram_counts(spark: SparkSession, d: str) -> DataFrame:
     return _bigram_counts(spark, d, "selftext")
 
 
+def comment_bigram_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Every word pair of cleaned comment bodies after stop-word removal, with its count."""
+    return _bigram_counts(spark, d, "body")
+
+
+def top_comment_words(spark: SparkSession, d: str) -> DataFrame:
+    """Fifteen most frequent comment words once stop words are removed."""
+    return W.top_k(comment_word_counts(spark, d), 15, "count", "word")
+
+
 def top_title_bigrams(spark: SparkSession, d: str) -> DataFrame:
     """Fifteen most frequent title word pairs."""
     return W.top_k(title_bigram_counts(spark, d), 15, "count", "bigram")

@@ -212,14 +212,23 @@ def score_and_trend_comments(spark: SparkSession, d: str) -> DataFrame:
     return _score_and_trend(spark, d, "comment")
 
 
+def _incremental(spark: SparkSession, d: str, kind: str) -> DataFrame:
+    store = store_for(spark, d)
+    before = KINDS[kind]["scores"](spark, d)
+    if not store.exists(KINDS[kind]["avg_table"]):
+        refresh_job(store, before, kind)  # the averages as they stood before the new scores
+    updated = _job(spark, d, kind)
+    return upsert_averages(store, kind, changed_trend_rows(updated, before, kind))
+
+
 def incremental_post_trends(spark: SparkSession, d: str) -> DataFrame:
     """After scoring new posts, recompute and upsert only the averages they can change."""
-    store = store_for(spark, d)
-    before = tables.post_scores(spark, d)
-    if not store.exists(KINDS["post"]["avg_table"]):
-        refresh_job(store, before, "post")  # the averages as they stood before the new scores
-    updated = _job(spark, d, "post")
-    return upsert_averages(store, "post", changed_trend_rows(updated, before, "post"))
+    return _incremental(spark, d, "post")
+
+
+def incremental_comment_trends(spark: SparkSession, d: str) -> DataFrame:
+    """After scoring new comments, recompute and upsert only the averages they can change."""
+    return _incremental(spark, d, "comment")
 
 
 DEFAULT_SERIES_END = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
@@ -255,13 +264,12 @@ def comment_trend_series(spark: SparkSession, d: str, lo=None, hi=None) -> DataF
     return trend_series(tables.comment_scores(spark, d), "comment", lo, hi)
 
 
-def latest_trend_per_subreddit(spark: SparkSession, d: str) -> DataFrame:
-    """The newest trailing five-hour post sentiment of each community.
+def latest_trend(s: DataFrame) -> DataFrame:
+    """The newest trailing five-hour mean of each community in a score table.
 
     Only the last five hours of each community matter, so this is a per-community
     aggregate over that slice, with no window over the whole history.
     """
-    s = tables.post_scores(spark, d)
     last = s.groupBy("subreddit").agg(F.max("api_timestamp").alias("_last"))
     recent = s.join(last, "subreddit").filter(
         F.col("api_timestamp") >= F.col("_last") - F.expr(f"INTERVAL {FIVE_HOURS} SECONDS")
@@ -279,12 +287,28 @@ def latest_trend_per_subreddit(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def latest_trend_per_subreddit(spark: SparkSession, d: str) -> DataFrame:
+    """The newest trailing five-hour post sentiment of each community."""
+    return latest_trend(tables.post_scores(spark, d))
+
+
+def latest_comment_trend_per_subreddit(spark: SparkSession, d: str) -> DataFrame:
+    """The newest trailing five-hour comment sentiment of each community."""
+    return latest_trend(tables.comment_scores(spark, d))
+
+
 def rolling_post_scores_10m(spark: SparkSession, d: str) -> DataFrame:
     """Each post score with its community's mean over the ten minutes ending at it."""
     s = tables.post_scores(spark, d)
     return trailing_mean(s, ["subreddit"], "api_timestamp", "sentiment_score_title", TEN_MINUTES, "score_rolling_average")
 
 
+def rolling_comment_scores_10m(spark: SparkSession, d: str) -> DataFrame:
+    """Each comment score with its community's mean over the ten minutes ending at it."""
+    s = tables.comment_scores(spark, d)
+    return trailing_mean(s, ["subreddit"], "api_timestamp", "sentiment_score_title", TEN_MINUTES, "score_rolling_average")
+
+
 # Reference SQL (DuckDB): the trend as a plain RANGE window.
 _TREND_SQL = """
 SELECT subreddit, api_timestamp AS ingest_timestamp,
@@ -316,3 +340,9 @@ SELECT post_uid, subreddit, api_timestamp, sentiment_score_title,
          RANGE BETWEEN INTERVAL 600 SECONDS PRECEDING AND CURRENT ROW) AS score_rolling_average
 FROM post_scores
 """
+
+LATEST_COMMENT_TREND_SQL = LATEST_TREND_SQL.replace("post_scores", "comment_scores")
+
+ROLLING_COMMENT_SCORES_10M_SQL = ROLLING_POST_SCORES_10M_SQL.replace("post_uid", "comment_uid").replace(
+    "post_scores", "comment_scores"
+)
