@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens import schemas
 from threadlens.settings import use_utc
-from threadlens.sources.readers import read_archive, read_comment_listing, read_post_listing, read_table
+from threadlens.sources.readers import keyed_table, read_archive, read_comment_listing, read_post_listing, read_table
 
 
 def posts(spark: SparkSession, d: str) -> DataFrame:
@@ -20,13 +20,15 @@ def comments(spark: SparkSession, d: str) -> DataFrame:
 
 
 def post_scores(spark: SparkSession, d: str) -> DataFrame:
+    """The post score table; empty (declared schema) before the first scoring run."""
     use_utc(spark)
-    return read_table(spark, d, "post_scores", schemas.POST_SCORES)
+    return keyed_table(spark, d, "post_scores", "posts_sentiment_score")
 
 
 def comment_scores(spark: SparkSession, d: str) -> DataFrame:
+    """The comment score table; empty (declared schema) before the first scoring run."""
     use_utc(spark)
-    return read_table(spark, d, "comment_scores", schemas.COMMENT_SCORES)
+    return keyed_table(spark, d, "comment_scores", "comments_sentiment_score")
 
 
 def communities(spark: SparkSession, d: str) -> DataFrame:

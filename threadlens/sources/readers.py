@@ -8,6 +8,7 @@ malformed file cannot silently change column types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadlens import schemas
@@ -69,16 +70,17 @@ def read_archive(spark: SparkSession, tables_dir: str, name: str = "post_archive
     handled by the archive load, not by the reader.
     """
     if fmt == "csv":
-        return (
+        raw = (
             spark.read.schema(schemas.POST_ARCHIVE)
             .option("header", True)
             .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", None)
             .option("emptyValue", "")
             .csv(f"{tables_dir.rstrip('/')}/{name}")
         )
+        # The export has no nulls: a missing value is an empty field.
+        return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.POST_ARCHIVE.fieldNames()])
     return read_table(spark, tables_dir, name, schemas.POST_ARCHIVE, fmt)
 
 
