@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.settings import ensure_checkpoint_dir
+
 
 def global_position(df: DataFrame, order: list[Column], out_col: str = "position") -> DataFrame:
     """Add ``out_col`` (int, 1-based) following ``order``, which must be a total order."""
@@ -20,6 +22,7 @@ def global_position(df: DataFrame, order: list[Column], out_col: str = "position
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     # Pin the sorted, numbered rows so both uses below see the same partitions.
+    ensure_checkpoint_dir(df.sparkSession)
     ranked = ranked.checkpoint(eager=True)
     per_part = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = per_part.select(

@@ -23,7 +23,7 @@ from threadlens.operators.merge import latest_per_key
 from threadlens.operators.rolling import mean_of, trailing_mean, trailing_sums
 from threadlens.plans import tables
 from threadlens.plans.storage import store_for
-from threadlens.settings import spread
+from threadlens.settings import ensure_checkpoint_dir, spread
 from threadlens.sources.store import TableStore
 
 FIVE_HOURS = 18_000
@@ -124,6 +124,7 @@ def upsert_averages(store: TableStore, kind: str, rows: DataFrame) -> DataFrame:
         return store.write(table, rows)
     # The rows feed both the merge and the result; a reliable checkpoint (in the
     # shared checkpoint folder) computes them once.
+    ensure_checkpoint_dir(store.spark)
     rows = rows.checkpoint(eager=True)
     store.write(table, replace_by_key(store.read(table).select(*cols), rows, AVG_KEY))
     return rows

@@ -49,3 +49,14 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the SparkContext's reliable checkpoints at the shared folder if it has none.
+
+    ``spark.checkpoint.dir`` set after the context started is not picked up by
+    ``DataFrame.checkpoint``; this applies it.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/threadlens-checkpoints")
