@@ -134,3 +134,18 @@ def test_archive_load_matches_sequential_merge(spark, tmp_path, scale):
         assert got[key].over_18 is False
     again = archive.load_archive_job(store, arch, stored).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, out))
+
+
+def test_repeated_stored_keys_collapse_to_one_row(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    stored = tables.posts(spark, folder)
+    # A stored table repeating a key (with another uuid and score) still merges to one row per key.
+    twin = stored.limit(5).withColumn("uuid", F.concat(F.col("uuid"), F.lit("-twin"))).withColumn("score", F.col("score") + 1)
+    doubled = stored.unionByName(twin)
+    listing, comm = tables.post_listing(spark, folder), tables.communities(spark, folder)
+    out = ingest.ingest_job(TableStore(spark, str(tmp_path / "a")), listing, doubled, comm, "post")
+    assert out.count() == out.select("subreddit", "api_timestamp").distinct().count()
+    again = ingest.ingest_job(TableStore(spark, str(tmp_path / "b")), listing, doubled.repartition(3), comm, "post")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+    arch = archive.load_archive_job(TableStore(spark, str(tmp_path / "c")), tables.post_archive(spark, folder), doubled)
+    assert arch.count() == arch.select("subreddit", "api_timestamp").distinct().count()

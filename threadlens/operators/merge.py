@@ -73,7 +73,11 @@ def assign_write_ids(df: DataFrame, id_col: str, namespace: str, keys: list[str]
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
-    """The row with the greatest ``order`` per key (latest score or average row wins)."""
+    """One row per key: the one with the greatest ``order``.
+
+    Rows tied on ``order`` are told apart by their own values, so the choice is
+    the same however the rows are partitioned or recomputed.
+    """
     cols = [c for c in df.columns if c not in keys]
-    out = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_row"))
+    out = df.groupBy(*keys).agg(F.max(F.struct(order.alias("_order"), *cols)).alias("_row"))
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in cols]).select(*df.columns)

@@ -105,15 +105,12 @@ def load_archive_job(store: TableStore, archive: DataFrame, stored: DataFrame) -
         F.md5(F.to_json(F.struct(*posts.columns))).alias("tie"),
     )
     key = ["subreddit", "api_timestamp"]
-    new = with_write_seq(posts, seq, ARCHIVE_KEEP)
-    touched = new.select(*key).distinct()
-    # Only keys the export writes are merged; other stored rows pass through.
-    rest = stored.join(touched, key, "left_anti")
-    hit = with_write_seq(stored.join(touched, key, "left_semi"), stored_seq(), ARCHIVE_KEEP)
-    merged = collapse_writes(hit.unionByName(new), key, ARCHIVE_LAST, ARCHIVE_KEEP)
+    writes = with_write_seq(stored, stored_seq(stored), ARCHIVE_KEEP).unionByName(
+        with_write_seq(posts, seq, ARCHIVE_KEEP)
+    )
+    merged = collapse_writes(writes, key, ARCHIVE_LAST, ARCHIVE_KEEP)
     merged = assign_write_ids(merged, "uuid", "post-archive", key)
-    cols = schemas.POSTS.fieldNames()
-    return store.write("posts", rest.select(*cols).unionByName(merged.select(*cols)))
+    return store.write("posts", merged.select(*schemas.POSTS.fieldNames()))
 
 
 def load_post_archive(spark: SparkSession, d: str) -> DataFrame:

@@ -120,13 +120,16 @@ def listing_seq(listing: DataFrame) -> Column:
     )
 
 
-def stored_seq() -> Column:
-    """Write order of rows already stored: before every listing row."""
+def stored_seq(stored: DataFrame) -> Column:
+    """Write order of rows already stored: before every listing row.
+
+    Stored rows repeating a key are ordered by content, a stable choice.
+    """
     return F.struct(
         F.lit(0).alias("src"),
         F.lit(None).cast("long").alias("run"),
         F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("tie"),
+        F.md5(F.to_json(F.struct(*[F.col(c) for c in stored.columns]))).alias("tie"),
     )
 
 
@@ -141,7 +144,7 @@ def mapped_writes(listing: DataFrame, kind: str) -> DataFrame:
 
 def stored_writes(stored: DataFrame, kind: str) -> DataFrame:
     """Stored rows as the first writes of their keys."""
-    return with_write_seq(stored, stored_seq(), KINDS[kind]["keep"])
+    return with_write_seq(stored, stored_seq(stored), KINDS[kind]["keep"])
 
 
 def merge_writes(writes: DataFrame, kind: str) -> DataFrame:
@@ -163,8 +166,9 @@ def public_rows(state: DataFrame, kind: str) -> DataFrame:
 def merge_touched(state: DataFrame, new_writes: DataFrame, kind: str) -> DataFrame:
     """Merge tagged writes into a tagged state, touching only the keys written.
 
-    State rows of keys no write touches pass through untouched (a broadcast
-    anti-join when the batch is small); only the touched keys are grouped.
+    The state must hold one row per key (a merge result). State rows of keys no
+    write touches pass through untouched (a broadcast anti-join when the batch
+    is small); only the touched keys are grouped.
     """
     touched = new_writes.select(*KEY).distinct()
     rest = state.join(touched, KEY, "left_anti").select(*state.columns)
@@ -189,8 +193,10 @@ def ingest_job(
     store.write(f"{k['table']}_quarantine", rejects(listing, communities, k["limit"]))
     store.write(f"{k['table']}_ingest_counts", ingest_counts(used, kind))
     state = stored_writes(stored, kind)
-    merged = merge_touched(state, mapped_writes(used, kind).select(*state.columns), kind)
-    return store.write(k["table"], public_rows(merged, kind))
+    # The given table may repeat a key, so every key is collapsed, not only the
+    # ones the listing writes (merge_touched is for state this job wrote).
+    writes = state.unionByName(mapped_writes(used, kind).select(*state.columns))
+    return store.write(k["table"], public_rows(merge_writes(writes, kind), kind))
 
 
 def _ingest(spark: SparkSession, d: str, kind: str) -> DataFrame:

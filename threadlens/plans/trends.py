@@ -79,19 +79,36 @@ def replace_by_key(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame
     return kept.unionByName(new.select(*old.columns))
 
 
-def upsert_scores(scores: DataFrame, new: DataFrame) -> DataFrame:
-    """The score table with ``new`` rows replacing old rows of the same key."""
-    return replace_by_key(scores, new, SCORE_KEY)
+def upsert_scores(scores: DataFrame, new: DataFrame, unique_keys: bool = False) -> DataFrame:
+    """The score table with ``new`` rows replacing old rows of the same key; one row per key.
+
+    With ``unique_keys`` (the score table is this store's own output, one row
+    per key by construction) only the new keys are touched. Otherwise old and
+    new rows are collapsed per key, which also removes repeated keys.
+    """
+    if unique_keys:
+        return replace_by_key(scores, new, SCORE_KEY)
+    both = scores.withColumn("_w", F.lit(0)).unionByName(new.select(*scores.columns).withColumn("_w", F.lit(1)))
+    return latest_per_key(both, SCORE_KEY, F.col("_w")).drop("_w")
 
 
 def scoring_job(
-    store: TableStore, items: DataFrame, scores: DataFrame, lexicon: DataFrame, kind: str
+    store: TableStore,
+    items: DataFrame,
+    scores: DataFrame,
+    lexicon: DataFrame,
+    kind: str,
+    unique_keys: bool = False,
 ) -> DataFrame:
-    """Score due items, upsert them, write the new score table version and return it."""
+    """Score due items, upsert them, write the new score table version and return it.
+
+    ``unique_keys`` says the score table already holds one row per key (it is
+    a version this job wrote), which lets the upsert touch only new keys.
+    """
     k = KINDS[kind]
     due = due_items(items, scores, k["text"], k["uid"])
     new = score_items(due, k["text"], k["uid"], lexicon)
-    return store.write(k["score_table"], upsert_scores(scores, new))
+    return store.write(k["score_table"], upsert_scores(scores, new, unique_keys))
 
 
 # ---------------------------------------------------------------- trends

@@ -84,7 +84,8 @@ def stream_score(
             return
         due = written.filter(F.col("body").isNotNull())
         new = trends.score_items(due, "body", "comment_uid", lexicon)
-        store.write(COMMENT_SCORE_STATE, trends.upsert_scores(store.read(COMMENT_SCORE_STATE), new), tag=tag)
+        state = store.read(COMMENT_SCORE_STATE)
+        store.write(COMMENT_SCORE_STATE, trends.upsert_scores(state, new, unique_keys=True), tag=tag)
 
     stream_ingest_mod.stream_ingest(
         spark, landing_dir, stored, communities, "comment", store, max_files_per_trigger, on_batch=on_batch
