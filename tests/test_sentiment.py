@@ -114,3 +114,19 @@ def test_ranking_and_means(spark, scale):
     for sub, vals in per.items():
         assert means[sub][1] == len(vals)
         assert means[sub][0] == pytest.approx(sum(vals) / len(vals), abs=1e-6)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_mean_selftext_sentiment(spark, scale):
+    folder = data_dir(scale)
+    lex = _lexicon(spark, folder)
+    stop = {r.word for r in spark.read.parquet(f"{folder}/stop_words.parquet").collect()}
+    per = {}
+    for r in spark.read.parquet(f"{folder}/forum_posts.parquet").select("subreddit", "selftext").collect():
+        if r.selftext is not None:
+            per.setdefault(r.subreddit, []).append(brute.sentiment(brute.drop_stop(brute.clean(r.selftext), stop), lex))
+    got = {r.subreddit: (r.mean_sentiment, r.n) for r in S.mean_selftext_sentiment_by_subreddit(spark, folder).collect()}
+    assert set(got) == set(per)
+    for sub, vals in per.items():
+        assert got[sub][1] == len(vals)
+        assert got[sub][0] == pytest.approx(sum(vals) / len(vals), abs=1e-6)

@@ -173,3 +173,15 @@ def test_top_words_by_subreddit(spark, scale):
             want.add((sub, rank, w, n))
     got = {(r.subreddit, r.rank, r.word, r["count"]) for r in exploration.top_words_by_subreddit(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_top_selftext_words_raw(spark, scale):
+    folder = data_dir(scale)
+    want = Counter()
+    for text in _rows(spark, folder, "forum_posts", "selftext"):
+        if text is not None:
+            want.update(brute.clean(text).split(" "))
+    ranked = sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r.word, r["count"]) for r in exploration.top_selftext_words_raw(spark, folder).collect()]
+    assert got == ranked

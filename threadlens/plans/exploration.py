@@ -40,6 +40,12 @@ def top_title_words_raw(spark: SparkSession, d: str) -> DataFrame:
     return W.top_k(counts, 10, "count", "word")
 
 
+def top_selftext_words_raw(spark: SparkSession, d: str) -> DataFrame:
+    """Ten most frequent cleaned post body tokens, stop words and the empty token included."""
+    counts = W.token_counts(cleaned(spark, d, "selftext"), "clean_text")
+    return W.top_k(counts, 10, "count", "word")
+
+
 def _word_counts(spark: SparkSession, d: str, source: str) -> DataFrame:
     return W.word_counts(cleaned(spark, d, source), "clean_text", tables.stop_words(spark, d))
 

@@ -25,9 +25,9 @@ def title_sentiment(spark: SparkSession, d: str) -> DataFrame:
     return scored.select("uuid", "subreddit", "api_timestamp", "clean_text", "sentiment")
 
 
-def notebook_scores(spark: SparkSession, d: str) -> DataFrame:
+def notebook_scores(spark: SparkSession, d: str, source: str = "title") -> DataFrame:
     """(uuid, subreddit, clean_text, sentiment_score) with stop words removed before scoring."""
-    c = cleaned(spark, d, "title")
+    c = cleaned(spark, d, source)
     c = without_stop_words(c, "clean_text", tables.stop_words(spark, d), "uuid", "_kept")
     scored = score_text(c, "_kept", tables.lexicon(spark, d), "uuid", "sentiment_score")
     return scored.select("uuid", "subreddit", "clean_text", "sentiment_score")
@@ -54,6 +54,15 @@ def mean_title_sentiment_by_subreddit(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def mean_selftext_sentiment_by_subreddit(spark: SparkSession, d: str) -> DataFrame:
+    """Unweighted mean post-body sentiment per community on the stop-word-removed path."""
+    s = notebook_scores(spark, d, "selftext")
+    return s.groupBy("subreddit").agg(
+        F.avg(F.col("sentiment_score").cast("double")).alias("mean_sentiment"),
+        F.count(F.lit(1)).alias("n"),
+    )
+
+
 def comment_sentiment_by_post(spark: SparkSession, d: str) -> DataFrame:
     """Each discussed post's title sentiment beside the mean of its scored comments."""
     cs = tables.comment_scores(spark, d).select(
