@@ -102,7 +102,7 @@ def load_archive_job(store: TableStore, archive: DataFrame, stored: DataFrame) -
         F.lit(1).alias("src"),
         F.lit(None).cast("long").alias("run"),
         F.lit(None).cast("int").alias("pos"),
-        F.md5(F.to_json(F.struct(*posts.columns))).alias("tie"),
+        F.xxhash64(*[F.col(c) for c in posts.columns]).alias("tie"),
     )
     key = ["subreddit", "api_timestamp"]
     writes = with_write_seq(stored, stored_seq(stored), ARCHIVE_KEEP).unionByName(

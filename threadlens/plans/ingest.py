@@ -110,13 +110,13 @@ def listing_seq(listing: DataFrame) -> Column:
     """Write order of listing rows: after all stored rows, by run then position.
 
     The last field breaks ties between differing rows of one run and position
-    by content, so the winner never depends on partitioning.
+    by a 64-bit hash of the content, so the winner never depends on partitioning.
     """
     return F.struct(
         F.lit(1).alias("src"),
         F.col("run_id").alias("run"),
         F.col("listing_pos").alias("pos"),
-        F.md5(F.to_json(F.struct(*[F.col(c) for c in listing.columns]))).alias("tie"),
+        F.xxhash64(*[F.col(c) for c in listing.columns]).alias("tie"),
     )
 
 
@@ -129,7 +129,7 @@ def stored_seq(stored: DataFrame) -> Column:
         F.lit(0).alias("src"),
         F.lit(None).cast("long").alias("run"),
         F.lit(None).cast("int").alias("pos"),
-        F.md5(F.to_json(F.struct(*[F.col(c) for c in stored.columns]))).alias("tie"),
+        F.xxhash64(*[F.col(c) for c in stored.columns]).alias("tie"),
     )
 
 

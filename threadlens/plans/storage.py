@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 from threadlens.settings import shared_dir
 from threadlens.sources.store import TableStore
 
+# Bumped whenever a stored state's columns change, so a new layout never merges
+# with state written by an older one.
+STORE_LAYOUT = 2
+
 
 def store_for(spark: SparkSession, tables_dir: str) -> TableStore:
     """The versioned store of the tables in ``tables_dir``.
@@ -17,4 +21,4 @@ def store_for(spark: SparkSession, tables_dir: str) -> TableStore:
     namespace per input folder, so every executor and a restarted driver see it.
     """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{shared_dir(spark)}/threadlens-store/{tag}")
+    return TableStore(spark, f"{shared_dir(spark)}/threadlens-store/layout-{STORE_LAYOUT}/{tag}")
