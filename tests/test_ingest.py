@@ -12,6 +12,7 @@ from threadlens.sources.store import TableStore
 
 
 def test_partial_upsert_golden(spark):
+    # Writes made up for the test: (subreddit, second, write order, uuid, id, author, score).
     rows = [
         ("a", 100, 1, "u1", "p1", "ann", 1), ("a", 100, 2, "u2", "p1", None, 5),
         ("a", 200, 1, "u3", "p2", "bo", 2), ("a", 200, 2, "u4", "p3", None, 7),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions.timeparts import epoch_to_timestamp
-from threadlens.operators.merge import SEQ, assign_write_ids, collapse_writes, with_write_seq
+from threadlens.operators.merge import assign_write_ids, collapse_writes, with_write_seq
 from threadlens.operators.profile import describe_numeric, describe_text
 from threadlens.plans import tables
 from threadlens.plans.ingest import stored_seq
