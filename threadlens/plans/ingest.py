@@ -98,14 +98,19 @@ def handled(listing: DataFrame, communities: DataFrame, limit: int) -> DataFrame
     return used.join(tracked, used["subreddit.display_name"] == tracked["_community"], "left_semi")
 
 
-def rejects(listing: DataFrame, communities: DataFrame, limit: int) -> DataFrame:
-    """The quarantined listing rows with their reason."""
-    c = classify(listing, communities, limit).filter(F.col("reason").isNotNull())
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """The quarantined rows of a classified listing, with their reason."""
+    c = classified.filter(F.col("reason").isNotNull())
     return c.select(
         "run_id", "listing_pos", "id", F.col("subreddit.display_name").alias("subreddit"), "reason"
     )
 
 
+def rejects(listing: DataFrame, communities: DataFrame, limit: int) -> DataFrame:
+    """The quarantined listing rows with their reason."""
+    return rejects_of(classify(listing, communities, limit))
+
+
 def listing_seq(listing: DataFrame) -> Column:
     """Write order of listing rows: after all stored rows, by run then position.
 
@@ -189,14 +194,19 @@ def ingest_job(
 ) -> DataFrame:
     """Merge used listing rows into ``stored``; write the table, quarantine and counts."""
     k = KINDS[kind]
-    used = handled(listing, communities, k["limit"])
-    store.write(f"{k['table']}_quarantine", rejects(listing, communities, k["limit"]))
+    # One classification feeds the quarantine, the counts and the merge; the
+    # cache is rebuilt from the listing if an executor holding it is lost.
+    classified = classify(listing, communities, k["limit"]).cache()
+    used = classified.filter(F.col("reason").isNull()).drop("reason")
+    store.write(f"{k['table']}_quarantine", rejects_of(classified))
     store.write(f"{k['table']}_ingest_counts", ingest_counts(used, kind))
     state = stored_writes(stored, kind)
     # The given table may repeat a key, so every key is collapsed, not only the
     # ones the listing writes (merge_touched is for state this job wrote).
     writes = state.unionByName(mapped_writes(used, kind).select(*state.columns))
-    return store.write(k["table"], public_rows(merge_writes(writes, kind), kind))
+    out = store.write(k["table"], public_rows(merge_writes(writes, kind), kind))
+    classified.unpersist()
+    return out
 
 
 def _ingest(spark: SparkSession, d: str, kind: str) -> DataFrame:
