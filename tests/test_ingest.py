@@ -150,3 +150,20 @@ def test_repeated_stored_keys_collapse_to_one_row(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
     arch = archive.load_archive_job(TableStore(spark, str(tmp_path / "c")), tables.post_archive(spark, folder), doubled)
     assert arch.count() == arch.select("subreddit", "api_timestamp").distinct().count()
+
+
+def test_archive_load_from_csv_export_equals_parquet(spark, tmp_path):
+    from threadlens.sources.readers import read_archive
+
+    folder = data_dir("sf0.01")
+    src = read_archive(spark, folder)
+    (
+        src.write.option("header", True).option("escape", '"').option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(str(tmp_path / "export"))
+    )
+    csv_archive = read_archive(spark, str(tmp_path), "export", fmt="csv")
+    stored = tables.posts(spark, folder)
+    a = archive.load_archive_job(TableStore(spark, str(tmp_path / "a")), csv_archive, stored).collect()
+    b = archive.load_archive_job(TableStore(spark, str(tmp_path / "b")), src, stored).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

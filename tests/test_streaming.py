@@ -106,3 +106,14 @@ def test_stream_activity_windows(spark, tmp_path):
     got_map = {(r.subreddit, int((r.window_start - epoch).total_seconds())): r.n_comments for r in got}
     assert got_map == want
     assert all((r.window_end - r.window_start).total_seconds() == 600 for r in got)
+
+
+def test_stream_ingest_from_json_lines(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    listing, stored, comm = tables.comment_listing(spark, folder), tables.comments(spark, folder), tables.communities(spark, folder)
+    landing = str(tmp_path / "landing")
+    listing.repartition(3).write.json(f"{landing}/comment_listing")
+    store = TableStore(spark, str(tmp_path / "store"))
+    got = stream_ingest.stream_ingest(spark, landing, stored, comm, "comment", store, 1, fmt="json").collect()
+    want = ingest.ingest_job(TableStore(spark, str(tmp_path / "batch")), listing, stored, comm, "comment").collect()
+    assert _no_uuid(got, {"uuid"}) == _no_uuid(want, {"uuid"})

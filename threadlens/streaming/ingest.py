@@ -54,10 +54,17 @@ def stream_ingest(
     store: TableStore,
     max_files_per_trigger: int | None = None,
     on_batch=None,
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Merge listing files landing in ``landing_dir`` into the stored table; return it."""
+    """Merge listing files landing in ``landing_dir`` into the stored table; return it.
+
+    Files are Parquet by default; ``fmt="json"`` reads JSON lines landed under
+    ``<landing_dir>/<post_listing|comment_listing>/``.
+    """
     seed_state(store, stored, kind)
-    stream = stream_listing(spark, landing_dir, LISTING_FILES[kind], SCHEMAS[kind], max_files_per_trigger=max_files_per_trigger)
+    stream = stream_listing(
+        spark, landing_dir, LISTING_FILES[kind], SCHEMAS[kind], fmt=fmt, max_files_per_trigger=max_files_per_trigger
+    )
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         written = merge_batch(store, batch, communities, kind, f"b{epoch}")
