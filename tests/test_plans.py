@@ -44,3 +44,8 @@ def test_density_has_no_cartesian_product(spark):
 def test_trend_window_is_partitioned_by_time_bucket(spark):
     plan = _plan(trends.trend_rows(trends.tables.post_scores(spark, data_dir("sf0.01")), "post"))
     assert "hashpartitioning(subreddit" in plan and "_b#" in plan.split("hashpartitioning(subreddit")[1].split(")")[0]
+
+
+def test_per_community_top_k_limits_before_the_shuffle(spark):
+    plan = _plan(exploration.top_words_by_subreddit(spark, data_dir("sf0.01")))
+    assert "WindowGroupLimit" in plan
