@@ -117,3 +117,17 @@ def test_stream_ingest_from_json_lines(spark, tmp_path):
     got = stream_ingest.stream_ingest(spark, landing, stored, comm, "comment", store, 1, fmt="json").collect()
     want = ingest.ingest_job(TableStore(spark, str(tmp_path / "batch")), listing, stored, comm, "comment").collect()
     assert _no_uuid(got, {"uuid"}) == _no_uuid(want, {"uuid"})
+
+
+def test_stream_batch_of_rejects_only(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    listing, stored, comm = tables.comment_listing(spark, folder), tables.comments(spark, folder), tables.communities(spark, folder)
+    untracked = listing.join(comm.filter("tracked"), listing["subreddit.display_name"] == comm["subreddit"], "left_anti")
+    landing = str(tmp_path / "landing")
+    untracked.write.parquet(f"{landing}/comment_listing.parquet")
+    store = TableStore(spark, str(tmp_path / "store"))
+    sc, lex = tables.comment_scores(spark, folder), tables.lexicon(spark, folder)
+    got = scores.stream_score(spark, landing, stored, sc, comm, lex, store, 1)
+    merged = stream_ingest.stream_ingest(spark, landing, stored, comm, "comment", store, 1)
+    assert merged.count() == stored.count()
+    assert got.count() > 0

@@ -44,6 +44,14 @@ class TableStore:
             out.append((int(m.group(1)), m.group(2), path, done))
         return sorted(out)
 
+    def tables(self, prefix: str = "") -> list[str]:
+        """Names of the tables under the root that start with ``prefix``."""
+        root = self._Path(self.root)
+        if not self._fs.exists(root):
+            return []
+        names = [st.getPath().getName() for st in self._fs.listStatus(root) if st.isDirectory()]
+        return sorted(n for n in names if n.startswith(prefix) and not n.startswith("_"))
+
     def current_path(self, table: str) -> str | None:
         done = [v for v in self._versions(table) if v[3]]
         return done[-1][2] if done else None
@@ -98,3 +106,41 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
+
+
+class SlicedTable:
+    """A table kept as one versioned store table per slice (for example a month).
+
+    A batch that touches few slices rewrites only those; the others keep their
+    current version. Each slice switches on its own, so a reader between two
+    slice writes of one batch may see the batch half applied; replaying the
+    batch (same tag) completes it.
+    """
+
+    def __init__(self, store: TableStore, name: str):
+        self.store = store
+        self.name = name
+
+    def _table(self, key: str) -> str:
+        return f"{self.name}__{key}"
+
+    def slices(self) -> list[str]:
+        prefix = f"{self.name}__"
+        return [t[len(prefix):] for t in self.store.tables(prefix) if self.store.exists(t)]
+
+    def read(self, keys: list[str] | None = None) -> DataFrame | None:
+        """The current rows of the given slices (all slices by default), or None if none exist."""
+        wanted = self.slices() if keys is None else [k for k in keys if self.store.exists(self._table(k))]
+        paths = [self.store.current_path(self._table(k)) for k in wanted]
+        if not paths:
+            return None
+        return self.store.spark.read.parquet(*paths)
+
+    def write(self, df: DataFrame, slice_col: str, tag: str) -> None:
+        """Write each slice present in ``df`` as a new version of that slice, tagged ``tag``."""
+        keys = [r[0] for r in df.select(slice_col).distinct().collect()]
+        for k in keys:
+            self.store.write(self._table(k), df.filter(df[slice_col] == k), tag=tag)
+
+    def tagged(self, key: str, tag: str) -> bool:
+        return self.store.tagged(self._table(key), tag) is not None

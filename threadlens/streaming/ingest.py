@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens.plans import ingest, tables
 from threadlens.plans.storage import store_for
 from threadlens.sources.readers import stream_listing
-from threadlens.sources.store import TableStore
+from threadlens.sources.store import SlicedTable, TableStore
 from threadlens.streaming.runner import run_available
 
 LISTING_FILES = {"post": "post_listing", "comment": "comment_listing"}
@@ -18,31 +19,60 @@ def state_table(kind: str) -> str:
     return f"{ingest.KINDS[kind]['table']}_stream_state"
 
 
+SLICE_SECONDS = 30 * 86_400
+
+
+def month_of(ts: Column) -> Column:
+    """The state slice of a key: its 30-day period of creation time (epoch based,
+    so no session time zone can move a key to another slice)."""
+    return F.coalesce(
+        F.format_string("p%06d", F.floor(F.unix_seconds(ts) / SLICE_SECONDS)), F.lit("none")
+    )
+
+
+def state(store: TableStore, kind: str) -> SlicedTable:
+    return SlicedTable(store, state_table(kind))
+
+
 def seed_state(store: TableStore, stored: DataFrame, kind: str) -> None:
-    """The stored table as the merge state, with each column's write order."""
-    name = state_table(kind)
-    if store.tagged(name, "seed") is None and not store.exists(name):
-        store.write(name, ingest.merge_writes(ingest.stored_writes(stored, kind), kind), tag="seed")
+    """The stored table as the merge state, with each column's write order, one slice per 30 days."""
+    sliced = state(store, kind)
+    if sliced.slices():
+        return
+    seeded = ingest.merge_writes(ingest.stored_writes(stored, kind), kind)
+    sliced.write(seeded.withColumn("_month", month_of(F.col("api_timestamp"))), "_month", "seed")
 
 
 def merge_batch(store: TableStore, batch: DataFrame, communities: DataFrame, kind: str, tag: str) -> DataFrame:
     """Merge one batch of listing rows into the state; quarantine its rejects.
 
-    Returns the state rows of the keys this batch wrote.
+    Only the 30-day slices the batch's keys fall in are read, merged and
+    rewritten. Returns the state rows of the keys this batch wrote (None if it
+    wrote none).
     """
     k = ingest.KINDS[kind]
-    name = state_table(kind)
-    done = store.tagged(name, tag)
-    if done is None:
-        store.write(f"{k['table']}_stream_quarantine", ingest.rejects(batch, communities, k["limit"]), tag=tag)
-        used = ingest.handled(batch, communities, k["limit"])
+    sliced = state(store, kind)
+    classified = ingest.classify(batch, communities, k["limit"]).cache()
+    used = classified.filter(F.col("reason").isNull()).drop("reason")
+    if store.tagged(f"{k['table']}_stream_quarantine", tag) is None:
+        store.write(f"{k['table']}_stream_quarantine", ingest.rejects_of(classified), tag=tag)
         store.write(f"{k['table']}_stream_counts", ingest.ingest_counts(used, kind), tag=tag)
-        state = store.read(name)
-        merged = ingest.merge_touched(state, ingest.mapped_writes(used, kind).select(*state.columns), kind)
-        store.write(name, merged, tag=tag)
-    new_state = store.spark.read.parquet(store.tagged(name, tag))
-    used = ingest.handled(batch, communities, k["limit"]).select(*[c.alias(n) for n, c in k["columns"]().items() if n in ingest.KEY])
-    return new_state.join(used.distinct(), ingest.KEY, "left_semi")
+    writes = ingest.mapped_writes(used, kind).withColumn("_month", month_of(F.col("api_timestamp")))
+    months = sorted(r[0] for r in writes.select("_month").distinct().collect())
+    todo = [m for m in months if not sliced.tagged(m, tag)]
+    if todo:
+        current = sliced.read(todo)
+        new = writes.filter(F.col("_month").isin(*todo))
+        if current is None:
+            merged = ingest.merge_writes(new.drop("_month"), kind)
+        else:
+            merged = ingest.merge_touched(current.drop("_month"), new.select(*current.drop("_month").columns), kind)
+        sliced.write(merged.withColumn("_month", month_of(F.col("api_timestamp"))), "_month", tag)
+    classified.unpersist()
+    if not months:
+        return None
+    keys = writes.select(*ingest.KEY).distinct()
+    return sliced.read(months).join(keys, ingest.KEY, "left_semi").drop("_month")
 
 
 def stream_ingest(
@@ -72,7 +102,7 @@ def stream_ingest(
             on_batch(written, epoch)
 
     run_available(stream, apply_batch, f"{store.root}/_checkpoints/{state_table(kind)}", f"ingest_{kind}_{abs(hash(store.root))}")
-    return ingest.public_rows(store.read(state_table(kind)), kind)
+    return ingest.public_rows(state(store, kind).read(), kind)
 
 
 def stream_ingest_posts(spark: SparkSession, d: str) -> DataFrame:

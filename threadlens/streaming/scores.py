@@ -80,7 +80,7 @@ def stream_score(
 
     def on_batch(written: DataFrame, epoch: int) -> None:
         tag = f"b{epoch}"
-        if store.tagged(COMMENT_SCORE_STATE, tag) is not None:
+        if written is None or store.tagged(COMMENT_SCORE_STATE, tag) is not None:
             return
         due = written.filter(F.col("body").isNotNull())
         new = trends.score_items(due, "body", "comment_uid", lexicon)
