@@ -144,3 +144,23 @@ class SlicedTable:
 
     def tagged(self, key: str, tag: str) -> bool:
         return self.store.tagged(self._table(key), tag) is not None
+
+    def read_before(self, keys: list[str], tag: str) -> DataFrame | None:
+        """The given slices as they stood before the batch tagged ``tag`` wrote them."""
+        paths = []
+        for k in keys:
+            t = self._table(k)
+            path = self.store.previous_path(t, tag) if self.store.tagged(t, tag) else self.store.current_path(t)
+            if path is not None:
+                paths.append(path)
+        return self.store.spark.read.parquet(*paths) if paths else None
+
+    def read_at(self, keys: list[str], tag: str) -> DataFrame | None:
+        """The given slices as the batch tagged ``tag`` left them."""
+        paths = []
+        for k in keys:
+            t = self._table(k)
+            path = self.store.tagged(t, tag) or self.store.current_path(t)
+            if path is not None:
+                paths.append(path)
+        return self.store.spark.read.parquet(*paths) if paths else None

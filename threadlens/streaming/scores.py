@@ -2,36 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.plans import tables, trends
 from threadlens.plans.storage import store_for
 from threadlens.sources.readers import stream_listing
-from threadlens.sources.store import TableStore
+from threadlens.sources.store import SlicedTable, TableStore
 from threadlens.streaming import ingest as stream_ingest_mod
 from threadlens.streaming.runner import run_available
 
 SCORE_STATE = "posts_sentiment_score_stream"
 TREND_TABLE = "posts_sentiment_score_avg_stream"
+SLICE_SECONDS = 30 * 86_400
+
+
+def slice_index(ts: Column) -> Column:
+    return F.floor(F.unix_seconds(ts) / SLICE_SECONDS)
+
+
+def slice_name(index: int) -> str:
+    return f"p{index:06d}"
+
+
+def _slices_of(df: DataFrame, ts_col: str) -> list[int]:
+    return sorted(r[0] for r in df.select(slice_index(F.col(ts_col))).distinct().collect() if r[0] is not None)
+
+
+def _with_slice(df: DataFrame, ts_col: str) -> DataFrame:
+    return df.withColumn("_slice", F.format_string("p%06d", slice_index(F.col(ts_col))))
+
+
+def _empty_scores(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], schemas.POST_SCORES)
 
 
 def _trend_batch(store: TableStore, batch: DataFrame, tag: str) -> None:
+    """Upsert a batch of score rows, then the averages they can change.
+
+    Score and trend states are sliced by 30-day period. A batch's rows move
+    averages at most five hours later and read frames at most five hours
+    earlier, so it reads score slices one either side of its own and rewrites
+    only the score slices it writes and the trend slices it changes.
+    """
     spark = store.spark
-    if store.tagged(SCORE_STATE, tag) is None:
-        before = store.read(SCORE_STATE) if store.exists(SCORE_STATE) else spark.createDataFrame([], schemas.POST_SCORES)
-        store.write(SCORE_STATE, trends.upsert_scores(before, batch.select(*schemas.POST_SCORES.fieldNames())), tag=tag)
-    if store.tagged(TREND_TABLE, tag) is not None:
+    scores_state = SlicedTable(store, SCORE_STATE)
+    trend_state = SlicedTable(store, TREND_TABLE)
+    rows = batch.select(*schemas.POST_SCORES.fieldNames())
+    own = _slices_of(rows, "api_timestamp")
+    if not own:
         return
-    prev = store.previous_path(SCORE_STATE, tag)
-    before = spark.read.parquet(prev) if prev else spark.createDataFrame([], schemas.POST_SCORES)
-    updated = spark.read.parquet(store.tagged(SCORE_STATE, tag))
+    window = sorted({i + d for i in own for d in (-1, 0, 1)})
+    names = [slice_name(i) for i in window]
+    before = scores_state.read_before(names, tag)
+    before = before.drop("_slice") if before is not None else _empty_scores(spark)
+    todo = [slice_name(i) for i in own if not scores_state.tagged(slice_name(i), tag)]
+    if todo:
+        base = before.filter(F.format_string("p%06d", slice_index(F.col("api_timestamp"))).isin(*todo))
+        fresh = _with_slice(rows, "api_timestamp").filter(F.col("_slice").isin(*todo)).drop("_slice")
+        updated_slices = trends.upsert_scores(base, fresh)
+        scores_state.write(_with_slice(updated_slices, "api_timestamp"), "_slice", tag)
+    updated = scores_state.read_at(names, tag).drop("_slice")
     changed = trends.changed_trend_rows(updated, before, "post")
-    merged = changed.select(*schemas.SCORE_AVERAGES.fieldNames())
-    if store.exists(TREND_TABLE):
-        merged = trends.replace_by_key(store.read(TREND_TABLE), merged, trends.AVG_KEY)
-    store.write(TREND_TABLE, merged, tag=tag)
+    changed = _with_slice(changed.select(*schemas.SCORE_AVERAGES.fieldNames()), "ingest_timestamp")
+    touched = sorted(r[0] for r in changed.select("_slice").distinct().collect())
+    todo = [t for t in touched if not trend_state.tagged(t, tag)]
+    if not todo:
+        return
+    current = trend_state.read(todo)
+    new = changed.filter(F.col("_slice").isin(*todo))
+    merged = new if current is None else trends.replace_by_key(current, new, trends.AVG_KEY)
+    trend_state.write(merged, "_slice", tag)
 
 
 def stream_trends(
@@ -48,9 +90,10 @@ def stream_trends(
         stream, lambda b, e: _trend_batch(store, b, f"b{e}"), f"{store.root}/_checkpoints/{TREND_TABLE}",
         f"trends_{abs(hash(store.root))}",
     )
-    if not store.exists(TREND_TABLE):
+    trend = SlicedTable(store, TREND_TABLE).read()
+    if trend is None:
         return spark.createDataFrame([], schemas.SCORE_AVERAGES)
-    return store.read(TREND_TABLE)
+    return trend.select(*schemas.SCORE_AVERAGES.fieldNames())
 
 
 def stream_post_trends(spark: SparkSession, d: str) -> DataFrame:
@@ -72,25 +115,33 @@ def stream_score(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge comment listings as they land and score the comments each batch writes."""
-    if not store.exists(COMMENT_SCORE_STATE):
+    score_state = SlicedTable(store, COMMENT_SCORE_STATE)
+    if not score_state.slices():
         # Stored comments not yet scored are due before any listing arrives.
         due = trends.due_items(stored, scores, "body", "comment_uid")
         seeded = trends.upsert_scores(scores, trends.score_items(due, "body", "comment_uid", lexicon))
-        store.write(COMMENT_SCORE_STATE, seeded, tag="seed")
+        score_state.write(_with_slice(seeded, "api_timestamp"), "_slice", "seed")
 
     def on_batch(written: DataFrame, epoch: int) -> None:
+        # Only the 30-day slices holding the keys this batch wrote are rewritten.
         tag = f"b{epoch}"
-        if written is None or store.tagged(COMMENT_SCORE_STATE, tag) is not None:
+        if written is None:
+            return
+        due = _with_slice(written.filter(F.col("body").isNotNull()), "api_timestamp")
+        new = _with_slice(trends.score_items(due, "body", "comment_uid", lexicon), "api_timestamp")
+        touched = sorted(r[0] for r in due.select("_slice").distinct().collect())
+        todo = [t for t in touched if not score_state.tagged(t, tag)]
+        if not todo:
             return
-        due = written.filter(F.col("body").isNotNull())
-        new = trends.score_items(due, "body", "comment_uid", lexicon)
-        state = store.read(COMMENT_SCORE_STATE)
-        store.write(COMMENT_SCORE_STATE, trends.upsert_scores(state, new, unique_keys=True), tag=tag)
+        current = score_state.read(todo)
+        fresh = new.filter(F.col("_slice").isin(*todo))
+        merged = fresh if current is None else trends.replace_by_key(current, fresh, trends.SCORE_KEY)
+        score_state.write(merged, "_slice", tag)
 
     stream_ingest_mod.stream_ingest(
         spark, landing_dir, stored, communities, "comment", store, max_files_per_trigger, on_batch=on_batch
     )
-    return store.read(COMMENT_SCORE_STATE).select(*schemas.COMMENT_SCORES.fieldNames())
+    return score_state.read().select(*schemas.COMMENT_SCORES.fieldNames())
 
 
 def stream_score_comments(spark: SparkSession, d: str) -> DataFrame:
