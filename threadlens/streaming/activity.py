@@ -1,20 +1,35 @@
-"""New comments per community in ten-minute windows of creation time, as listings land."""
+"""New comments per community in ten-minute windows of creation time, as listings land.
+
+Each comment id counts once, in the window of its earliest creation time, with
+the community of a row holding it. A batch
+
+1. appends its candidate rows (id, creation time, community) to a log,
+2. reads the earlier candidates of just its ids from the log (a semi-join),
+3. for each id whose first sighting moved (or is new), takes one off the old
+   window and adds one to the new, and
+4. applies those deltas to window counts kept in 30-day slices, rewriting only
+   the slices the deltas touch.
+
+Every write carries the batch id as its tag, so a replayed batch skips what it
+already wrote.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions.timeparts import epoch_to_timestamp
 from threadlens.plans.storage import store_for
 from threadlens.sources.readers import stream_listing
-from threadlens.sources.store import TableStore
+from threadlens.sources.store import SlicedTable, TableStore
 from threadlens.streaming.runner import run_available
 
-FIRST_SEEN = "comment_first_seen_stream"
+CANDIDATE_LOG = "comment_first_seen_log"
 WINDOW_COUNTS = "comment_activity_windows_stream"
 WINDOW_SECONDS = 600
+SLICE_SECONDS = 30 * 86_400
 
 
 def first_seen(rows: DataFrame) -> DataFrame:
@@ -24,29 +39,75 @@ def first_seen(rows: DataFrame) -> DataFrame:
     )
 
 
-def window_counts(state: DataFrame) -> DataFrame:
-    start = F.floor(F.unix_seconds("created") / WINDOW_SECONDS) * WINDOW_SECONDS
-    per = state.groupBy("subreddit", F.timestamp_seconds(start).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_comments")
-    )
-    return per.select(
-        "subreddit", "window_start",
-        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_end"),
-        "n_comments",
-    )
+def window_start(created: Column) -> Column:
+    return F.timestamp_seconds(F.floor(F.unix_seconds(created) / WINDOW_SECONDS) * WINDOW_SECONDS)
+
+
+def _slice(ts: Column) -> Column:
+    return F.format_string("p%06d", F.floor(F.unix_seconds(ts) / SLICE_SECONDS))
+
+
+def _log_paths(store: TableStore, tag: str | None = None) -> list[str]:
+    """Complete log segments, optionally only those written before ``tag``."""
+    out = []
+    for name in store.tables(f"{CANDIDATE_LOG}__"):
+        if tag is not None and name == f"{CANDIDATE_LOG}__{tag}":
+            continue
+        path = store.current_path(name)
+        if path is not None:
+            out.append(path)
+    return out
 
 
 def _batch(store: TableStore, batch: DataFrame, tag: str) -> None:
-    if store.tagged(WINDOW_COUNTS, tag) is not None:
-        return
+    spark = store.spark
+    counts = SlicedTable(store, WINDOW_COUNTS)
     rows = batch.filter(F.col("created_utc").isNotNull()).select(
         "id", epoch_to_timestamp("created_utc").alias("created"), F.col("subreddit.display_name").alias("subreddit")
     )
-    if store.tagged(FIRST_SEEN, tag) is None:
-        state = rows if not store.exists(FIRST_SEEN) else store.read(FIRST_SEEN).unionByName(rows)
-        store.write(FIRST_SEEN, first_seen(state), tag=tag)
-    state = store.spark.read.parquet(store.tagged(FIRST_SEEN, tag))
-    store.write(WINDOW_COUNTS, window_counts(state), tag=tag)
+    segment = f"{CANDIDATE_LOG}__{tag}"
+    earlier_paths = _log_paths(store, tag)
+    if store.tagged(segment, tag) is None:
+        store.write(segment, first_seen(rows), tag=tag)
+    mine = spark.read.parquet(store.tagged(segment, tag))
+    ids = mine.select("id")
+    if earlier_paths:
+        earlier = first_seen(spark.read.parquet(*earlier_paths).join(ids, "id", "left_semi"))
+    else:
+        earlier = spark.createDataFrame([], "id string, created timestamp, subreddit string")
+    now = first_seen(earlier.unionByName(mine))
+    old = earlier.select("id", F.col("created").alias("o_created"), F.col("subreddit").alias("o_sub"))
+    moved = now.join(old, "id", "left").filter(
+        F.col("o_created").isNull() | (F.col("o_created") != F.col("created")) | ~F.col("o_sub").eqNullSafe(F.col("subreddit"))
+    )
+    deltas = (
+        moved.select("subreddit", window_start(F.col("created")).alias("window_start"), F.lit(1).alias("d"))
+        .unionByName(
+            moved.filter(F.col("o_created").isNotNull()).select(
+                F.col("o_sub").alias("subreddit"), window_start(F.col("o_created")).alias("window_start"), F.lit(-1).alias("d")
+            )
+        )
+        .groupBy("subreddit", "window_start")
+        .agg(F.sum("d").alias("d"))
+        .filter(F.col("d") != 0)
+        .withColumn("_slice", _slice(F.col("window_start")))
+    ).cache()
+    touched = sorted(r[0] for r in deltas.select("_slice").distinct().collect())
+    todo = [t for t in touched if not counts.tagged(t, tag)]
+    if todo:
+        current = counts.read(todo)
+        change = deltas.filter(F.col("_slice").isin(*todo)).select("subreddit", "window_start", "_slice", F.col("d").alias("n"))
+        if current is not None:
+            change = change.unionByName(current.select("subreddit", "window_start", "_slice", F.col("n_comments").alias("n")))
+        summed = change.groupBy("subreddit", "window_start", "_slice").agg(F.sum("n").alias("n_comments"))
+        out = summed.filter(F.col("n_comments") > 0).select(
+            "subreddit", "window_start",
+            (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_end"),
+            F.col("n_comments").cast("long").alias("n_comments"),
+            "_slice",
+        )
+        counts.write(out, "_slice", tag)
+    deltas.unpersist()
 
 
 def stream_activity_windows(
@@ -58,9 +119,10 @@ def stream_activity_windows(
         stream, lambda b, e: _batch(store, b, f"b{e}"), f"{store.root}/_checkpoints/{WINDOW_COUNTS}",
         f"activity_{abs(hash(store.root))}",
     )
-    if not store.exists(WINDOW_COUNTS):
+    out = SlicedTable(store, WINDOW_COUNTS).read()
+    if out is None:
         return spark.createDataFrame([], "subreddit string, window_start timestamp, window_end timestamp, n_comments bigint")
-    return store.read(WINDOW_COUNTS)
+    return out.select("subreddit", "window_start", "window_end", "n_comments")
 
 
 def stream_comment_activity_windows(spark: SparkSession, d: str) -> DataFrame:
