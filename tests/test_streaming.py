@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from threadlens import schemas as SCHEMAS
 from threadlens.plans import ingest, tables, trends
 from threadlens.sources.store import TableStore
 from threadlens.streaming import activity, scores
@@ -131,3 +132,38 @@ def test_stream_batch_of_rejects_only(spark, tmp_path):
     merged = stream_ingest.stream_ingest(spark, landing, stored, comm, "comment", store, 1)
     assert merged.count() == stored.count()
     assert got.count() > 0
+
+
+def _split(df, parts):
+    tagged = df.withColumn("_p", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
+    return [tagged.filter(F.col("_p") == i).drop("_p") for i in range(parts)]
+
+
+def test_trend_batches_replayed_after_a_stop(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    s = tables.post_scores(spark, folder)
+    store = TableStore(spark, str(tmp_path / "store"))
+    b0, b1, b2 = _split(s, 3)
+    scores._trend_batch(store, b0, "b0")
+    scores._trend_batch(store, b0, "b0")  # the same batch again, as after a restart
+    scores._trend_batch(store, b1, "b1")
+    scores._trend_batch(store, b2, "b2")
+    scores._trend_batch(store, b2, "b2")
+    got = scores.SlicedTable(store, scores.TREND_TABLE).read().select(*SCHEMAS.SCORE_AVERAGES.fieldNames()).collect()
+    want = trends.trend_rows(s, "post").collect()
+    assert _no_uuid(got, {"uuid"}) == _no_uuid(want, {"uuid"})
+
+
+def test_activity_batches_replayed_after_a_stop(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    listing = tables.comment_listing(spark, folder)
+    parts = _split(listing, 3)
+    one = TableStore(spark, str(tmp_path / "one"))
+    for i, part in enumerate(parts):
+        activity._batch(one, part, f"b{i}")
+        activity._batch(one, part, f"b{i}")
+    whole = TableStore(spark, str(tmp_path / "whole"))
+    activity._batch(whole, listing, "b0")
+    a = activity.SlicedTable(one, activity.WINDOW_COUNTS).read().drop("_slice").collect()
+    b = activity.SlicedTable(whole, activity.WINDOW_COUNTS).read().drop("_slice").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
