@@ -167,3 +167,13 @@ def test_archive_load_from_csv_export_equals_parquet(spark, tmp_path):
     a = archive.load_archive_job(TableStore(spark, str(tmp_path / "a")), csv_archive, stored).collect()
     b = archive.load_archive_job(TableStore(spark, str(tmp_path / "b")), src, stored).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_touched_key_merge_equals_full_merge_on_unique_tables(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    listing, comm = tables.post_listing(spark, folder), tables.communities(spark, folder)
+    stored = tables.posts(spark, folder)
+    assert stored.count() == stored.select("subreddit", "api_timestamp").distinct().count()
+    full = ingest.ingest_job(TableStore(spark, str(tmp_path / "a")), listing, stored, comm, "post").collect()
+    touched = ingest.ingest_job(TableStore(spark, str(tmp_path / "b")), listing, stored, comm, "post", stored_unique=True).collect()
+    assert sorted(map(tuple, full)) == sorted(map(tuple, touched))

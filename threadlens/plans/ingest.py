@@ -190,9 +190,19 @@ def ingest_counts(used: DataFrame, kind: str) -> DataFrame:
 
 
 def ingest_job(
-    store: TableStore, listing: DataFrame, stored: DataFrame, communities: DataFrame, kind: str
+    store: TableStore,
+    listing: DataFrame,
+    stored: DataFrame,
+    communities: DataFrame,
+    kind: str,
+    stored_unique: bool = False,
 ) -> DataFrame:
-    """Merge used listing rows into ``stored``; write the table, quarantine and counts."""
+    """Merge used listing rows into ``stored``; write the table, quarantine and counts.
+
+    ``stored_unique`` says ``stored`` holds one row per key (for example a
+    version this job wrote); then only the keys the listing writes are merged
+    and the other rows pass through without a shuffle.
+    """
     k = KINDS[kind]
     # One classification feeds the quarantine, the counts and the merge; the
     # cache is rebuilt from the listing if an executor holding it is lost.
@@ -201,10 +211,13 @@ def ingest_job(
     store.write(f"{k['table']}_quarantine", rejects_of(classified))
     store.write(f"{k['table']}_ingest_counts", ingest_counts(used, kind))
     state = stored_writes(stored, kind)
-    # The given table may repeat a key, so every key is collapsed, not only the
-    # ones the listing writes (merge_touched is for state this job wrote).
-    writes = state.unionByName(mapped_writes(used, kind).select(*state.columns))
-    out = store.write(k["table"], public_rows(merge_writes(writes, kind), kind))
+    new = mapped_writes(used, kind).select(*state.columns)
+    if stored_unique:
+        merged = merge_touched(state, new, kind)
+    else:
+        # A table that may repeat a key has every key collapsed.
+        merged = merge_writes(state.unionByName(new), kind)
+    out = store.write(k["table"], public_rows(merged, kind))
     classified.unpersist()
     return out
 
