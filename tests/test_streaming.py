@@ -167,3 +167,18 @@ def test_activity_batches_replayed_after_a_stop(spark, tmp_path):
     a = activity.SlicedTable(one, activity.WINDOW_COUNTS).read().drop("_slice").collect()
     b = activity.SlicedTable(whole, activity.WINDOW_COUNTS).read().drop("_slice").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_streaming_jobs_keep_their_own_progress(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    listing, stored, comm = tables.comment_listing(spark, folder), tables.comments(spark, folder), tables.communities(spark, folder)
+    sc, lex = tables.comment_scores(spark, folder), tables.lexicon(spark, folder)
+    landing = str(tmp_path / "landing")
+    _land(spark, listing, landing, "comment_listing", 2)
+    store = TableStore(spark, str(tmp_path / "store"))
+    stream_ingest.stream_ingest(spark, landing, stored, comm, "comment", store, 1)
+    got = scores.stream_score(spark, landing, stored, sc, comm, lex, store, 1).collect()
+    batch = TableStore(spark, str(tmp_path / "batch"))
+    merged = ingest.ingest_job(batch, listing, stored, comm, "comment")
+    want = trends.scoring_job(batch, merged, sc, lex, "comment").collect()
+    assert _no_uuid(got, {"comment_uid"}) == _no_uuid(want, {"comment_uid"})

@@ -15,8 +15,9 @@ LISTING_FILES = {"post": "post_listing", "comment": "comment_listing"}
 SCHEMAS = {"post": ingest.schemas.POST_LISTING, "comment": ingest.schemas.COMMENT_LISTING}
 
 
-def state_table(kind: str) -> str:
-    return f"{ingest.KINDS[kind]['table']}_stream_state"
+def state_table(kind: str, job: str = "ingest") -> str:
+    """The state table of one streaming job; jobs never share state or progress."""
+    return f"{ingest.KINDS[kind]['table']}_{job}_stream_state"
 
 
 SLICE_SECONDS = 30 * 86_400
@@ -30,20 +31,22 @@ def month_of(ts: Column) -> Column:
     )
 
 
-def state(store: TableStore, kind: str) -> SlicedTable:
-    return SlicedTable(store, state_table(kind))
+def state(store: TableStore, kind: str, job: str = "ingest") -> SlicedTable:
+    return SlicedTable(store, state_table(kind, job))
 
 
-def seed_state(store: TableStore, stored: DataFrame, kind: str) -> None:
+def seed_state(store: TableStore, stored: DataFrame, kind: str, job: str = "ingest") -> None:
     """The stored table as the merge state, with each column's write order, one slice per 30 days."""
-    sliced = state(store, kind)
+    sliced = state(store, kind, job)
     if sliced.slices():
         return
     seeded = ingest.merge_writes(ingest.stored_writes(stored, kind), kind)
     sliced.write(seeded.withColumn("_month", month_of(F.col("api_timestamp"))), "_month", "seed")
 
 
-def merge_batch(store: TableStore, batch: DataFrame, communities: DataFrame, kind: str, tag: str) -> DataFrame:
+def merge_batch(
+    store: TableStore, batch: DataFrame, communities: DataFrame, kind: str, tag: str, job: str = "ingest"
+) -> DataFrame:
     """Merge one batch of listing rows into the state; quarantine its rejects.
 
     Only the 30-day slices the batch's keys fall in are read, merged and
@@ -51,12 +54,12 @@ def merge_batch(store: TableStore, batch: DataFrame, communities: DataFrame, kin
     wrote none).
     """
     k = ingest.KINDS[kind]
-    sliced = state(store, kind)
+    sliced = state(store, kind, job)
     classified = ingest.classify(batch, communities, k["limit"]).cache()
     used = classified.filter(F.col("reason").isNull()).drop("reason")
-    if store.tagged(f"{k['table']}_stream_quarantine", tag) is None:
-        store.write(f"{k['table']}_stream_quarantine", ingest.rejects_of(classified), tag=tag)
-        store.write(f"{k['table']}_stream_counts", ingest.ingest_counts(used, kind), tag=tag)
+    if store.tagged(f"{k['table']}_{job}_stream_counts", tag) is None:
+        store.write(f"{k['table']}_{job}_stream_quarantine", ingest.rejects_of(classified), tag=tag)
+        store.write(f"{k['table']}_{job}_stream_counts", ingest.ingest_counts(used, kind), tag=tag)
     writes = ingest.mapped_writes(used, kind).withColumn("_month", month_of(F.col("api_timestamp")))
     months = sorted(r[0] for r in writes.select("_month").distinct().collect())
     todo = [m for m in months if not sliced.tagged(m, tag)]
@@ -85,24 +88,26 @@ def stream_ingest(
     max_files_per_trigger: int | None = None,
     on_batch=None,
     fmt: str = "parquet",
+    job: str = "ingest",
 ) -> DataFrame:
     """Merge listing files landing in ``landing_dir`` into the stored table; return it.
 
     Files are Parquet by default; ``fmt="json"`` reads JSON lines landed under
     ``<landing_dir>/<post_listing|comment_listing>/``.
     """
-    seed_state(store, stored, kind)
+    seed_state(store, stored, kind, job)
     stream = stream_listing(
         spark, landing_dir, LISTING_FILES[kind], SCHEMAS[kind], fmt=fmt, max_files_per_trigger=max_files_per_trigger
     )
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        written = merge_batch(store, batch, communities, kind, f"b{epoch}")
+        written = merge_batch(store, batch, communities, kind, f"b{epoch}", job)
         if on_batch is not None:
             on_batch(written, epoch)
 
-    run_available(stream, apply_batch, f"{store.root}/_checkpoints/{state_table(kind)}", f"ingest_{kind}_{abs(hash(store.root))}")
-    return ingest.public_rows(state(store, kind).read(), kind)
+    name = state_table(kind, job)
+    run_available(stream, apply_batch, f"{store.root}/_checkpoints/{name}", f"{name}_{abs(hash(store.root))}")
+    return ingest.public_rows(state(store, kind, job).read(), kind)
 
 
 def stream_ingest_posts(spark: SparkSession, d: str) -> DataFrame:

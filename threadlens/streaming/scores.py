@@ -139,7 +139,7 @@ def stream_score(
         score_state.write(merged, "_slice", tag)
 
     stream_ingest_mod.stream_ingest(
-        spark, landing_dir, stored, communities, "comment", store, max_files_per_trigger, on_batch=on_batch
+        spark, landing_dir, stored, communities, "comment", store, max_files_per_trigger, on_batch=on_batch, job="score"
     )
     return score_state.read().select(*schemas.COMMENT_SCORES.fieldNames())
 
