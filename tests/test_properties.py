@@ -16,7 +16,7 @@ from tests import brute
 from threadlens.functions.sentiment import score_text
 from threadlens.functions.text import clean_text
 from threadlens.operators.merge import collapse_writes, with_write_seq
-from threadlens.operators.rolling import trailing_mean, trailing_mean_reference
+from threadlens.operators.rolling import trailing_mean, trailing_mean_plain_window
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -78,7 +78,7 @@ def test_trailing_mean_matches_window(spark, rows, width):
     df = spark.createDataFrame(
         [(g, T0 + dt.timedelta(seconds=s), v) for g, s, v in rows], "g string, ts timestamp, v double"
     )
-    ref = trailing_mean_reference(df, ["g"], "ts", "v", width, "m").collect()
+    ref = trailing_mean_plain_window(df, ["g"], "ts", "v", width, "m").collect()
     got = trailing_mean(df.repartition(3), ["g"], "ts", "v", width, "m").collect()
     key = lambda r: (r.g, r.ts, r.v if r.v is not None else 9.0)
     for a, b in zip(sorted(ref, key=key), sorted(got, key=key)):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tests.conftest import data_dir
-from threadlens.operators.rolling import trailing_mean, trailing_mean_reference
+from threadlens.operators.rolling import trailing_mean, trailing_mean_plain_window
 from threadlens.plans import tables, trends
 from threadlens.sources.store import TableStore
 
@@ -55,7 +55,7 @@ def _as_map(rows, col):
 @pytest.mark.parametrize("width", [600, 18000])
 def test_bucketed_equals_plain_window_and_ignores_partitioning(spark, scale, width):
     s = tables.post_scores(spark, data_dir(scale))
-    ref = _as_map(trailing_mean_reference(s, ["subreddit"], "api_timestamp", "sentiment_score_title", width, "m").collect(), "m")
+    ref = _as_map(trailing_mean_plain_window(s, ["subreddit"], "api_timestamp", "sentiment_score_title", width, "m").collect(), "m")
     for parts in (1, 5):
         got = _as_map(
             trailing_mean(s.repartition(parts), ["subreddit"], "api_timestamp", "sentiment_score_title", width, "m").collect(), "m"
@@ -72,7 +72,7 @@ def test_hot_community_and_dense_seconds(spark):
         sub = "hot" if i % 3 == 0 else f"c{i % 11}"
         rows.append((sub, T0 + dt.timedelta(seconds=rng.randrange(0, 200_000) // 50 * 50), rng.choice([None, rng.uniform(-1, 1)])))
     df = spark.createDataFrame(rows, "subreddit string, api_timestamp timestamp, v double")
-    ref = trailing_mean_reference(df, ["subreddit"], "api_timestamp", "v", 18000, "m").collect()
+    ref = trailing_mean_plain_window(df, ["subreddit"], "api_timestamp", "v", 18000, "m").collect()
     got = trailing_mean(df, ["subreddit"], "api_timestamp", "v", 18000, "m").collect()
     key = lambda r: (r.subreddit, r.api_timestamp, r.v if r.v is not None else -9)
     for a, b in zip(sorted(ref, key=key), sorted(got, key=key)):
@@ -120,7 +120,7 @@ def test_refresh_upsert_has_no_duplicates(spark, tmp_path):
     table = store.read("posts_sentiment_score_avg")
     assert table.count() == table.select("subreddit", "ingest_timestamp").distinct().count() == s.count()
     assert sorted(first) == sorted(second)
-    ref = _as_map(trailing_mean_reference(s, ["subreddit"], "api_timestamp", "sentiment_score_title", 18000, "m").collect(), "m")
+    ref = _as_map(trailing_mean_plain_window(s, ["subreddit"], "api_timestamp", "sentiment_score_title", 18000, "m").collect(), "m")
     for r in first:
         want = ref[(r.subreddit, r.ingest_timestamp)]
         assert r.sentiment_score_avg == pytest.approx(want, rel=1e-6)

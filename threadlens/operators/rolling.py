@@ -105,7 +105,7 @@ def trailing_mean(
     return summed.select(*df.columns, mean_of("m").alias(out_col))
 
 
-def trailing_mean_reference(
+def trailing_mean_plain_window(
     df: DataFrame,
     group_cols: list[str],
     time_col: str,
