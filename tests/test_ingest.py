@@ -177,3 +177,13 @@ def test_touched_key_merge_equals_full_merge_on_unique_tables(spark, tmp_path):
     full = ingest.ingest_job(TableStore(spark, str(tmp_path / "a")), listing, stored, comm, "post").collect()
     touched = ingest.ingest_job(TableStore(spark, str(tmp_path / "b")), listing, stored, comm, "post", stored_unique=True).collect()
     assert sorted(map(tuple, full)) == sorted(map(tuple, touched))
+
+
+def test_merge_key_is_a_parameter(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    listing, comm = tables.post_listing(spark, folder), tables.communities(spark, folder)
+    stored = tables.posts(spark, folder)
+    by_id = ingest.ingest_job(TableStore(spark, str(tmp_path / "a")), listing, stored, comm, "post", key=["id"])
+    assert by_id.count() == by_id.select("id").distinct().count()
+    used_ids = {r.id for r in ingest.handled(listing, comm, 2000).select("id").collect()}
+    assert {r.id for r in by_id.collect()} == {r.id for r in stored.select("id").collect()} | used_ids

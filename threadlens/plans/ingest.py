@@ -152,15 +152,19 @@ def stored_writes(stored: DataFrame, kind: str) -> DataFrame:
     return with_write_seq(stored, stored_seq(stored), KINDS[kind]["keep"])
 
 
-def merge_writes(writes: DataFrame, kind: str) -> DataFrame:
+def merge_writes(writes: DataFrame, kind: str, key: list[str] | None = None) -> DataFrame:
     """Collapse tagged writes to one row per key, with per-column write orders kept.
 
-    The result can be merged again with later writes (streaming ingest keeps it
-    as its state).
+    The key defaults to (subreddit, api_timestamp), the store's own key, under
+    which items of one community and second collide. The result can be merged
+    again with later writes (streaming ingest keeps it as its state).
     """
     k = KINDS[kind]
-    merged = collapse_writes(writes, KEY, k["last"], k["keep"])
-    return assign_write_ids(merged, "uuid", f"{kind}-listing", KEY)
+    key = key or KEY
+    last = [c for c in k["last"] if c not in key]
+    keep = [c for c in k["keep"] if c not in key]
+    merged = collapse_writes(writes, key, last + [c for c in KEY if c not in key], keep)
+    return assign_write_ids(merged, "uuid", f"{kind}-listing", key)
 
 
 def public_rows(state: DataFrame, kind: str) -> DataFrame:
@@ -168,17 +172,18 @@ def public_rows(state: DataFrame, kind: str) -> DataFrame:
     return state.select(*KINDS[kind]["schema"].fieldNames())
 
 
-def merge_touched(state: DataFrame, new_writes: DataFrame, kind: str) -> DataFrame:
+def merge_touched(state: DataFrame, new_writes: DataFrame, kind: str, key: list[str] | None = None) -> DataFrame:
     """Merge tagged writes into a tagged state, touching only the keys written.
 
     The state must hold one row per key (a merge result). State rows of keys no
     write touches pass through untouched (a broadcast anti-join when the batch
     is small); only the touched keys are grouped.
     """
-    touched = new_writes.select(*KEY).distinct()
-    rest = state.join(touched, KEY, "left_anti").select(*state.columns)
-    hit = state.join(touched, KEY, "left_semi").select(*state.columns)
-    merged = merge_writes(hit.unionByName(new_writes), kind)
+    key = key or KEY
+    touched = new_writes.select(*key).distinct()
+    rest = state.join(touched, key, "left_anti").select(*state.columns)
+    hit = state.join(touched, key, "left_semi").select(*state.columns)
+    merged = merge_writes(hit.unionByName(new_writes), kind, key)
     return rest.unionByName(merged.select(*state.columns))
 
 
@@ -196,12 +201,15 @@ def ingest_job(
     communities: DataFrame,
     kind: str,
     stored_unique: bool = False,
+    key: list[str] | None = None,
 ) -> DataFrame:
     """Merge used listing rows into ``stored``; write the table, quarantine and counts.
 
     ``stored_unique`` says ``stored`` holds one row per key (for example a
     version this job wrote); then only the keys the listing writes are merged
-    and the other rows pass through without a shuffle.
+    and the other rows pass through without a shuffle. ``key`` replaces the
+    default (subreddit, api_timestamp) key, for example by ``["id"]`` to keep
+    items of one second apart.
     """
     k = KINDS[kind]
     # One classification feeds the quarantine, the counts and the merge; the
@@ -213,10 +221,10 @@ def ingest_job(
     state = stored_writes(stored, kind)
     new = mapped_writes(used, kind).select(*state.columns)
     if stored_unique:
-        merged = merge_touched(state, new, kind)
+        merged = merge_touched(state, new, kind, key)
     else:
         # A table that may repeat a key has every key collapsed.
-        merged = merge_writes(state.unionByName(new), kind)
+        merged = merge_writes(state.unionByName(new), kind, key)
     out = store.write(k["table"], public_rows(merged, kind))
     classified.unpersist()
     return out
