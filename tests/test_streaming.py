@@ -182,3 +182,19 @@ def test_streaming_jobs_keep_their_own_progress(spark, tmp_path):
     merged = ingest.ingest_job(batch, listing, stored, comm, "comment")
     want = trends.scoring_job(batch, merged, sc, lex, "comment").collect()
     assert _no_uuid(got, {"comment_uid"}) == _no_uuid(want, {"comment_uid"})
+
+
+def test_activity_log_compaction_changes_nothing(spark, tmp_path, monkeypatch):
+    folder = data_dir("sf0.01")
+    listing = tables.comment_listing(spark, folder)
+    parts = _split(listing, 5)
+    monkeypatch.setattr(activity, "COMPACT_EVERY", 2)
+    store = TableStore(spark, str(tmp_path / "one"))
+    for i, part in enumerate(parts):
+        activity._batch(store, part, f"b{i}")
+    assert any(n.startswith(f"{activity.CANDIDATE_LOG}__c") for n in store.tables(activity.CANDIDATE_LOG))
+    whole = TableStore(spark, str(tmp_path / "whole"))
+    activity._batch(whole, listing, "b0")
+    a = activity.SlicedTable(store, activity.WINDOW_COUNTS).read().drop("_slice").collect()
+    b = activity.SlicedTable(whole, activity.WINDOW_COUNTS).read().drop("_slice").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

@@ -11,7 +11,8 @@ the community of a row holding it. A batch
    the slices the deltas touch.
 
 Every write carries the batch id as its tag, so a replayed batch skips what it
-already wrote.
+already wrote. Every few batches the log is compacted into one segment, so a
+batch reads one compaction and a few recent segments, not the whole history.
 """
 
 from __future__ import annotations
@@ -47,16 +48,45 @@ def _slice(ts: Column) -> Column:
     return F.format_string("p%06d", F.floor(F.unix_seconds(ts) / SLICE_SECONDS))
 
 
-def _log_paths(store: TableStore, tag: str | None = None) -> list[str]:
-    """Complete log segments, optionally only those written before ``tag``."""
-    out = []
+COMPACT_EVERY = 20
+
+
+def _segments(store: TableStore) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
+    """The newest complete compaction (epoch, table) and the batch segments after it."""
+    compactions, batches = [], []
     for name in store.tables(f"{CANDIDATE_LOG}__"):
-        if tag is not None and name == f"{CANDIDATE_LOG}__{tag}":
+        part = name[len(CANDIDATE_LOG) + 2:]
+        if store.current_path(name) is None or len(part) < 2 or not part[1:].isdigit():
             continue
-        path = store.current_path(name)
-        if path is not None:
-            out.append(path)
-    return out
+        (compactions if part[0] == "c" else batches).append((int(part[1:]), name))
+    latest = max(compactions) if compactions else None
+    after = [b for b in sorted(batches) if latest is None or b[0] > latest[0]]
+    return latest, after
+
+
+def _log_paths(store: TableStore, tag: str | None = None) -> list[str]:
+    """The log as read now: newest compaction plus later segments, without ``tag``'s own."""
+    latest, after = _segments(store)
+    names = ([latest[1]] if latest else []) + [n for _, n in after if n != f"{CANDIDATE_LOG}__{tag}"]
+    return [store.current_path(n) for n in names]
+
+
+def compact_log(store: TableStore) -> None:
+    """Fold the newest compaction and every later segment into one new compaction.
+
+    First sightings are a minimum, so folding changes no result; readers switch
+    to the new compaction once it is complete, and older segments are no longer
+    read.
+    """
+    latest, after = _segments(store)
+    if not after:
+        return
+    upto = after[-1][0]
+    name = f"{CANDIDATE_LOG}__c{upto}"
+    if store.current_path(name) is not None:
+        return
+    paths = _log_paths(store)
+    store.write(name, first_seen(store.spark.read.parquet(*paths)), tag=f"c{upto}")
 
 
 def _batch(store: TableStore, batch: DataFrame, tag: str) -> None:
@@ -108,6 +138,9 @@ def _batch(store: TableStore, batch: DataFrame, tag: str) -> None:
         )
         counts.write(out, "_slice", tag)
     deltas.unpersist()
+    epoch = int(tag[1:]) if tag[1:].isdigit() else 0
+    if epoch and epoch % COMPACT_EVERY == 0:
+        compact_log(store)
 
 
 def stream_activity_windows(
