@@ -49,3 +49,10 @@ def test_trend_window_is_partitioned_by_time_bucket(spark):
 def test_per_community_top_k_limits_before_the_shuffle(spark):
     plan = _plan(exploration.top_words_by_subreddit(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
+
+
+def test_scans_read_only_the_columns_used(spark):
+    folder = data_dir("sf0.01")
+    assert "ReadSchema: struct<subreddit:string>" in _plan(activity.count_posts_by_subreddit(spark, folder))
+    assert "ReadSchema: struct<api_timestamp:timestamp>" in _plan(activity.posts_by_hour(spark, folder))
+    assert "ReadSchema: struct<num_comments:int,score:int>" in _plan(activity.score_comment_pairs(spark, folder))
