@@ -155,3 +155,14 @@ def test_trend_series_open_range(spark):
     df = spark.createDataFrame(rows, "subreddit string, api_timestamp timestamp, post_uid string, sentiment_score_title float")
     out = trends.trend_series(df, "post", T0, T0 + dt.timedelta(seconds=200)).collect()
     assert [r.ingest_timestamp for r in out] == [T0.replace(tzinfo=None) + dt.timedelta(seconds=100)]
+
+
+def test_scoring_in_two_runs_equals_one(spark, tmp_path):
+    folder = data_dir("sf0.01")
+    posts, scores, lex = tables.posts(spark, folder), tables.post_scores(spark, folder), tables.lexicon(spark, folder)
+    one = trends.scoring_job(_store(spark, tmp_path / "one"), posts, scores, lex, "post").collect()
+    halves = posts.withColumn("_h", F.pmod(F.xxhash64("uuid"), F.lit(2)))
+    store = _store(spark, tmp_path / "two")
+    first = trends.scoring_job(store, halves.filter("_h = 0").drop("_h"), scores, lex, "post")
+    second = trends.scoring_job(store, posts, first, lex, "post", unique_keys=True).collect()
+    assert sorted(one) == sorted(second)
