@@ -50,6 +50,7 @@ class TableStore:
         if not self._fs.exists(root):
             return []
         names = [st.getPath().getName() for st in self._fs.listStatus(root) if st.isDirectory()]
+        # "_staging" and "_checkpoints" hold work in progress, not tables.
         return sorted(n for n in names if n.startswith(prefix) and not n.startswith("_"))
 
     def current_path(self, table: str) -> str | None:
@@ -81,6 +82,18 @@ class TableStore:
                 return path
         return None
 
+    def commit_folder(self, table: str, folder, tag: str | None = None) -> str:
+        """Make a folder of Parquet files, written elsewhere by this store, the next version."""
+        versions = self._versions(table)
+        number = versions[-1][0] + 1 if versions else 1
+        suffix = f"_{tag}" if tag is not None else ""
+        path = f"{self.root}/{table}/v={number:08d}{suffix}"
+        self._fs.mkdirs(self._Path(f"{self.root}/{table}"))
+        if not self._fs.rename(folder, self._Path(path)):
+            raise OSError(f"could not commit {folder} as {path}")
+        self._fs.create(self._Path(f"{path}/_SUCCESS")).close()
+        return path
+
     def write(
         self,
         table: str,
@@ -137,10 +150,37 @@ class SlicedTable:
         return self.store.spark.read.parquet(*paths)
 
     def write(self, df: DataFrame, slice_col: str, tag: str) -> None:
-        """Write each slice present in ``df`` as a new version of that slice, tagged ``tag``."""
+        """Write each slice present in ``df`` as a new version of that slice, tagged ``tag``.
+
+        All slices are written by one partitioned job into a staging folder made
+        for this call; each slice is then committed by renaming its partition
+        folder to the slice's next version and marking it complete. Slices
+        already holding a ``tag`` version are skipped.
+        """
+        from pyspark.sql import functions as F
+
         keys = [r[0] for r in df.select(slice_col).distinct().collect()]
-        for k in keys:
-            self.store.write(self._table(k), df.filter(df[slice_col] == k), tag=tag)
+        todo = [k for k in keys if not self.tagged(k, tag)]
+        if not todo:
+            return
+        import uuid as _uuid
+
+        staging = f"{self.store.root}/_staging/{self.name}/{tag}-{_uuid.uuid4().hex}"
+        part = "_slice_part"
+        (
+            df.filter(F.col(slice_col).isin(*todo))
+            .withColumn(part, F.col(slice_col))
+            .write.mode("errorifexists")
+            .partitionBy(part)
+            .parquet(staging)
+        )
+        fs, Path = self.store._fs, self.store._Path
+        for k in todo:
+            src = Path(f"{staging}/{part}={k}")
+            if not fs.exists(src):
+                continue
+            self.store.commit_folder(self._table(k), src, tag)
+        fs.delete(Path(staging), True)
 
     def tagged(self, key: str, tag: str) -> bool:
         return self.store.tagged(self._table(key), tag) is not None
