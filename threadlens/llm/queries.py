@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.exact_dedup import exact_duplicates
 from threadlens.llm.line_dedup import drop_common_lines
+from threadlens.llm.simhash_dedup import near_duplicates
+from threadlens.llm.token_files import read_token_files, write_token_files
 from threadlens.llm.token_counts import token_counts
-from threadlens.settings import table_path
+from threadlens.settings import shared_dir, table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +40,24 @@ def document_lines_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of every document before and after those shared by ten documents or more are dropped."""
     out = drop_common_lines(_table(spark, tables_dir, "documents"), min_docs=10)
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word SimHashes are linked within four bits."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), shingle=4, distance=4)
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of every document to seekable files, read them back and digest each document's ids."""
+    return token_file_digests(_table(spark, tables_dir, "documents"))
+
+
+def token_file_digests(docs: DataFrame) -> DataFrame:
+    """Place, length and CRC-32 of each document's ids, as read back from files written in the shared folder."""
+    with open(tokenizer_file("byte_bpe_50k.json"), "rb") as f:
+        tokenizer = f.read()
+    folder = f"{shared_dir(docs.sparkSession)}/token-files/{uuid.uuid4().hex}"
+    documents = read_token_files(write_token_files(docs, folder, tokenizer, end_id=0))
+    return documents.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
