@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.exact_dedup import exact_duplicates
+from threadlens.llm.language_id import identify_languages
 from threadlens.llm.line_dedup import drop_common_lines
+from threadlens.llm.quality import score_quality
 from threadlens.llm.simhash_dedup import near_duplicates
 from threadlens.llm.token_files import read_token_files, write_token_files
 from threadlens.llm.token_counts import token_counts
+from threadlens.llm.url_filter import filter_urls
 from threadlens.settings import shared_dir, table_path
 
 
@@ -61,3 +64,24 @@ def token_file_digests(docs: DataFrame) -> DataFrame:
     return documents.select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+# Verdicts for hosts and the paths below them; a longer rule overrules a shorter one.
+URL_RULES = [
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow or block each page's URL, by rule where one fits and by its spelling otherwise."""
+    return filter_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), threshold=0.3)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return identify_languages(_table(spark, tables_dir, "documents"))
