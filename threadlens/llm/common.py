@@ -52,3 +52,8 @@ def sample_by_hash(df: DataFrame, key: str, group: str, rows: int) -> DataFrame:
         .filter(place < F.col("_share"))
         .drop("_group", "_share")
     )
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df``, to be broadcast if it has at most ``rows`` rows; else Spark joins it by shuffling. Counts ``df``."""
+    return F.broadcast(df) if df.count() <= rows else df

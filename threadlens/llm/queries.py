@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.llm.decontamination import benchmark_matches
 from threadlens.llm.exact_dedup import exact_duplicates
 from threadlens.llm.language_id import identify_languages
 from threadlens.llm.line_dedup import drop_common_lines
+from threadlens.llm.mixing import mixture
 from threadlens.llm.quality import score_quality
 from threadlens.llm.simhash_dedup import near_duplicates
 from threadlens.llm.token_files import read_token_files, write_token_files
@@ -85,3 +87,17 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return identify_languages(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds, with their similarity."""
+    return benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+# Weights of the sources in the training mix, in turn.
+MIX_WEIGHTS = [5, 2, 1]
+
+
+def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the training mix takes of every document, and the shards they go to."""
+    return mixture(_table(spark, tables_dir, "documents"), MIX_WEIGHTS, most_repeats=3).drop("place")
