@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -17,6 +20,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """``texts`` in consecutive slices of about ``size`` bytes, so that work on a slice stays within bounds.
+
+    A longer text makes a slice of its own.
+    """
+    lengths = texts.cast(pa.large_string()).fill_null("")
+    ends = np.cumsum(pc.binary_length(lengths).to_numpy())
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(at, end - at)
+        at = end
+
+
 def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The distinct strings between neighbouring ``cuts``, and for each piece the index of its string."""
     if len(cuts) < 2:

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.pieces import distinct_pieces, sums_between, text_bytes
+from threadlens.llm.pieces import distinct_pieces, in_slices, sums_between, text_bytes
 
 SPACE = 32
-# Pre-tokens whose counts a task remembers from one batch to the next.
-REMEMBERED = 500_000
+# Pre-tokens whose counts a task remembers, text bytes cut at a time, and pre-tokens encoded in one call.
+REMEMBERED, SLICE, AT_ONCE = 300_000, 4 << 20, 10_000
 
 
 def word_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,7 +39,7 @@ def token_count(text: Column, model: bytes) -> Column:
     """Number of tokens of ``text`` under a sentencepiece model, given as the bytes of its file.
 
     No vocabulary entry runs over the start of a word, so words never share a
-    token. Each batch of rows is cut into words; every distinct word is encoded
+    token. The rows are cut into words a few megabytes at a time; every distinct word is encoded
     once, joined to the documents by its code, and the counts are summed. Token
     ids are never kept. A model with entries that do run over a word's start
     gets whole texts instead. Null counts as an empty text, which has 0 tokens.
@@ -56,14 +56,19 @@ def token_count(text: Column, model: bytes) -> Column:
             if not by_word:
                 yield pa.array([len(encoder.encode(t or "")) for t in texts.to_pylist()], pa.int64())
                 continue
-            data, cuts, offsets = word_pieces(texts)
-            words, codes = distinct_pieces(data, cuts)
-            new = [w for w in words if w not in known]
-            known.update(zip(new, map(len, encoder.encode(new, num_threads=1))))
-            counts = np.fromiter((known[w] for w in words), np.int64, len(words))
-            if len(known) > REMEMBERED:
-                known.clear()
-            yield pa.array(sums_between(counts[codes], cuts, offsets))
+            counted = []
+            for part in in_slices(texts, SLICE):
+                data, cuts, offsets = word_pieces(part)
+                words, codes = distinct_pieces(data, cuts)
+                new = [w for w in words if w not in known]
+                for at in range(0, len(new), AT_ONCE):
+                    some = new[at : at + AT_ONCE]
+                    known.update(zip(some, map(len, encoder.encode(some, num_threads=1))))
+                counts = np.fromiter((known[w] for w in words), np.int64, len(words))
+                counted.append(sums_between(counts[codes], cuts, offsets))
+                if len(known) > REMEMBERED:
+                    known.clear()
+            yield pa.array(np.concatenate(counted) if counted else [], pa.int64())
 
     return count(text)
 

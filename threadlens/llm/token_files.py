@@ -13,6 +13,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.common import kept
-from threadlens.llm.pieces import distinct_pieces, text_bytes
+from threadlens.llm.pieces import distinct_pieces, in_slices, text_bytes
 
 DOC_IDS_FRAME = 0x184D2A50
 SEEK_TABLE_FRAME = 0x184D2A5E
@@ -29,7 +30,9 @@ SEEKABLE = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Distinct pre-tokens encoded in one call; the library's result objects are large.
-AT_ONCE = 20_000
+AT_ONCE = 10_000
+# Text bytes that are cut and encoded together.
+SLICE = 16 << 20
 
 # Bytes that no pre-token of a byte-level vocabulary continues over, if they follow a byte that ends no white space.
 BREAKS = np.isin(np.arange(256), [9, 10, 13, 32])
@@ -53,7 +56,7 @@ def encode_batch(texts: pa.Array, tokenizer, end_id: int) -> Iterator[np.ndarray
     for at in range(0, len(words), AT_ONCE):
         found = [e.ids for e in tokenizer.encode_batch_fast(words[at : at + AT_ONCE], add_special_tokens=False)]
         lengths[at : at + len(found)] = [len(ids) for ids in found]
-        parts.append(np.fromiter((i for ids in found for i in ids), np.uint32))
+        parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
     flat = np.concatenate(parts)
     starts = np.cumsum(lengths) - lengths
     edges = np.searchsorted(cuts, offsets)
@@ -109,7 +112,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
                 out = store.open_output_stream(path, compression=None)
             names.append(batch.column(0).fill_null(0).to_numpy())
             nulls.append(batch.column(0).is_null().to_numpy(zero_copy_only=False))
-            for ids in encode_batch(batch.column(1), encoder, end_id):
+            parts = in_slices(batch.column(1), SLICE)
+            for ids in chain.from_iterable(encode_batch(part, encoder, end_id) for part in parts):
                 raw = ids.tobytes()
                 frame = packer.compress(raw)
                 out.write(frame)
