@@ -35,13 +35,19 @@ def in_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         at = end
 
 
+def merged(cuts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Both sorted arrays as one, without repeats. A stable sort merges runs that are in order already."""
+    both = np.sort(np.concatenate([cuts, offsets]), kind="stable")
+    return both[np.r_[True, both[1:] != both[:-1]]]
+
+
 def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The distinct strings between neighbouring ``cuts``, and for each piece the index of its string."""
     if len(cuts) < 2:
         return [], np.zeros(0, np.int64)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
     coded = pieces.dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
 
 
 def sums_between(values: np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.pieces import distinct_pieces, in_slices, sums_between, text_bytes
+from threadlens.llm.pieces import distinct_pieces, in_slices, merged, sums_between, text_bytes
 
 SPACE = 32
 # Pre-tokens whose counts a task remembers, text bytes cut at a time, and pre-tokens encoded in one call.
@@ -31,7 +31,7 @@ def word_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     removed = np.concatenate([[0], np.cumsum(single)])
     offsets = offsets - removed[offsets]
     spots = np.flatnonzero(single)
-    cuts = np.union1d(spots - np.arange(len(spots)), offsets)
+    cuts = merged(spots - np.arange(len(spots)), offsets)
     return data[~single], cuts, offsets
 
 

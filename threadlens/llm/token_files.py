@@ -13,7 +13,8 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.common import kept
-from threadlens.llm.pieces import distinct_pieces, in_slices, text_bytes
+from threadlens.llm.pieces import distinct_pieces, in_slices, merged, text_bytes
 
 DOC_IDS_FRAME = 0x184D2A50
 SEEK_TABLE_FRAME = 0x184D2A5E
@@ -33,6 +34,8 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 AT_ONCE = 10_000
 # Text bytes that are cut and encoded together.
 SLICE = 16 << 20
+# Pre-tokens whose ids a Python worker keeps from task to task, about 80 MB.
+REMEMBERED = 400_000
 
 # Bytes that no pre-token of a byte-level vocabulary continues over, if they follow a byte that ends no white space.
 BREAKS = np.isin(np.arange(256), [9, 10, 13, 32])
@@ -40,7 +43,38 @@ BREAKS = np.isin(np.arange(256), [9, 10, 13, 32])
 MAY_END_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 
 
-def encode_batch(texts: pa.Array, tokenizer, end_id: int) -> Iterator[np.ndarray]:
+class PieceEncoder:
+    """A tokenizer that remembers the ids of the first ``REMEMBERED`` distinct pre-tokens it meets.
+
+    Frequent ones are met early, so the rest are mostly rare.
+    """
+
+    def __init__(self, tokenizer: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_buffer(tokenizer)
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each of ``pieces`` as little-endian unsigned 32-bit integers."""
+        new, found = [p for p in pieces if p not in self.known], {}
+        for at in range(0, len(new), AT_ONCE):
+            some = new[at : at + AT_ONCE]
+            ids = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found.update((p, struct.pack(f"<{len(e.ids)}I", *e.ids)) for p, e in zip(some, ids))
+        out = [self.known.get(p) or found.get(p, b"") for p in pieces]
+        self.known.update(islice(found.items(), max(0, REMEMBERED - len(self.known))))
+        return out
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer: bytes) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs in turn."""
+    return PieceEncoder(tokenizer)
+
+
+def encode_batch(texts: pa.Array, encoder: PieceEncoder, end_id: int) -> Iterator[np.ndarray]:
     """Token ids of each text, with ``end_id`` after them.
 
     The byte-level pattern never joins a word to white space after it, so texts
@@ -49,15 +83,11 @@ def encode_batch(texts: pa.Array, tokenizer, end_id: int) -> Iterator[np.ndarray
     """
     data, offsets = text_bytes(texts)
     breaks = np.flatnonzero(BREAKS[data[1:]] & ~MAY_END_SPACE[data[:-1]]) + 1
-    cuts = np.union1d(breaks, offsets)
+    cuts = merged(breaks, offsets)
     words, codes = distinct_pieces(data, cuts)
-    parts = [np.zeros(0, np.uint32)]
-    lengths = np.zeros(len(words), np.int64)
-    for at in range(0, len(words), AT_ONCE):
-        found = [e.ids for e in tokenizer.encode_batch_fast(words[at : at + AT_ONCE], add_special_tokens=False)]
-        lengths[at : at + len(found)] = [len(ids) for ids in found]
-        parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
-    flat = np.concatenate(parts)
+    ids = encoder.encode(words)
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), "<u4")
     starts = np.cumsum(lengths) - lengths
     edges = np.searchsorted(cuts, offsets)
     for a, b in zip(edges, edges[1:]):
@@ -98,10 +128,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
         from pyarrow.fs import FileSystem
         from xxhash import xxh64_intdigest
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder, packer = Tokenizer.from_buffer(tokenizer), zstandard.ZstdCompressor(level=3)
+        encoder, packer = piece_encoder(tokenizer), zstandard.ZstdCompressor(level=3)
         store, base = FileSystem.from_uri(target)
         part = TaskContext.get().partitionId()
         path = f"{base}/part-{part:06d}-{uuid.uuid4().hex}.ids.zst"
