@@ -10,21 +10,49 @@ import math
 import re
 import string
 import unicodedata
+from itertools import groupby
 
 _WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
 
 
+def _cut_spans(text: str, opener: str, closer: str, put: str, repeat_closer: bool = False) -> str:
+    out, i = [], 0
+    while i < len(text):
+        end = text.find(closer, i) if text[i] == opener else -1
+        if end < 0 or "\n" in text[i:end]:
+            out.append(text[i])
+            i += 1
+            continue
+        i = end + 1
+        while repeat_closer and text[i : i + 1] == closer:
+            i += 1
+        out.append(put)
+    return "".join(out)
+
+
+def _cut_links(text: str) -> str:
+    out, i = [], 0
+    while i < len(text):
+        start = next((p for p in ("http://", "https://", "www.") if text.startswith(p, i)), None)
+        end = i + len(start or "")
+        if start is None or end == len(text) or text[end] in _WS:
+            out.append(text[i])
+            i += 1
+            continue
+        while end < len(text) and text[end] not in _WS:
+            end += 1
+        i = end
+    return "".join(out)
+
+
 def clean(text: str) -> str:
-    t = text.lower()
-    t = unicodedata.normalize("NFKD", t).encode("ascii", "ignore").decode("ascii")
-    t = re.sub(r"\[.*?\]", " ", t)
-    t = re.sub(r"https?://\S+|www\.\S+", "", t)
-    t = re.sub(r"<.*?>+", "", t)
-    t = re.sub("[%s]" % re.escape(string.punctuation), "", t)
-    t = t.replace("\n", " ")
-    t = t.replace("\r", "")
-    t = re.sub(r"\w*\d\w*", "", t)
-    return t
+    """The cleaning rules as a scanner: one character or span after another."""
+    plain = "".join(c for c in unicodedata.normalize("NFKD", text.lower()) if ord(c) < 128)
+    plain = _cut_links(_cut_spans(plain, "[", "]", " "))
+    plain = _cut_spans(plain, "<", ">", "", repeat_closer=True)
+    bare = (" " if c == "\n" else c for c in plain if c not in string.punctuation and c != "\r")
+    runs = ("".join(run) for _, run in groupby(bare, str.isalnum))
+    return "".join(run for run in runs if not any(c.isdigit() for c in run))
 
 
 def split_ws(text: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import pytest
@@ -125,12 +126,26 @@ def test_top_title_words_raw(spark, scale):
     assert got == ranked
 
 
-def test_top_words_example(spark):
-    texts = ["the data  science", "data science is fun", "dont stop the data"]
+def test_long_texts_clean_in_linear_time(spark):
+    # Made up: a million letters without a space, and openers that are never closed.
+    texts = ["a" * 1_000_000, "[" * 1_000_000, "<" * 1_000_000, "x[b>\n]<c]\n>>d<e>>f [g]h]"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    start = time.monotonic()
+    got = [r.c for r in df.select("i", clean_text("t").alias("c")).orderBy("i").collect()]
+    assert time.monotonic() - start < 30
+    assert got == ["a" * 1_000_000, "", "", brute.clean(texts[3])]
+
+
+def test_trigrams(spark):
+    folder = data_dir("sf0.001")
+    stop = {r.word for r in spark.read.parquet(f"{folder}/stop_words.parquet").collect()}
     want = Counter()
-    for t in texts:
-        want.update(t.split(" "))
-    assert want["data"] == 3 and want["science"] == 2 and want["the"] == 2 and want[""] == 1
+    for source, table, column in (("title", "forum_posts", "title"), ("selftext", "forum_posts", "selftext"), ("comment", "forum_comments", "body")):
+        for text in _rows(spark, folder, table, column):
+            words = brute.split_ws(brute.drop_stop(brute.clean(text), stop)) if text is not None else []
+            want.update((source, " ".join(run)) for run in zip(words, words[1:], words[2:]))
+    got = {(r.source, r.trigram): r["count"] for r in exploration.trigram_counts(spark, folder).collect()}
+    assert got == dict(want)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

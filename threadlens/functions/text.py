@@ -14,19 +14,29 @@ from pyspark.sql import functions as F
 # vertical tab, form feed, carriage return, 0x1C-0x1F and space.
 WHITESPACE_CLASS = r"[\x09-\x0d\x1c-\x20]"
 
-# The cleaning steps after lower-casing and NFKD, in order: (pattern, replacement).
+URL = r"(?:https?://|www\.)[^\x09-\x0d\x1c-\x20]+"  # up to the next whitespace
+
+# The cleaning steps after the spans are gone, in order: (pattern, replacement).
 CLEAN_STEPS: tuple[tuple[str, str], ...] = (
-    (r"[^\x00-\x7f]", ""),  # drop what NFKD left outside ASCII
-    (r"\[[^\]\n]*\]", " "),  # shortest [..] span within one line
-    (r"(?:https?://|www\.)[^\x09-\x0d\x1c-\x20]+", ""),  # URL up to the next whitespace
-    (r"<[^>\n]*>+", ""),  # shortest <..> span within one line, with extra >
     (r"[!-/:-@\[-`{-~]", ""),  # ASCII punctuation, _ and ' included
     (r"\n", " "),
     (r"\r", ""),
-    (r"[A-Za-z0-9]*[0-9][A-Za-z0-9]*", ""),  # any word holding a digit
+    (r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", ""),  # any word holding a digit
 )
 
 
+def without_spans(text: Column, opener: str, ends: str, closed: str, replacement: str) -> Column:
+    """Replace each span from ``opener`` to the next closer on its line.
+
+    The text is split after every closer and line feed (``ends``). A piece that
+    ends in a closer then holds at most one span, from its first opener on, so an
+    opener that is never closed is looked at once and long texts take linear time.
+    """
+    span = rf"(?s)\A([^{opener}]*+){opener}.*{closed}\z"
+    pieces = F.transform(F.split(text, ends, -1), lambda piece: F.regexp_replace(piece, span, "$1" + replacement))
+    return F.array_join(pieces, "")
+
+
 def _nfkd_udf():
     # Built inside a function so the pickled closure carries no package import.
     import pyarrow as pa
@@ -63,6 +73,10 @@ def clean_text(col: Column | str) -> Column:
     # UDF as nulls, so Python sees (and Arrow ships) just the rows it changes.
     lowered = F.lower(c)
     c = F.coalesce(nfkd(F.when(lowered.rlike(r"[^\x00-\x7f]"), lowered)), lowered)
+    c = F.regexp_replace(c, r"[^\x00-\x7f]", "")  # what NFKD left outside ASCII
+    c = without_spans(c, r"\[", r"(?<=[\]\n])", r"\]", " ")
+    c = F.regexp_replace(c, URL, "")
+    c = without_spans(c, "<", r"(?<=\n)|(?<=>)(?!>)", ">", "")  # with any > right after
     for pattern, replacement in CLEAN_STEPS:
         c = F.regexp_replace(c, pattern, replacement)
     return c

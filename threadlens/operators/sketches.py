@@ -11,7 +11,8 @@ def frequent_items(df: DataFrame, item_col: str, counters: int = 2000) -> DataFr
 
     Each task keeps at most ``counters`` items while it streams its Arrow
     batches; when the summary grows past that, the (counters+1)-th largest count
-    is subtracted from all and non-positive items dropped. Task summaries are
+    is subtracted from all and the ``counters`` largest stay, at zero if need be, so
+    a flat vocabulary still leaves that many items. Task summaries are
     summed per item by Spark. Every estimate is at most
     the true count and at least the true count minus N / (counters + 1), N being
     the number of items; any item above that share is present.
@@ -21,8 +22,8 @@ def frequent_items(df: DataFrame, item_col: str, counters: int = 2000) -> DataFr
     def reduce(counts: dict) -> dict:
         if len(counts) <= k:
             return counts
-        cut = sorted(counts.values(), reverse=True)[k]
-        return {w: c - cut for w, c in counts.items() if c > cut}
+        ranked = sorted(counts.items(), key=lambda item: (-item[1], item[0]))
+        return {w: c - ranked[k][1] for w, c in ranked[:k]}
 
     def summarise(batches):
         import pandas as pd
@@ -33,7 +34,8 @@ def frequent_items(df: DataFrame, item_col: str, counters: int = 2000) -> DataFr
             for w, c in vc.items():
                 counts[w] = counts.get(w, 0) + int(c)
             counts = reduce(counts)
-        yield pd.DataFrame({"item": list(counts.keys()), "cnt": list(counts.values())})
+        if counts:  # a task may get no rows
+            yield pd.DataFrame({"item": list(counts.keys()), "cnt": list(counts.values())})
 
     partial = df.select(item_col).mapInPandas(summarise, "item string, cnt long")
     # Summed task summaries keep the bound: each task under-counts an item by at

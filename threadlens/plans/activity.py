@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.timeparts import calendar_part
 from threadlens.operators import profile as P
 from threadlens.plans import tables
 
@@ -49,6 +50,20 @@ def comments_by_hour(spark: SparkSession, d: str) -> DataFrame:
     return P.count_by_period(tables.comments(spark, d), "api_timestamp", "hour")
 
 
+def comment_calendar_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Comments per year, month, day of the month and weekday, as (period, value, count), in one pass."""
+    parts = [
+        F.struct(F.lit(part).alias("period"), calendar_part("api_timestamp", part).cast("int").alias("value"))
+        for part in ("year", "month", "day_month", "day_week")
+    ]
+    return tables.comments(spark, d).select(F.inline(F.array(*parts))).groupBy("period", "value").count()
+
+
+def comment_upvote_density(spark: SparkSession, d: str) -> DataFrame:
+    """Gaussian kernel density of comment upvotes on the fixed grid."""
+    return P.kernel_density(spark, tables.comments(spark, d), "upvotes")
+
+
 def score_density(spark: SparkSession, d: str) -> DataFrame:
     """Gaussian kernel density of post scores on the fixed grid."""
     return P.kernel_density(spark, tables.posts(spark, d), "score")

@@ -32,16 +32,18 @@ def missing(c: str) -> Column:
 
 
 def fails(c: str) -> Column:
-    """The field is missing, or (numeric fields) not a decimal number."""
+    """The field is missing, or (numeric fields) no decimal number that its column can hold."""
     bad = missing(c)
     if c in NUMERIC_FIELDS:
-        bad = bad | ~F.col(c).rlike(DECIMAL_NUMBER)
+        held = truncated(c, "long" if c == "created_timestamp" else "int")
+        bad = bad | ~F.col(c).rlike(DECIMAL_NUMBER) | held.isNull()
     return bad
 
 
 def truncated(c: str, to: str) -> Column:
     """A validated decimal-number field truncated toward zero."""
-    return F.col(c).try_cast("decimal(38,9)").try_cast(to)
+    whole = F.regexp_extract(c, "^[+-]?[0-9]*", 0)
+    return F.when(whole.isin("", "+", "-"), F.lit(0).cast(to)).otherwise(whole.try_cast(to))
 
 
 def first_failure(archive: DataFrame) -> DataFrame:

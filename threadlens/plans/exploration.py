@@ -94,6 +94,16 @@ def comment_bigram_counts(spark: SparkSession, d: str) -> DataFrame:
     return _bigram_counts(spark, d, "body")
 
 
+def trigram_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Every run of three words in titles, post bodies and comments after stop-word removal, with its count per source."""
+    stop, out = tables.stop_words(spark, d), None
+    for source, column in (("title", "title"), ("selftext", "selftext"), ("comment", "body")):
+        found = W.bigram_counts(cleaned(spark, d, column), "clean_text", stop, "uuid", n=3)
+        found = found.select(F.lit(source).alias("source"), F.col("bigram").alias("trigram"), "count")
+        out = found if out is None else out.union(found)
+    return out
+
+
 def top_comment_words(spark: SparkSession, d: str) -> DataFrame:
     """Fifteen most frequent comment words once stop words are removed."""
     return W.top_k(comment_word_counts(spark, d), 15, "count", "word")
