@@ -48,7 +48,7 @@ def sample_by_hash(df: DataFrame, key: str, group: str, rows: int) -> DataFrame:
     shares = df.groupBy(F.col(group).alias("_group")).agg((F.lit(float(rows)) / F.count("*")).alias("_share"))
     place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 20)) / float(1 << 20)
     return (
-        df.join(shares, F.col(group).eqNullSafe(F.col("_group")))
+        df.join(broadcast_if_small(kept(shares)), F.col(group).eqNullSafe(F.col("_group")))
         .filter(place < F.col("_share"))
         .drop("_group", "_share")
     )
