@@ -112,6 +112,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == dict(enumerate(label))
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    one, two, three = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(1, one, "a"), (1, one, "a"), (2, one, "a"), (2, two, "a"), (None, two, "a"), (None, three, "a"), (None, three, "b")]
+    got = keep_one_of_each(documents(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(1, one), (2, two), (0, three)])
+
+
 def test_benchmark_passages_are_found_and_others_left(spark):
     item = prose(77, 60)
     edited = item.split()

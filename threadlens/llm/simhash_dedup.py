@@ -157,6 +157,16 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     return rows.mapInArrow(search, "a long, b long").distinct()
 
 
+def least_of_groups(rows: DataFrame, distance: int) -> DataFrame:
+    """``(of, least)`` for every fingerprint of ``rows(print, mark)``; ``least`` is the smallest ``mark`` in its group."""
+    prints = rows.groupBy("print").agg(F.min("mark").alias("first"))
+    groups = connected_components(near_links(prints, distance))
+    joined = prints.join(groups, F.col("print") == F.col("node"), "left")
+    joined = kept(joined.select("print", "first", F.coalesce("root", "print").alias("root")))
+    least = joined.groupBy("root").agg(F.min("first").alias("least"))
+    return joined.join(least, "root").select(F.col("print").alias("of"), "least")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -167,21 +177,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     fingerprint zero and are linked like any others.
     """
     rows = kept(docs.select("doc_id", simhash(F.col("text"), shingle).alias("print")))
-    prints = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(prints, distance))
-    joined = kept(prints.join(groups, F.col("print") == F.col("node"), "left").select("print", "first_id", F.coalesce("root", "print").alias("root")))
-    ids = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = joined.join(ids, "root").select(F.col("print").alias("of"), "component_id")
-    return rows.join(of_print, F.col("print") == F.col("of")).select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+    least = least_of_groups(rows.select("print", F.col("doc_id").alias("mark")), distance)
+    return rows.join(least, F.col("print") == F.col("of")).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("least").alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest ``doc_id``, nulls last.
 
-    Columns stay as they are. Rows without an id stay, as nothing names them.
+    Columns stay as they are. A repeated row stays once. Rows that share an id
+    but not a text are told apart by the text's hash.
     """
-    found = near_duplicates(docs, shingle, distance)
-    others = found.filter("doc_id != component_id").select(F.col("doc_id").alias("other")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti")
+    key = {"id": F.coalesce("doc_id", F.lit(0)), "text_key": F.xxhash64("doc_id", "text")}
+    named = [column.alias(name) for name, column in key.items()]
+    mark = F.struct(F.col("doc_id").isNull().alias("unnamed"), *named)
+    rows = kept(docs.select(simhash(F.col("text"), shingle).alias("print"), mark.alias("mark")))
+    stay = least_of_groups(rows, distance).select("least.id", "least.text_key").distinct()
+    found = docs.select(F.struct("*").alias("row"), *named).join(stay, list(key), "left_semi")
+    return found.dropDuplicates(list(key)).select("row.*")
