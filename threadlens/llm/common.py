@@ -10,6 +10,8 @@ from threadlens.settings import ensure_checkpoint_dir
 # ASCII white space, and words as runs of anything else.
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+# Partitions that hold the bounded sample a model is fitted to.
+FIT_PARTITIONS = 8
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 

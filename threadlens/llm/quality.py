@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import WORD, held_out, kept, sample_by_hash
+from threadlens.llm.common import FIT_PARTITIONS, WORD, broadcast_if_small, held_out, kept, sample_by_hash
 
 # A rule is a conjunction of (statistic, True for "at most" and False for "above", threshold).
 Rule = tuple[tuple[str, bool, float], ...]
@@ -24,17 +24,22 @@ def statistics(text: Column) -> dict[str, Column]:
     def count(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)).cast("double")
 
+    def occurrences(part: str, within: Column = text) -> Column:
+        # Several times faster than a pattern. ``part`` is ASCII, so bytes are characters.
+        without = F.replace(within, F.lit(part), F.lit(""))
+        return (F.octet_length(within) - F.octet_length(without)) / F.lit(float(len(part)))
+
     return {
         "characters": F.char_length(text).cast("double"),
         "word_length": length / words,
         "symbol_share": count(r"[^\p{L}\p{N}\s.,;:!?'\"()-]") / length,
         "capital_share": count(r"\p{Lu}") / length,
         "digit_share": count("[0-9]") / length,
-        "shout_share": count("[!?]{2}") / words,
-        "bar_share": count(r" \| ") / words,
+        "shout_share": occurrences("!!", F.replace(text, F.lit("?"), F.lit("!"))) / words,
+        "bar_share": occurrences(" | ") / words,
         "stop_share": count(r"[.!?](?=\s|$)") / words,
         "repeat_share": count(r"(?<!\S)(\S++)(?=\s++\1(?!\S))") / words,
-        "line_share": count("\n") / words,
+        "line_share": occurrences("\n") / words,
     }
 
 
@@ -96,12 +101,13 @@ def train_quality_rules(
     that nothing is rejected).
     """
     marked = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("label"))
-    marked = sample_by_hash(marked.filter(~held_out(F.col("doc_id"))), "doc_id", "label", max_rows)
+    marked = kept(sample_by_hash(marked.filter(~held_out(F.col("doc_id"))), "doc_id", "label", max_rows))
     named = statistics(F.col("text"))
-    sample = docs.select("doc_id", "text").join(marked, "doc_id").select(
+    sample = docs.select("doc_id", "text").join(broadcast_if_small(marked), "doc_id").select(
         F.struct(*[v.alias(k) for k, v in named.items()]).alias("stats"), F.col("label").cast("double").alias("label")
     )
-    sample = kept(sample)
+    # Both fits take hundreds of passes over these few short rows: FIT_PARTITIONS keep the passes short.
+    sample = kept(sample.repartition(FIT_PARTITIONS))
     rate, least, most = sample.agg(F.avg("label"), F.min("label"), F.max("label")).first()
     if rate is None or least == most:
         return RuleEnsemble(-20.0 if most == 0 else 20.0, [])

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import ascii_lower, kept, sample_by_hash
+from threadlens.llm.common import FIT_PARTITIONS, ascii_lower, kept, sample_by_hash
 
 ALLOW, BLOCK = "allow", "block"
 FEATURES = [
@@ -109,7 +109,7 @@ def train_url_filter(labelled: DataFrame, max_rows: int = 20_000, trees: int = 2
     """Fit the trees to ``labelled(url, blocked)``: about ``max_rows`` distinct URLs of each verdict, chosen by hash."""
     distinct = labelled.filter("url IS NOT NULL AND blocked IS NOT NULL").groupBy("url").agg(F.max("blocked").alias("blocked"))
     # Each tree takes several passes over the sample, whose size is bounded: a few partitions keep those short.
-    sample = kept(sample_by_hash(distinct, "url", "blocked", max_rows)).coalesce(8)
+    sample = kept(sample_by_hash(distinct, "url", "blocked", max_rows).repartition(FIT_PARTITIONS))
     sample = sample.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("blocked").cast("double").alias("label"))
     overall, least, most = sample.agg(F.avg("label"), F.min("label"), F.max("label")).first()
     overall = overall or 0.0
