@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from threadlens.operators.merge import collapse_writes, with_write_seq
+from threadlens.operators.merge import collapse_writes, split_by_written, with_write_seq
 from threadlens.plans import archive, ingest, tables
 from threadlens.sources.store import TableStore
 
@@ -152,6 +152,32 @@ def test_repeated_stored_keys_collapse_to_one_row(spark, tmp_path):
     assert arch.count() == arch.select("subreddit", "api_timestamp").distinct().count()
 
 
+def test_only_written_and_repeated_keys_are_grouped(spark):
+    # Keys made up for the test; null is a key like any other.
+    stored = spark.createDataFrame(
+        [("a", 1, "once"), ("a", 2, "written"), ("b", 1, "twice"), ("b", 1, "twice"), (None, 1, "null, written"), (None, 2, "null")],
+        "subreddit string, t int, text string",
+    )
+    new = spark.createDataFrame([("a", 2), (None, 1), ("c", 9)], "subreddit string, t int")
+    rest, hit = split_by_written(stored, new, ["subreddit", "t"])
+    assert sorted(r.text for r in rest.collect()) == ["null", "once"]
+    assert sorted(r.text for r in hit.collect()) == ["null, written", "twice", "twice", "written"]
+    plan = rest._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+
+
+def test_listing_ingest_and_archive_load_keep_each_others_rows(spark, tmp_path):
+    folder, store = data_dir("sf0.001"), TableStore(spark, str(tmp_path / "store"))
+    stored, comm = tables.posts(spark, folder), tables.communities(spark, folder)
+    ingested = ingest.ingest_job(store, tables.post_listing(spark, folder), stored, comm, "post")
+    archive.load_archive_job(store, tables.post_archive(spark, folder), stored)
+    assert store.read("posts").exceptAll(ingested).isEmpty()
+    assert store.read("posts").count() == ingested.count()
+    both = archive.load_archive_job(store, tables.post_archive(spark, folder), store.read("posts"))
+    keys = ["subreddit", "api_timestamp"]
+    assert ingested.select(*keys).exceptAll(both.select(*keys)).isEmpty()
+
+
 def test_archive_load_from_csv_export_equals_parquet(spark, tmp_path):
     from threadlens.sources.readers import read_archive
 

@@ -14,12 +14,18 @@ batches in either order, gives the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.ids import stable_uuid
+from threadlens.settings import ensure_checkpoint_dir
 
 SEQ = "_seq"
+# Sets of keys with at most this many rows are broadcast; Spark joins longer ones by shuffling.
+BROADCAST_KEYS = 500_000
 
 
 def seq_of(c: str) -> str:
@@ -40,8 +46,9 @@ def collapse_writes(
     """One row per key: the last write's ``last_cols``, the last non-null ``coalesce_cols``.
 
     ``df`` carries ``_seq`` and ``_seq__<col>`` columns (see ``with_write_seq``).
-    The grouping is a hash aggregate with map-side partial aggregation, so a
-    key repeated across many writes costs one partial row per task.
+    Writes are combined before and after the shuffle, so a key repeated across
+    many writes costs one partial row per task. Both steps sort their rows:
+    leave out those that no write touches (see ``split_by_written``).
     """
     aggs = [
         F.max_by(F.struct(*last_cols), F.col(SEQ)).alias("_last"),
@@ -60,6 +67,33 @@ def collapse_writes(
     )
 
 
+def computed_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` computed once, kept in the checkpoint folder, and broadcast by later joins if few."""
+    ensure_checkpoint_dir(keys.sparkSession)
+    keys = keys.checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def with_keys(df: DataFrame, found: DataFrame, keys: list[str], present: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` are in ``found``, or those whose keys are not. Null equals null."""
+    found = found.select(*[F.col(k).alias(f"_found_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_found_{k}")) for k in keys])
+    return df.join(found, same, "left_semi" if present else "left_anti")
+
+
+def split_by_written(stored: DataFrame, new: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Stored rows that a merge with ``new`` leaves as they are, and those it has to group.
+
+    The second part holds the keys that ``new`` writes and the keys that
+    ``stored`` repeats. They are found from the key columns alone, so the other
+    columns of an untouched row are neither sorted nor, if the keys are few,
+    shuffled.
+    """
+    repeated = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    touched = computed_keys(repeated.select(*keys).unionByName(new.select(*keys)).distinct())
+    return with_keys(stored, touched, keys, present=False), with_keys(stored, touched, keys)
+
+
 def assign_write_ids(df: DataFrame, id_col: str, namespace: str, keys: list[str], stored_source: int = 0) -> DataFrame:
     """Keep ids of rows still holding a stored write; give rewritten keys a stable new id.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions.timeparts import epoch_to_timestamp
-from threadlens.operators.merge import assign_write_ids, collapse_writes, with_write_seq
+from threadlens.operators.merge import assign_write_ids, collapse_writes, split_by_written, with_write_seq
 from threadlens.operators.profile import describe_numeric, describe_text
 from threadlens.plans import tables
 from threadlens.plans.ingest import stored_seq
@@ -94,6 +94,10 @@ ARCHIVE_LAST = ["uuid", "id", "num_comments", "author", "title", "score", "over_
 def load_archive_job(store: TableStore, archive: DataFrame, stored: DataFrame) -> DataFrame:
     """Backfill the post table from the export; write quarantine and table versions.
 
+    The result is stored as ``posts_backfilled``, beside the ``posts`` that the
+    listing ingest writes, so neither job replaces the other's rows. To add the
+    export to ingested posts, pass the current ``posts`` as ``stored``.
+
     Archive rows are written after the stored rows. Among differing archive
     rows of one key the one with the greatest content hash wins, a stable
     choice; exact repeats change nothing.
@@ -107,12 +111,12 @@ def load_archive_job(store: TableStore, archive: DataFrame, stored: DataFrame) -
         F.xxhash64(*[F.col(c) for c in posts.columns]).alias("tie"),
     )
     key = ["subreddit", "api_timestamp"]
-    writes = with_write_seq(stored, stored_seq(stored), ARCHIVE_KEEP).unionByName(
-        with_write_seq(posts, seq, ARCHIVE_KEEP)
-    )
+    rest, hit = split_by_written(stored, posts, key)
+    writes = with_write_seq(hit, stored_seq(hit), ARCHIVE_KEEP).unionByName(with_write_seq(posts, seq, ARCHIVE_KEEP))
     merged = collapse_writes(writes, key, ARCHIVE_LAST, ARCHIVE_KEEP)
     merged = assign_write_ids(merged, "uuid", "post-archive", key)
-    return store.write("posts", merged.select(*schemas.POSTS.fieldNames()))
+    columns = schemas.POSTS.fieldNames()
+    return store.write("posts_backfilled", rest.select(*columns).unionByName(merged.select(*columns)))
 
 
 def load_post_archive(spark: SparkSession, d: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions.timeparts import epoch_to_timestamp
-from threadlens.operators.merge import SEQ, assign_write_ids, collapse_writes, seq_of, with_write_seq
+from threadlens.operators.merge import SEQ, assign_write_ids, collapse_writes, seq_of, split_by_written, with_write_seq
 from threadlens.plans import tables
 from threadlens.plans.storage import store_for
 from threadlens.sources.store import TableStore
@@ -206,8 +206,8 @@ def ingest_job(
     """Merge used listing rows into ``stored``; write the table, quarantine and counts.
 
     ``stored_unique`` says ``stored`` holds one row per key (for example a
-    version this job wrote); then only the keys the listing writes are merged
-    and the other rows pass through without a shuffle. ``key`` replaces the
+    version this job wrote), which saves the search for repeated keys. Only
+    written and repeated keys are merged; other rows pass through. ``key`` replaces the
     default (subreddit, api_timestamp) key, for example by ``["id"]`` to keep
     items of one second apart.
     """
@@ -223,8 +223,8 @@ def ingest_job(
     if stored_unique:
         merged = merge_touched(state, new, kind, key)
     else:
-        # A table that may repeat a key has every key collapsed.
-        merged = merge_writes(state.unionByName(new), kind, key)
+        rest, hit = split_by_written(state, new, key or KEY)
+        merged = rest.unionByName(merge_writes(hit.unionByName(new), kind, key).select(*state.columns))
     out = store.write(k["table"], public_rows(merged, kind))
     classified.unpersist()
     return out

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.ids import stable_uuid
 from threadlens.functions.sentiment import score_text
 from threadlens.functions.text import clean_text
-from threadlens.operators.merge import latest_per_key
+from threadlens.operators.merge import computed_keys, latest_per_key, split_by_written, with_keys
 from threadlens.operators.rolling import mean_of, trailing_mean, trailing_sums
 from threadlens.plans import tables
 from threadlens.plans.storage import store_for
@@ -54,9 +54,14 @@ KINDS = {
 # ---------------------------------------------------------------- scoring
 
 def due_items(items: DataFrame, scores: DataFrame, text_col: str, uid_col: str) -> DataFrame:
-    """Items with text whose uuid has no score row yet."""
+    """Items with text whose uuid has no score row yet.
+
+    They are found from the ids alone, so the text of scored items is not shuffled.
+    """
+    items = items.filter(F.col(text_col).isNotNull())
     scored = scores.select(F.col(uid_col).alias("uuid"))
-    return items.filter(F.col(text_col).isNotNull()).join(scored, "uuid", "left_anti")
+    due = computed_keys(items.select("uuid").join(scored, "uuid", "left_anti").distinct())
+    return with_keys(items, due, ["uuid"])
 
 
 def score_items(items: DataFrame, text_col: str, uid_col: str, lexicon: DataFrame) -> DataFrame:
@@ -83,13 +88,14 @@ def upsert_scores(scores: DataFrame, new: DataFrame, unique_keys: bool = False)
     """The score table with ``new`` rows replacing old rows of the same key; one row per key.
 
     With ``unique_keys`` (the score table is this store's own output, one row
-    per key by construction) only the new keys are touched. Otherwise old and
-    new rows are collapsed per key, which also removes repeated keys.
+    per key by construction) only the new keys are touched. Otherwise repeated
+    keys are collapsed as well. ``new`` is read more than once.
     """
     if unique_keys:
         return replace_by_key(scores, new, SCORE_KEY)
-    both = scores.withColumn("_w", F.lit(0)).unionByName(new.select(*scores.columns).withColumn("_w", F.lit(1)))
-    return latest_per_key(both, SCORE_KEY, F.col("_w")).drop("_w")
+    rest, hit = split_by_written(scores, new, SCORE_KEY)
+    both = hit.withColumn("_w", F.lit(0)).unionByName(new.select(*scores.columns).withColumn("_w", F.lit(1)))
+    return rest.unionByName(latest_per_key(both, SCORE_KEY, F.col("_w")).drop("_w"))
 
 
 def scoring_job(
@@ -107,7 +113,9 @@ def scoring_job(
     """
     k = KINDS[kind]
     due = due_items(items, scores, k["text"], k["uid"])
-    new = score_items(due, k["text"], k["uid"], lexicon)
+    # The upsert reads the new rows more than once; a checkpoint scores them once.
+    ensure_checkpoint_dir(store.spark)
+    new = score_items(due, k["text"], k["uid"], lexicon).checkpoint()
     return store.write(k["score_table"], upsert_scores(scores, new, unique_keys))
 
 
