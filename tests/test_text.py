@@ -200,3 +200,18 @@ def test_top_selftext_words_raw(spark, scale):
     ranked = sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = [(r.word, r["count"]) for r in exploration.top_selftext_words_raw(spark, folder).collect()]
     assert got == ranked
+
+
+@pytest.mark.parametrize("top, counts", [
+    ("top_title_words", "title_word_counts"), ("top_selftext_words", "selftext_word_counts"),
+    ("top_comment_words", "comment_word_counts"), ("top_title_bigrams", "title_bigram_counts"),
+    ("top_selftext_bigrams", "selftext_bigram_counts"), ("top_comment_bigrams", "comment_bigram_counts"),
+])
+def test_top_terms_lead_the_full_counts(spark, top, counts):
+    folder = data_dir("sf0.001")
+    full = getattr(exploration, counts)(spark, folder)
+    terms = [c for c in full.columns if c != "count"]
+    ranked = sorted(full.collect(), key=lambda r: (-r["count"], *[r[c] for c in terms]))
+    got = getattr(exploration, top)(spark, folder).collect()
+    assert len(got) >= 10
+    assert [tuple(r[c] for c in full.columns) for r in got] == [tuple(r) for r in ranked[: len(got)]]

@@ -136,6 +136,9 @@ def test_incremental_equals_full_refresh_on_changed_keys(spark, tmp_path, scale,
     before = k["scores"](spark, folder)
     updated = trends.scoring_job(store, k["items"](spark, folder), before, tables.lexicon(spark, folder), kind)
     inc = {(r.subreddit, r.ingest_timestamp): r.sentiment_score_avg for r in trends.changed_trend_rows(updated, before, kind).collect()}
+    new = trends.new_scores(k["items"](spark, folder), before, tables.lexicon(spark, folder), kind)
+    narrowed = trends.changed_trend_rows(updated, before, kind, new.select(*trends.SCORE_KEY).distinct()).collect()
+    assert {(r.subreddit, r.ingest_timestamp): r.sentiment_score_avg for r in narrowed} == inc
     full = {(r.subreddit, r.ingest_timestamp): r.sentiment_score_avg for r in trends.trend_rows(updated, kind).collect()}
     old = {tuple(r) for r in before.select(uid, "subreddit", "api_timestamp", "sentiment_score_title").collect()}
     changed = [r for r in updated.collect() if (r[uid], r.subreddit, r.api_timestamp, r.sentiment_score_title) not in old]

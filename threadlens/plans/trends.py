@@ -98,6 +98,14 @@ def upsert_scores(scores: DataFrame, new: DataFrame, unique_keys: bool = False)
     return rest.unionByName(latest_per_key(both, SCORE_KEY, F.col("_w")).drop("_w"))
 
 
+def new_scores(items: DataFrame, scores: DataFrame, lexicon: DataFrame, kind: str) -> DataFrame:
+    """Score rows of the items that have none yet, computed once: later steps read them more than once."""
+    k = KINDS[kind]
+    ensure_checkpoint_dir(items.sparkSession)
+    due = due_items(items, scores, k["text"], k["uid"])
+    return score_items(due, k["text"], k["uid"], lexicon).checkpoint()
+
+
 def scoring_job(
     store: TableStore,
     items: DataFrame,
@@ -111,12 +119,8 @@ def scoring_job(
     ``unique_keys`` says the score table already holds one row per key (it is
     a version this job wrote), which lets the upsert touch only new keys.
     """
-    k = KINDS[kind]
-    due = due_items(items, scores, k["text"], k["uid"])
-    # The upsert reads the new rows more than once; a checkpoint scores them once.
-    ensure_checkpoint_dir(store.spark)
-    new = score_items(due, k["text"], k["uid"], lexicon).checkpoint()
-    return store.write(k["score_table"], upsert_scores(scores, new, unique_keys))
+    new = new_scores(items, scores, lexicon, kind)
+    return store.write(KINDS[kind]["score_table"], upsert_scores(scores, new, unique_keys))
 
 
 # ---------------------------------------------------------------- trends
@@ -160,16 +164,23 @@ def refresh_job(store: TableStore, scores: DataFrame, kind: str) -> DataFrame:
     return upsert_averages(store, kind, trend_rows(scores, kind))
 
 
-def changed_trend_rows(updated: DataFrame, before: DataFrame, kind: str) -> DataFrame:
+def changed_trend_rows(
+    updated: DataFrame, before: DataFrame, kind: str, written: DataFrame | None = None
+) -> DataFrame:
     """Trend rows of ``updated`` whose average a change since ``before`` can move.
 
     C, the rows new or different in ``updated``, can only change averages at
     times within five hours after them. Only the (community, five-hour bucket)
     slices around C are read into the window; the rest of the history is not.
+    ``written`` holds the keys of the rows just scored, if the caller has them:
+    C is then sought among those keys alone and not in the full tables.
     """
     uid = KINDS[kind]["uid"]
     cols = [uid, "subreddit", "api_timestamp", "sentiment_score_title"]
-    changed = updated.select(*cols).join(before.select(*cols), cols, "left_anti")
+    now, then = updated.select(*cols), before.select(*cols)
+    if written is not None:
+        now, then = with_keys(now, written, SCORE_KEY), with_keys(then, written, SCORE_KEY)
+    changed = now.join(then, cols, "left_anti")
     bucket = F.floor(F.unix_seconds("api_timestamp") / FIVE_HOURS)
     needed = (
         changed.select("subreddit", bucket.alias("_b"))
@@ -239,12 +250,14 @@ def score_and_trend_comments(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _incremental(spark: SparkSession, d: str, kind: str) -> DataFrame:
-    store = store_for(spark, d)
-    before = KINDS[kind]["scores"](spark, d)
-    if not store.exists(KINDS[kind]["avg_table"]):
+    store, k = store_for(spark, d), KINDS[kind]
+    before = k["scores"](spark, d)
+    if not store.exists(k["avg_table"]):
         refresh_job(store, before, kind)  # the averages as they stood before the new scores
-    updated = _job(spark, d, kind)
-    return upsert_averages(store, kind, changed_trend_rows(updated, before, kind))
+    new = new_scores(spread(k["items"](spark, d)), before, tables.lexicon(spark, d), kind)
+    updated = store.write(k["score_table"], upsert_scores(before, new))
+    written = computed_keys(new.select(*SCORE_KEY).distinct())
+    return upsert_averages(store, kind, changed_trend_rows(updated, before, kind, written))
 
 
 def incremental_post_trends(spark: SparkSession, d: str) -> DataFrame:

@@ -118,8 +118,7 @@ def stream_score(
     score_state = SlicedTable(store, COMMENT_SCORE_STATE)
     if not score_state.slices():
         # Stored comments not yet scored are due before any listing arrives.
-        due = trends.due_items(stored, scores, "body", "comment_uid")
-        seeded = trends.upsert_scores(scores, trends.score_items(due, "body", "comment_uid", lexicon))
+        seeded = trends.upsert_scores(scores, trends.new_scores(stored, scores, lexicon, "comment"))
         score_state.write(_with_slice(seeded, "api_timestamp"), "_slice", "seed")
 
     def on_batch(written: DataFrame, epoch: int) -> None:
