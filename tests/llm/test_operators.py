@@ -130,6 +130,17 @@ def test_benchmark_passages_are_found_and_others_left(spark):
     assert [r.doc_id for r in drop_contaminated(docs, bench).collect()] == [3]
 
 
+def test_benchmark_passages_with_a_repeated_word_are_found(spark):
+    # Made-up passages: in one of each pair, a single word fills the last tenth.
+    whole = [prose(100 + i, 200) for i in range(6)]
+    filled = [" ".join(w.split()[:180] + ["filler"] * 20) for w in whole]
+    bench = spark.createDataFrame(list(enumerate(whole[:3] + filled[3:])), "item_id long, text string")
+    docs = documents(spark, [(i, f"{prose(i, 30)} {t} {prose(50 + i, 30)}", "a") for i, t in enumerate(filled[:3] + whole[3:])])
+    got = {(r.doc_id, r.item_id): r.similarity for r in benchmark_matches(docs, bench).collect()}
+    assert set(got) == {(i, i) for i in range(6)}
+    assert all(0.8 <= s < 0.85 for s in got.values())
+
+
 def test_mixture_meets_targets_with_many_shards(spark):
     docs = documents(spark, [(i, prose(i, 5 + i % 90), "abcd"[min(3, i % 7)]) for i in range(3000)])
     got = mixture(docs, [5, 2, 1], shard_words=5000).collect()

@@ -58,6 +58,9 @@ def benchmark_matches(
     meet items of the same length in multi-index blocks, which find every pair
     within ``radius`` bits, and the exact similarity decides. A pair at 0.8
     differs by ten bits on average, and beyond twenty about once in 5,000.
+    That holds for distinct shingles only: a repeated one pulls many bits its
+    way. If the run or the item repeats a shingle, the exact similarity is
+    therefore taken of every pair that shares one.
 
     Items shorter than one shingle match nothing, as ordinary prose holds them.
     Null and empty texts hold nothing. Equal texts are searched once.
@@ -80,20 +83,30 @@ def benchmark_matches(
         .select("text_key", "all", F.explode("runs").alias("run"))
         .select("text_key", "run.size", "run.start", F.slice("all", F.col("run.start") + 1, F.col("run.size")).alias("own"))
         .groupBy("text_key", "size", "start").agg(F.first("own").alias("own"))
+        .select("text_key", "size", "start", "own", F.size("own").alias("total"), (F.size(F.array_distinct("own")) < F.size("own")).alias("repeats"))
     )
     window = ["text_key", "size", "start"]
-    in_runs = kept(runs.select(*window, F.explode("own").alias("shingle")).groupBy(*window, "shingle").agg(F.count("*").alias("weight")))
+    of_run = [*window, "total", "repeats"]
+    in_runs = kept(runs.select(*of_run, F.explode("own").alias("shingle")).groupBy(*of_run, "shingle").agg(F.count("*").alias("weight")))
     in_items = items.groupBy("item_id", "size", "shingle").agg(F.count("*").alias("weight"))
+    repeating = in_items.groupBy("item_id", "size").agg((F.max("weight") > 1).alias("item_repeats"))
+    in_items = kept(in_items.join(repeating, ["item_id", "size"]))
 
-    of_items = with_blocks(fingerprints(in_items, "item_id", "size"), radius).withColumnsRenamed({"print": "item_print", "total": "item_total"})
+    of_items = with_blocks(fingerprints(in_items.filter("NOT item_repeats"), "item_id", "size"), radius)
     near = (
-        with_blocks(fingerprints(in_runs, *window), radius)
-        .join(of_items, ["size", "block", "value"])
+        with_blocks(fingerprints(in_runs.filter("NOT repeats"), *window), radius)
+        .join(of_items.withColumnsRenamed({"print": "item_print", "total": "item_total"}), ["size", "block", "value"])
         .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-        .select(*window, "item_id", "total", "item_total").distinct()
+        .select(*window, "item_id", "total", "item_total")
+    )
+    sharing = (
+        in_runs.select(*of_run, "shingle")
+        .join(broadcast_if_small(in_items.select("item_id", "size", "shingle", "item_repeats"), 1_000_000), ["size", "shingle"])
+        .filter("repeats OR item_repeats")
+        .select(*window, "item_id", "total", F.col("size").alias("item_total"))
     )
     shared = (
-        near.join(in_runs, window)
+        near.union(sharing).distinct().join(in_runs.select(*window, "shingle", "weight"), window)
         .join(in_items.select("item_id", "shingle", F.col("weight").alias("item_weight")), ["item_id", "shingle"])
         .groupBy(*window, "item_id", "total", "item_total").agg(F.sum(F.least("weight", "item_weight")).alias("both"))
         .withColumn("similarity", F.col("both") / (F.col("total") + F.col("item_total") - F.col("both")))
