@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens.llm.decontamination import drop_contaminated
 from threadlens.llm.mixing import mix_documents
@@ -40,8 +41,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def token_output(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the token ids to seekable files and return each document's place, length and checksum there."""
-    return token_file_digests(docs)
+    """Write the token ids to seekable files and return each document's place, length and checksum there.
+
+    ``docs`` are read from Parquet files, and their order there, as the mix dealt them, is kept.
+    """
+    return token_file_digests(docs, order=[F.col("_metadata.file_path"), F.col("_metadata.row_index")])
 
 
 STAGES = [

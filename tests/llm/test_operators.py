@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import token_output
 from threadlens.llm.decontamination import benchmark_matches, drop_contaminated
 from threadlens.llm.exact_dedup import FIELDS, chunk_weights, combine, exact_duplicates, polynomial_fingerprint
 from threadlens.llm.language_id import identify_languages
@@ -141,6 +142,13 @@ def test_benchmark_passages_with_a_repeated_word_are_found(spark):
     assert all(0.8 <= s < 0.85 for s in got.values())
 
 
+def test_token_files_of_the_corpus_keep_the_mixed_order(spark, tmp_path):
+    ids = random.Random(9).choices(range(40), k=100)
+    documents(spark, [(i, prose(i, 20), "a") for i in ids]).write.parquet(str(tmp_path / "mixed"))
+    found = token_output(spark, spark.read.parquet(str(tmp_path / "mixed")), "").orderBy("start").collect()
+    assert [r.doc_id for r in found] == ids
+
+
 def test_mixture_meets_targets_with_many_shards(spark):
     docs = documents(spark, [(i, prose(i, 5 + i % 90), "abcd"[min(3, i % 7)]) for i in range(3000)])
     got = mixture(docs, [5, 2, 1], shard_words=5000).collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.decontamination import benchmark_matches
@@ -57,12 +57,15 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_file_digests(_table(spark, tables_dir, "documents"))
 
 
-def token_file_digests(docs: DataFrame) -> DataFrame:
-    """Place, length and CRC-32 of each document's ids, as read back from files written in the shared folder."""
+def token_file_digests(docs: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Place, length and CRC-32 of each document's ids, as read back from files written in the shared folder.
+
+    The files hold the documents by ``order``, or else by ``doc_id``.
+    """
     with open(tokenizer_file("byte_bpe_50k.json"), "rb") as f:
         tokenizer = f.read()
     folder = f"{shared_dir(docs.sparkSession)}/token-files/{uuid.uuid4().hex}"
-    documents = read_token_files(write_token_files(docs, folder, tokenizer, end_id=0))
+    documents = read_token_files(write_token_files(docs, folder, tokenizer, end_id=0, order=order))
     return documents.select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

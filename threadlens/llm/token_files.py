@@ -19,7 +19,7 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.common import kept
@@ -109,19 +109,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = 0) -> DataFrame:
-    """Encode the texts of ``docs`` into files in ``folder``, in ascending ``doc_id`` order (nulls first).
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = 0, order: list[Column] | None = None
+) -> DataFrame:
+    """Encode the texts of ``docs`` into files in ``folder``, ascending by the columns ``order`` or else ``doc_id`` (nulls first).
 
     ``tokenizer`` is the content of a byte-level ``tokenizers`` JSON file. Null
     texts count as empty and hold the end id only; repeated rows are written
     each. Returns the list of the files, one row each: ``part`` (their order),
     ``path``, ``n_docs`` and ``n_tokens``. A task that runs again writes a new
-    file, and only files on the list belong to the output. An id that many rows
-    share still spreads over files, by a hash of the text.
+    file, and only files on the list belong to the output. Without ``order``, an
+    id that many rows share still spreads over files, by a hash of the text.
     """
     target = qualified(docs.sparkSession, folder)
-    order = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("tie"))
-    order = order.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
+    place, keys = (F.struct(*order), ["place"]) if order else (F.xxhash64("text"), ["doc_id", "place"])
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", place.alias("place"))
+    rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -155,7 +158,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
             row = {"part": [part], "path": [path], "n_docs": [len(entries)], "n_tokens": [tokens]}
             yield pa.RecordBatch.from_pydict(row)
 
-    files = kept(order.mapInArrow(write, "part long, path string, n_docs long, n_tokens long"))
+    files = kept(rows.mapInArrow(write, "part long, path string, n_docs long, n_tokens long"))
     return files.withColumn("store", F.lit(target))
 
 
