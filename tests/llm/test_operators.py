@@ -142,6 +142,13 @@ def test_benchmark_passages_with_a_repeated_word_are_found(spark):
     assert all(0.8 <= s < 0.85 for s in got.values())
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    bench = spark.createDataFrame([(1, "Name a colour."), (2, "水在什么温度下会结冰？"), (3, "น้ำเดือดที่อุณหภูมิเท่าใด")], "item_id long, text string")
+    texts = ["name a  colour", "Name a colour and a shape for it", "请回答：水在什么温度下会结冰？谢谢", "ตอบ น้ำเดือดที่อุณหภูมิเท่าใด ครับ", "name", "水在"]
+    docs = documents(spark, [(i, t, "a") for i, t in enumerate(texts)])
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, bench).collect()} == {(0, 1), (2, 2), (3, 3)}
+
+
 def test_token_files_of_the_corpus_keep_the_mixed_order(spark, tmp_path):
     ids = random.Random(9).choices(range(40), k=100)
     documents(spark, [(i, prose(i, 20), "a") for i in ids]).write.parquet(str(tmp_path / "mixed"))

@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 from threadlens.llm.common import broadcast_if_small, kept
 
 NOT_WORD = r"[^\p{L}\p{M}\p{N}]+"
+# A character, with its marks, of the scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
 
 
 def shingle_hashes(text: Column, shingle: int) -> Column:
-    """Hashes of every run of ``shingle`` words, in order. Case, punctuation and spacing do not count."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_WORD), lambda w: w != "")
+    """Hashes of every run of ``shingle`` words, in order. Case, punctuation and spacing do not count.
+
+    A text with fewer words has one hash, of them all, which only an equal text
+    shares. In scripts written without spaces every character is a word.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $0 ")
+    words = F.filter(F.split(spaced, NOT_WORD), lambda w: w != "")
 
     def runs(hashes: Column) -> Column:
-        at = F.when(F.size(hashes) >= shingle, F.sequence(F.lit(0), F.size(hashes) - shingle)).otherwise(F.array().cast("array<int>"))
-        return F.transform(at, lambda i: F.xxhash64(*[hashes[i + k] for k in range(shingle)]))
+        at = F.when(F.size(hashes) >= shingle, F.sequence(F.lit(0), F.size(hashes) - shingle))
+        whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
+        return F.coalesce(F.transform(at, lambda i: F.xxhash64(*[hashes[i + k] for k in range(shingle)])), whole)
 
     # The one-element array holds the word hashes, so that each run does not split the text again.
     return F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), runs)[0]
@@ -62,8 +70,9 @@ def benchmark_matches(
     way. If the run or the item repeats a shingle, the exact similarity is
     therefore taken of every pair that shares one.
 
-    Items shorter than one shingle match nothing, as ordinary prose holds them.
-    Null and empty texts hold nothing. Equal texts are searched once.
+    Items shorter than one shingle match only documents that hold nothing else,
+    as ordinary prose holds them. Null and empty texts hold nothing. Equal texts
+    are searched once.
     """
     items = benchmark.select("item_id", shingle_hashes(F.col("text"), shingle).alias("own")).filter(F.size("own") > 0)
     items = kept(items.select("item_id", F.size("own").alias("size"), F.posexplode("own").alias("offset", "shingle")))
