@@ -130,3 +130,11 @@ def test_mean_selftext_sentiment(spark, scale):
     for sub, vals in per.items():
         assert got[sub][1] == len(vals)
         assert got[sub][0] == pytest.approx(sum(vals) / len(vals), abs=1e-6)
+
+
+@pytest.mark.parametrize("limit", [0, 50_000])
+def test_repeated_tokens_take_the_least_row(spark, limit):
+    words = spark.createDataFrame([("fine", 2.0, "word"), ("fine", -1.0, "word"), ("fine", 1.0, "word")], "token string, valence double, kind string")
+    texts = spark.createDataFrame([(1, ["fine"])], "id long, tok array<string>")
+    found = lookup.annotate_tokens(texts, "id", "tok", words.coalesce(1), "token", ["valence", "kind"], "out", limit)
+    assert [a.valence for a in found.first().out] == [-1.0]

@@ -53,8 +53,8 @@ def bucketed_lookup(table: DataFrame, key: str, value_cols: list[str], limit: in
     per_bucket: list[list] = [[] for _ in range(buckets)]
     seen = set()
     for r in rows:
-        if r[key] is None or r[key] in seen:
-            continue  # first row of a repeated key wins, as a map literal needs unique keys
+        if r[key] is None:
+            continue
         seen.add(r[key])
         # Python's % on a positive modulus equals Spark's pmod.
         per_bucket[r["_h"] % buckets].append(r)
@@ -92,10 +92,11 @@ def annotate_tokens(
 ) -> DataFrame:
     """Add ``out_col``: array of struct(tok, <value_cols>) aligned with ``tokens_col``.
 
-    Tokens absent from ``table`` get nulls. ``row_id`` must be unique per row; it
-    is only used on the join path.
+    Tokens absent from ``table`` get nulls. Of a token listed more than once, the
+    row with the least values counts. ``row_id`` must be unique per row; it is
+    only used on the join path.
     """
-    table = table.select(key, *value_cols)
+    table = table.groupBy(key).agg(F.min(F.struct(*value_cols)).alias("_least")).select(key, "_least.*")
     lookup_sql = bucketed_lookup(table, key, value_cols, limit)
     if lookup_sql is not None:
         # One parsed expression: the lambda, the hashed maps and the key set.
@@ -105,7 +106,7 @@ def annotate_tokens(
         flat = F.expr(f"transform(_looked, x -> named_struct('tok', x.tok, {fields.replace('v.', 'x.v.')}))")
         return tmp.withColumn(out_col, flat).drop("_looked")
     exploded = df.select(row_id, F.posexplode(tokens_col).alias("pos", "tok"))
-    joined = exploded.join(table.dropDuplicates([key]).withColumnRenamed(key, "tok"), "tok", "left")
+    joined = exploded.join(table.withColumnRenamed(key, "tok"), "tok", "left")
     gathered = joined.groupBy(row_id).agg(
         F.sort_array(F.collect_list(F.struct("pos", "tok", *value_cols))).alias("_ann")
     )
