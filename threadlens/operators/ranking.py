@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from threadlens.settings import ensure_checkpoint_dir
 
 
-def global_position(df: DataFrame, order: list[Column], out_col: str = "position") -> DataFrame:
-    """Add ``out_col`` (int, 1-based) following ``order``, which must be a total order."""
+def global_position(df: DataFrame, order: list[Column], out_col: str = "position", kind: str = "int") -> DataFrame:
+    """Add ``out_col`` (1-based) following ``order``, which must be a total order.
+
+    ``kind`` is its type: ``long`` for tables that may pass two billion rows.
+    """
     ranked = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
@@ -32,4 +35,4 @@ def global_position(df: DataFrame, order: list[Column], out_col: str = "position
     out = ranked.join(F.broadcast(offsets), "_pid")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     pos = F.coalesce(F.col("_off"), F.lit(0)) + local + 1
-    return out.withColumn(out_col, pos.cast("int")).drop("_pid", "_mid", "_off")
+    return out.withColumn(out_col, pos.cast(kind)).drop("_pid", "_mid", "_off")
