@@ -12,6 +12,7 @@ from threadlens.llm.decontamination import benchmark_matches
 from threadlens.llm.exact_dedup import exact_duplicates
 from threadlens.llm.language_id import identify_languages
 from threadlens.llm.line_dedup import drop_common_lines
+from threadlens.llm.merkle import folded, merkle_proofs, path_digest, row_digest
 from threadlens.llm.mixing import mixture
 from threadlens.llm.quality import score_quality
 from threadlens.llm.simhash_dedup import near_duplicates
@@ -104,3 +105,22 @@ MIX_WEIGHTS = [5, 2, 1]
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the training mix takes of every document, and the shards they go to."""
     return mixture(_table(spark, tables_dir, "documents"), MIX_WEIGHTS, most_repeats=3).drop("place")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root digest of the whole table, and each document's proof, tried on a copy that may have lost its line breaks.
+
+    Half of the documents, chosen by a hash of the id, are presented without
+    their line breaks: their proofs lead to another root if there were any.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"), row_digest(*fields, altered).alias("presented")
+    )
+    proofs = merkle_proofs(leaves, "source", "doc_id", "leaf", carry=["presented"])
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+        folded(F.col("presented"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
