@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.llm.alignment import align_tokenizers
 from threadlens.llm.decontamination import benchmark_matches
 from threadlens.llm.exact_dedup import exact_duplicates
 from threadlens.llm.language_id import identify_languages
@@ -124,3 +125,12 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
         folded(F.col("presented"), F.col("path")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the 50,000-entry byte vocabulary and the 32,000-piece one line up in every document."""
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(tokenizer_file(name), "rb") as f:
+            files.append(f.read())
+    return align_tokenizers(_table(spark, tables_dir, "documents"), *files)
