@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from threadlens.llm.alignment import align_tokenizers
 from threadlens.llm.decontamination import benchmark_matches
 from threadlens.llm.exact_dedup import exact_duplicates
+from threadlens.llm.html_text import extract_main_text
 from threadlens.llm.language_id import identify_languages
 from threadlens.llm.line_dedup import drop_common_lines
 from threadlens.llm.merkle import folded, merkle_proofs, path_digest, row_digest
@@ -134,3 +135,8 @@ def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
         with open(tokenizer_file(name), "rb") as f:
             files.append(f.read())
     return align_tokenizers(_table(spark, tables_dir, "documents"), *files)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page, without the parts around it that the pages of a host share."""
+    return extract_main_text(_table(spark, tables_dir, "pages"))
