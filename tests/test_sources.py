@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.conftest import data_dir
 from threadlens import schemas
 from threadlens.plans import tables, trends
 from threadlens.sources.readers import keyed_table, read_archive, read_comment_listing, read_post_listing
-from threadlens.sources.store import TableStore
+from threadlens.sources.store import DayTable, TableStore
 
 
 def test_json_listing_round_trip(spark, tmp_path):
@@ -82,10 +83,38 @@ def test_store_switches_only_on_success(spark, tmp_path):
     assert store.read("t").count() == 4
 
 
-def test_tagged_write_is_applied_once(spark, tmp_path):
+def test_table_is_made_once(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    store.write("t", spark.range(2), tag="b0")
-    again = store.write("t", spark.range(9), tag="b0")
-    assert again.count() == 2 and store.read("t").count() == 2
-    store.write("t", spark.range(3), tag="b1")
-    assert store.previous_path("t", "b1") == store.tagged("t", "b0")
+    assert store.once("t", lambda: spark.range(2)).count() == 2
+    assert store.once("t", lambda: spark.range(9)).count() == 2
+
+
+def _day_rows(spark, rows):
+    return spark.createDataFrame(rows, "id int, at string").select("id", F.col("at").cast("timestamp").alias("at"))
+
+
+def test_only_touched_days_are_rewritten(spark, tmp_path):
+    table = DayTable(TableStore(spark, str(tmp_path / "store")), "t", "at")
+    assert not table.started() and table.read() is None
+    table.replace_days("a", lambda: _day_rows(spark, [(1, "2026-01-01 23:59:59"), (2, "2026-01-02 00:00:00"), (3, "2026-01-03 05:00:00")]))
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "store" / "t").rglob("*.parquet")}
+    new = _day_rows(spark, [(4, "2026-01-02 10:00:00"), (5, "2026-01-04 10:00:00")])
+    table.replace_days("b", lambda: new)
+    assert sorted(r.id for r in table.read().collect()) == [1, 3, 4, 5]
+    assert [r.id for r in table.read(table.days(new)).orderBy("id").collect()] == [4, 5]
+    kept = {p: p.stat().st_mtime_ns for p in (tmp_path / "store" / "t").rglob("*.parquet") if p in before}
+    assert kept == {p: t for p, t in before.items() if "day=2026-01-02" not in str(p)}
+    assert not list((tmp_path / "store" / "t_batches").rglob("*.parquet"))
+
+
+def test_stop_while_days_are_replaced_loses_nothing(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    table = DayTable(store, "t", "at")
+    rows = _day_rows(spark, [(1, "2026-01-01 01:00:00"), (2, "2026-01-02 01:00:00")])
+    table.replace_days("a", lambda: rows)
+    # As a stop leaves it: the batch is written apart, and the first day's old folder is gone already.
+    store.write("t_batches/b", rows.withColumn("id", F.col("id") + 10).withColumn("day", F.to_date("at")))
+    shutil.rmtree(tmp_path / "store" / "t" / "day=2026-01-01")
+    again = DayTable(TableStore(spark, store.root), "t", "at")
+    again.replace_days("b", lambda: pytest.fail("the batch is whole already"))
+    assert sorted(r.id for r in again.read().collect()) == [11, 12]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from threadlens import schemas as SCHEMAS
+from threadlens import schemas
 from threadlens.plans import ingest, tables, trends
 from threadlens.sources.store import TableStore
 from threadlens.streaming import activity, scores
@@ -30,9 +30,9 @@ def test_stream_ingest_equals_batch(spark, tmp_path, kind):
     k = ingest.KINDS[kind]
     listing, stored, comm = k["listing"](spark, folder), k["stored"](spark, folder), tables.communities(spark, folder)
     landing = str(tmp_path / "landing")
-    _land(spark, listing, landing, stream_ingest.LISTING_FILES[kind], 4)
+    _land(spark, listing, landing, stream_ingest.LISTING_FILES[kind], 3)
     store = TableStore(spark, str(tmp_path / "store"))
-    got = stream_ingest.stream_ingest(spark, landing, stored, comm, kind, store, max_files_per_trigger=1).collect()
+    got = stream_ingest.stream_ingest(spark, landing, stored, comm, kind, store, max_files_per_trigger=1).drop("day").collect()
     want = ingest.ingest_job(TableStore(spark, str(tmp_path / "batch")), listing, stored, comm, kind).collect()
     assert _no_uuid(got, {"uuid"}) == _no_uuid(want, {"uuid"})
     stored_uuids = {r.uuid for r in stored.collect()}
@@ -44,7 +44,7 @@ def test_stream_ingest_survives_a_stop(spark, tmp_path):
     folder = data_dir("sf0.01")
     listing, stored, comm = tables.post_listing(spark, folder), tables.posts(spark, folder), tables.communities(spark, folder)
     landing = str(tmp_path / "landing")
-    _land(spark, listing, landing, "post_listing", 4)
+    _land(spark, listing, landing, "post_listing", 3)
     store = TableStore(spark, str(tmp_path / "store"))
     calls = []
 
@@ -55,7 +55,7 @@ def test_stream_ingest_survives_a_stop(spark, tmp_path):
 
     with pytest.raises(Exception):
         stream_ingest.stream_ingest(spark, landing, stored, comm, "post", store, 1, on_batch=stop_once)
-    got = stream_ingest.stream_ingest(spark, landing, stored, comm, "post", store, 1).collect()
+    got = stream_ingest.stream_ingest(spark, landing, stored, comm, "post", store, 1).drop("day").collect()
     want = ingest.ingest_job(TableStore(spark, str(tmp_path / "batch")), listing, stored, comm, "post").collect()
     assert _no_uuid(got, {"uuid"}) == _no_uuid(want, {"uuid"})
 
@@ -64,7 +64,7 @@ def test_stream_trends_equal_batch_refresh(spark, tmp_path):
     folder = data_dir("sf0.01")
     s = tables.post_scores(spark, folder)
     landing = str(tmp_path / "landing")
-    _land(spark, s, landing, "post_scores", 5)
+    _land(spark, s, landing, "post_scores", 3)
     store = TableStore(spark, str(tmp_path / "store"))
     got = scores.stream_trends(spark, landing, store, max_files_per_trigger=1).collect()
     want = trends.trend_rows(s, "post").collect()
@@ -115,7 +115,7 @@ def test_stream_ingest_from_json_lines(spark, tmp_path):
     landing = str(tmp_path / "landing")
     listing.repartition(3).write.json(f"{landing}/comment_listing")
     store = TableStore(spark, str(tmp_path / "store"))
-    got = stream_ingest.stream_ingest(spark, landing, stored, comm, "comment", store, 1, fmt="json").collect()
+    got = stream_ingest.stream_ingest(spark, landing, stored, comm, "comment", store, 1, fmt="json").drop("day").collect()
     want = ingest.ingest_job(TableStore(spark, str(tmp_path / "batch")), listing, stored, comm, "comment").collect()
     assert _no_uuid(got, {"uuid"}) == _no_uuid(want, {"uuid"})
 
@@ -140,33 +140,43 @@ def _split(df, parts):
 
 
 def test_trend_batches_replayed_after_a_stop(spark, tmp_path):
-    folder = data_dir("sf0.01")
-    s = tables.post_scores(spark, folder)
+    s = tables.post_scores(spark, data_dir("sf0.01"))
     store = TableStore(spark, str(tmp_path / "store"))
-    b0, b1, b2 = _split(s, 3)
-    scores._trend_batch(store, b0, "b0")
-    scores._trend_batch(store, b0, "b0")  # the same batch again, as after a restart
-    scores._trend_batch(store, b1, "b1")
-    scores._trend_batch(store, b2, "b2")
-    scores._trend_batch(store, b2, "b2")
-    got = scores.SlicedTable(store, scores.TREND_TABLE).read().select(*SCHEMAS.SCORE_AVERAGES.fieldNames()).collect()
+    for i, part in enumerate(_split(s, 2)):
+        scores.trend_batch(store, part, f"b{i}")
+        scores.trend_batch(store, part, f"b{i}")  # the same batch again, as after a restart
+    got = scores.trend_tables(store)[1].read().drop("day").collect()
     want = trends.trend_rows(s, "post").collect()
     assert _no_uuid(got, {"uuid"}) == _no_uuid(want, {"uuid"})
 
 
-def test_activity_batches_replayed_after_a_stop(spark, tmp_path):
+def test_earlier_sightings_move_a_comment_in_any_order(spark, tmp_path):
+    # Comments made up for the test: seen again earlier, elsewhere, without a time, and twice alike.
+    seen = [("a", 1000.9, "X"), ("a", 200.0, "Y"), ("b", 700.0, "Y"), ("b", 700.0, "X"), ("b", 700.0, "X"), ("c", None, "X"), ("a", 1900.0, "X")]
+    blank = {f.name: None for f in schemas.COMMENT_LISTING}
+    rows = [{**blank, "id": i, "created_utc": t, "subreddit": {"display_name": c}} for i, t, c in seen]
+    for name, order in (("one", rows), ("other", rows[::-1])):
+        landing, store = str(tmp_path / name), TableStore(spark, str(tmp_path / f"{name}-store"))
+        for row in order:  # One file and one run of the job each, so the state survives restarts.
+            spark.createDataFrame([row], schemas.COMMENT_LISTING).write.mode("append").parquet(f"{landing}/comment_listing.parquet")
+            got = activity.stream_activity_windows(spark, landing, store)
+        assert sorted((r.subreddit, r.window_start.minute, r.n_comments) for r in got.collect()) == [("X", 10, 1), ("Y", 0, 1)]
+
+
+def test_ingest_rewrites_only_the_days_of_a_batch(spark, tmp_path):
     folder = data_dir("sf0.01")
-    listing = tables.comment_listing(spark, folder)
-    parts = _split(listing, 3)
-    one = TableStore(spark, str(tmp_path / "one"))
-    for i, part in enumerate(parts):
-        activity._batch(one, part, f"b{i}")
-        activity._batch(one, part, f"b{i}")
-    whole = TableStore(spark, str(tmp_path / "whole"))
-    activity._batch(whole, listing, "b0")
-    a = activity.SlicedTable(one, activity.WINDOW_COUNTS).read().drop("_slice").collect()
-    b = activity.SlicedTable(whole, activity.WINDOW_COUNTS).read().drop("_slice").collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    listing, stored, comm = tables.post_listing(spark, folder), tables.posts(spark, folder), tables.communities(spark, folder)
+    landing, root = str(tmp_path / "landing"), tmp_path / "store"
+    listing.limit(0).write.parquet(f"{landing}/post_listing.parquet")
+    store = TableStore(spark, str(root))
+    stream_ingest.stream_ingest(spark, landing, stored, comm, "post", store)
+    table = root / stream_ingest.merged_table(store, "post").name
+    before = set(table.rglob("*.parquet"))
+    day = listing.filter((F.col("created_utc") >= 1772323200) & (F.col("created_utc") < 1772409600))
+    day.write.mode("append").parquet(f"{landing}/post_listing.parquet")
+    got = stream_ingest.stream_ingest(spark, landing, stored, comm, "post", store)
+    assert {p.parent.name for p in before ^ set(table.rglob("*.parquet"))} == {"day=2026-03-01"}
+    assert got.filter(F.col("day") != F.to_date("api_timestamp")).isEmpty()
 
 
 def test_streaming_jobs_keep_their_own_progress(spark, tmp_path):
@@ -182,19 +192,3 @@ def test_streaming_jobs_keep_their_own_progress(spark, tmp_path):
     merged = ingest.ingest_job(batch, listing, stored, comm, "comment")
     want = trends.scoring_job(batch, merged, sc, lex, "comment").collect()
     assert _no_uuid(got, {"comment_uid"}) == _no_uuid(want, {"comment_uid"})
-
-
-def test_activity_log_compaction_changes_nothing(spark, tmp_path, monkeypatch):
-    folder = data_dir("sf0.01")
-    listing = tables.comment_listing(spark, folder)
-    parts = _split(listing, 5)
-    monkeypatch.setattr(activity, "COMPACT_EVERY", 2)
-    store = TableStore(spark, str(tmp_path / "one"))
-    for i, part in enumerate(parts):
-        activity._batch(store, part, f"b{i}")
-    assert any(n.startswith(f"{activity.CANDIDATE_LOG}__c") for n in store.tables(activity.CANDIDATE_LOG))
-    whole = TableStore(spark, str(tmp_path / "whole"))
-    activity._batch(whole, listing, "b0")
-    a = activity.SlicedTable(store, activity.WINDOW_COUNTS).read().drop("_slice").collect()
-    b = activity.SlicedTable(whole, activity.WINDOW_COUNTS).read().drop("_slice").collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

@@ -1,61 +1,46 @@
-"""A versioned Parquet table store with write-then-switch semantics.
-
-Each write of a table goes to a fresh folder ``<root>/<table>/v=<n>``. A version
-counts only once Spark's job commit has written its ``_SUCCESS`` marker, so a
-reader always sees the last fully written version and a failed or interrupted
-write leaves the previous one in force. Overwriting a table in place while
-reading it would destroy it; here the read and the write never share a folder.
-One writer per table is assumed.
-
-A write may carry a tag (a streaming batch id, a run id). If a complete version
-with that tag already exists, the write is skipped and that version returned, so
-replaying the same batch after a restart does not apply it twice.
+"""Stored Parquet tables that a write replaces only once it is complete.
+
+Overwriting a table in place while a job reads it would destroy it, so every
+write goes to a new folder ``<root>/<table>/v=<n>``. Readers take the newest one
+that holds the ``_SUCCESS`` marker of Spark's job commit; a write that fails
+leaves the table as it was. One writer per table is assumed.
+
+``DayTable`` is for streams: a table divided by day, of which a batch rewrites
+only the days that it touches.
 """
 
 from __future__ import annotations
 
-import re
+import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v=(\d+)(?:_(.+))?$")
+DAY = "day"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _versions(self, table: str) -> list[tuple[int, str | None, str, bool]]:
-        folder = self._Path(f"{self.root}/{table}")
-        if not self._fs.exists(folder):
-            return []
-        out = []
-        for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
-            if not m or not status.isDirectory():
-                continue
-            path = f"{self.root}/{table}/{name}"
-            done = self._fs.exists(self._Path(f"{path}/_SUCCESS"))
-            out.append((int(m.group(1)), m.group(2), path, done))
-        return sorted(out)
-
-    def tables(self, prefix: str = "") -> list[str]:
-        """Names of the tables under the root that start with ``prefix``."""
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        names = [st.getPath().getName() for st in self._fs.listStatus(root) if st.isDirectory()]
-        # "_staging" and "_checkpoints" hold work in progress, not tables.
-        return sorted(n for n in names if n.startswith(prefix) and not n.startswith("_"))
+        self._written: dict[str, list[str]] = {}
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def complete(self, path: str) -> bool:
+        """Whether Spark finished writing the folder ``path``."""
+        return self._files.exists(self._path(f"{path}/_SUCCESS"))
+
+    def folders(self, table: str, prefix: str) -> list[str]:
+        """The table's folders whose names start with ``prefix``, in order."""
+        found = self._files.globStatus(self._path(f"{self.root}/{table}/{prefix}*")) or []
+        return sorted(f"{self.root}/{table}/{status.getPath().getName()}" for status in found)
 
     def current_path(self, table: str) -> str | None:
-        done = [v for v in self._versions(table) if v[3]]
-        return done[-1][2] if done else None
+        done = [path for path in self.folders(table, "v=") if self.complete(path)]
+        return done[-1] if done else None
 
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
@@ -66,141 +51,68 @@ class TableStore:
             raise FileNotFoundError(f"table {table!r} has no complete version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def previous_path(self, table: str, tag: str) -> str | None:
-        """The last complete version written before the one tagged ``tag``."""
-        before = None
-        for _, t, path, done in self._versions(table):
-            if t == tag:
-                return before
-            if done:
-                before = path
-        return before
-
-    def tagged(self, table: str, tag: str) -> str | None:
-        for _, t, path, done in self._versions(table):
-            if done and t == tag:
-                return path
-        return None
-
-    def commit_folder(self, table: str, folder, tag: str | None = None) -> str:
-        """Make a folder of Parquet files, written elsewhere by this store, the next version."""
-        versions = self._versions(table)
-        number = versions[-1][0] + 1 if versions else 1
-        suffix = f"_{tag}" if tag is not None else ""
-        path = f"{self.root}/{table}/v={number:08d}{suffix}"
-        self._fs.mkdirs(self._Path(f"{self.root}/{table}"))
-        if not self._fs.rename(folder, self._Path(path)):
-            raise OSError(f"could not commit {folder} as {path}")
-        self._fs.create(self._Path(f"{path}/_SUCCESS")).close()
-        return path
-
-    def write(
-        self,
-        table: str,
-        df: DataFrame,
-        tag: str | None = None,
-        partition_by: list[str] | None = None,
-    ) -> DataFrame:
-        """Write ``df`` as the next version of ``table`` and return it read back.
-
-        The returned DataFrame reads the written files, which cuts the lineage
-        of the job that produced them.
-        """
-        if tag is not None:
-            done = self.tagged(table, tag)
-            if done is not None:
-                return self.spark.read.parquet(done)
-        versions = self._versions(table)
-        number = versions[-1][0] + 1 if versions else 1
-        suffix = f"_{tag}" if tag is not None else ""
-        path = f"{self.root}/{table}/v={number:08d}{suffix}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the table's next version and return it as read back, without the lineage of its job."""
+        versions = self.folders(table, "v=")
+        number = int(versions[-1].rpartition("=")[2]) + 1 if versions else 1
+        path = f"{self.root}/{table}/v={number:08d}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written.setdefault(table, []).append(path)
         return self.spark.read.parquet(path)
 
+    def once(self, table: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The table, made and written only if it is not there yet: a job that runs again goes on where it stopped."""
+        return self.read(table) if self.exists(table) else self.write(table, make())
 
-class SlicedTable:
-    """A table kept as one versioned store table per slice (for example a month).
+    def drop_written(self, table: str) -> None:
+        """Remove what this object itself has written of ``table``."""
+        for path in self._written.pop(table, []):
+            self._files.delete(self._path(path), True)
 
-    A batch that touches few slices rewrites only those; the others keep their
-    current version. Each slice switches on its own, so a reader between two
-    slice writes of one batch may see the batch half applied; replaying the
-    batch (same tag) completes it.
-    """
 
-    def __init__(self, store: TableStore, name: str):
-        self.store = store
-        self.name = name
+def day_of(time: Column) -> Column:
+    """The UTC date of ``time``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
 
-    def _table(self, key: str) -> str:
-        return f"{self.name}__{key}"
 
-    def slices(self) -> list[str]:
-        prefix = f"{self.name}__"
-        return [t[len(prefix):] for t in self.store.tables(prefix) if self.store.exists(t)]
+class DayTable:
+    """A Parquet table divided by ``day``, the UTC date of its column ``time``."""
 
-    def read(self, keys: list[str] | None = None) -> DataFrame | None:
-        """The current rows of the given slices (all slices by default), or None if none exist."""
-        wanted = self.slices() if keys is None else [k for k in keys if self.store.exists(self._table(k))]
-        paths = [self.store.current_path(self._table(k)) for k in wanted]
-        if not paths:
-            return None
-        return self.store.spark.read.parquet(*paths)
+    def __init__(self, store: TableStore, name: str, time: str):
+        self.store, self.name, self.time = store, name, time
+        self.path = f"{store.root}/{name}"
 
-    def write(self, df: DataFrame, slice_col: str, tag: str) -> None:
-        """Write each slice present in ``df`` as a new version of that slice, tagged ``tag``.
+    def started(self) -> bool:
+        return self.store.complete(self.path)
 
-        All slices are written by one partitioned job into a staging folder made
-        for this call; each slice is then committed by renaming its partition
-        folder to the slice's next version and marking it complete. Slices
-        already holding a ``tag`` version are skipped.
+    def days(self, rows: DataFrame) -> list[dt.date]:
+        """The days that ``rows`` fall in: a few for a batch, and never more than the table's days."""
+        return [r[0] for r in rows.select(day_of(F.col(self.time))).distinct().collect()]
+
+    def read(self, days: list[dt.date] | None = None) -> DataFrame | None:
+        """The table, or only the files of ``days``; None while it holds no row."""
+        if not self.store.folders(self.name, f"{DAY}="):
+            return None
+        spark = self.store.spark
+        # The folders are listed by one task a core. Spark's default is a task for each, which costs more than the listing.
+        given = spark.conf.get(LISTING_TASKS)
+        spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            rows = spark.read.parquet(self.path)
+        finally:
+            spark.conf.set(LISTING_TASKS, given)
+        return rows if days is None else rows.filter(F.col(DAY).isin(days))
+
+    def replace_days(self, batch: str, make: Callable[[], DataFrame]) -> None:
+        """Give the days in ``make()`` the rows that it returns; all other days keep their files.
+
+        Spark replaces one day's folder after another. The rows are written
+        apart before that, so a batch that runs again after a stop in between
+        finds them whole, although the table is not.
         """
-        from pyspark.sql import functions as F
-
-        keys = [r[0] for r in df.select(slice_col).distinct().collect()]
-        todo = [k for k in keys if not self.tagged(k, tag)]
-        if not todo:
-            return
-        import uuid as _uuid
-
-        staging = f"{self.store.root}/_staging/{self.name}/{tag}-{_uuid.uuid4().hex}"
-        part = "_slice_part"
-        (
-            df.filter(F.col(slice_col).isin(*todo))
-            .withColumn(part, F.col(slice_col))
-            .write.mode("errorifexists")
-            .partitionBy(part)
-            .parquet(staging)
-        )
-        fs, Path = self.store._fs, self.store._Path
-        for k in todo:
-            src = Path(f"{staging}/{part}={k}")
-            if not fs.exists(src):
-                continue
-            self.store.commit_folder(self._table(k), src, tag)
-        fs.delete(Path(staging), True)
-
-    def tagged(self, key: str, tag: str) -> bool:
-        return self.store.tagged(self._table(key), tag) is not None
-
-    def read_before(self, keys: list[str], tag: str) -> DataFrame | None:
-        """The given slices as they stood before the batch tagged ``tag`` wrote them."""
-        paths = []
-        for k in keys:
-            t = self._table(k)
-            path = self.store.previous_path(t, tag) if self.store.tagged(t, tag) else self.store.current_path(t)
-            if path is not None:
-                paths.append(path)
-        return self.store.spark.read.parquet(*paths) if paths else None
-
-    def read_at(self, keys: list[str], tag: str) -> DataFrame | None:
-        """The given slices as the batch tagged ``tag`` left them."""
-        paths = []
-        for k in keys:
-            t = self._table(k)
-            path = self.store.tagged(t, tag) or self.store.current_path(t)
-            if path is not None:
-                paths.append(path)
-        return self.store.spark.read.parquet(*paths) if paths else None
+        apart = f"{self.name}_batches/{batch}"
+        rows = self.store.once(apart, lambda: make().withColumn(DAY, day_of(F.col(self.time))))
+        # Few files a day; a day with very many rows is still split. Only a first write marks the table as complete.
+        writer = rows.hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY)
+        writer.option("partitionOverwriteMode", "dynamic" if self.started() else "static").parquet(self.path)
+        self.store.drop_written(apart)

@@ -1,11 +1,9 @@
 """Streaming jobs: listings, scores and activity kept current as files land.
 
 Each job reads landed files with a declared schema through Structured
-Streaming and applies every micro-batch with ``foreachBatch``. A batch writes
-its effect as new table versions tagged with the batch id, after which Spark
-records the batch as done. If the job stops in between, the restart replays the
-batch with the same id, finds the tagged versions and skips the work already
-done, so no batch is lost or applied twice. Merges are keyed by explicit write
-order, never by arrival, so any batching ends at the same tables as the batch
-jobs.
+Streaming, which keeps its progress and state in a checkpoint. Tables are
+divided by day, and a batch merges its rows into the days they fall in. Merges
+are keyed by explicit write order, never by arrival, and merging a batch again
+changes nothing, so any batching, and a restart at any point, ends at the same
+tables as the batch jobs.
 """

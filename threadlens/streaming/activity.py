@@ -1,146 +1,53 @@
 """New comments per community in ten-minute windows of creation time, as listings land.
 
-Each comment id counts once, in the window of its earliest creation time, with
-the community of a row holding it. A batch
-
-1. appends its candidate rows (id, creation time, community) to a log,
-2. reads the earlier candidates of just its ids from the log (a semi-join),
-3. for each id whose first sighting moved (or is new), takes one off the old
-   window and adds one to the new, and
-4. applies those deltas to window counts kept in 30-day slices, rewriting only
-   the slices the deltas touch.
-
-Every write carries the batch id as its tag, so a replayed batch skips what it
-already wrote. Every few batches the log is compacted into one segment, so a
-batch reads one compaction and a few recent segments, not the whole history.
+Each comment counts once, in the window of its earliest creation time, with the
+community of a row holding it. Structured Streaming keeps every comment's first
+sighting as state. A batch that brings an earlier one takes the comment off its
+old window and adds it to the new one, so late rows count too. These changes go
+to Spark's file sink, which holds each batch's exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from typing import Any
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from threadlens import schemas
-from threadlens.functions.timeparts import epoch_to_timestamp
 from threadlens.plans.storage import store_for
 from threadlens.sources.readers import stream_listing
-from threadlens.sources.store import SlicedTable, TableStore
-from threadlens.streaming.runner import run_available
+from threadlens.sources.store import TableStore
+from threadlens.streaming.runner import finish
 
-CANDIDATE_LOG = "comment_first_seen_log"
-WINDOW_COUNTS = "comment_activity_windows_stream"
+CHANGES = "comment_activity_changes"
+CHANGE = "subreddit string, window_start long, change int"
 WINDOW_SECONDS = 600
-SLICE_SECONDS = 30 * 86_400
-
-
-def first_seen(rows: DataFrame) -> DataFrame:
-    """Per comment id: the smallest creation time and, among rows holding it, the smallest community."""
-    return rows.groupBy("id").agg(F.min(F.struct("created", "subreddit")).alias("_f")).select(
-        "id", F.col("_f.created").alias("created"), F.col("_f.subreddit").alias("subreddit")
-    )
-
-
-def window_start(created: Column) -> Column:
-    return F.timestamp_seconds(F.floor(F.unix_seconds(created) / WINDOW_SECONDS) * WINDOW_SECONDS)
-
-
-def _slice(ts: Column) -> Column:
-    return F.format_string("p%06d", F.floor(F.unix_seconds(ts) / SLICE_SECONDS))
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-COMPACT_EVERY = 20
+class FirstSighting(StatefulProcessor):
+    """Keeps a comment's earliest creation time and, of the communities seen with it, the least."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", "created long, subreddit string")
 
-def _segments(store: TableStore) -> tuple[tuple[int, str] | None, list[tuple[int, str]]]:
-    """The newest complete compaction (epoch, table) and the batch segments after it."""
-    compactions, batches = [], []
-    for name in store.tables(f"{CANDIDATE_LOG}__"):
-        part = name[len(CANDIDATE_LOG) + 2:]
-        if store.current_path(name) is None or len(part) < 2 or not part[1:].isdigit():
-            continue
-        (compactions if part[0] == "c" else batches).append((int(part[1:]), name))
-    latest = max(compactions) if compactions else None
-    after = [b for b in sorted(batches) if latest is None or b[0] > latest[0]]
-    return latest, after
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        old = tuple(self.first.get()) if self.first.exists() else None
+        seen = [(r.created, r.subreddit) for r in rows] + ([old] if old else [])
+        new = min(seen, key=lambda s: (s[0], s[1] is not None, s[1] or ""))
+        if new == old:
+            return
+        self.first.update(new)
+        for sighting, change in ((old, -1), (new, 1)):
+            if sighting:
+                yield Row(subreddit=sighting[1], window_start=sighting[0] // WINDOW_SECONDS * WINDOW_SECONDS, change=change)
 
-
-def _log_paths(store: TableStore, tag: str | None = None) -> list[str]:
-    """The log as read now: newest compaction plus later segments, without ``tag``'s own."""
-    latest, after = _segments(store)
-    names = ([latest[1]] if latest else []) + [n for _, n in after if n != f"{CANDIDATE_LOG}__{tag}"]
-    return [store.current_path(n) for n in names]
-
-
-def compact_log(store: TableStore) -> None:
-    """Fold the newest compaction and every later segment into one new compaction.
-
-    First sightings are a minimum, so folding changes no result; readers switch
-    to the new compaction once it is complete, and older segments are no longer
-    read.
-    """
-    latest, after = _segments(store)
-    if not after:
-        return
-    upto = after[-1][0]
-    name = f"{CANDIDATE_LOG}__c{upto}"
-    if store.current_path(name) is not None:
-        return
-    paths = _log_paths(store)
-    store.write(name, first_seen(store.spark.read.parquet(*paths)), tag=f"c{upto}")
-
-
-def _batch(store: TableStore, batch: DataFrame, tag: str) -> None:
-    spark = store.spark
-    counts = SlicedTable(store, WINDOW_COUNTS)
-    rows = batch.filter(F.col("created_utc").isNotNull()).select(
-        "id", epoch_to_timestamp("created_utc").alias("created"), F.col("subreddit.display_name").alias("subreddit")
-    )
-    segment = f"{CANDIDATE_LOG}__{tag}"
-    earlier_paths = _log_paths(store, tag)
-    if store.tagged(segment, tag) is None:
-        store.write(segment, first_seen(rows), tag=tag)
-    mine = spark.read.parquet(store.tagged(segment, tag))
-    ids = mine.select("id")
-    if earlier_paths:
-        earlier = first_seen(spark.read.parquet(*earlier_paths).join(ids, "id", "left_semi"))
-    else:
-        earlier = spark.createDataFrame([], "id string, created timestamp, subreddit string")
-    now = first_seen(earlier.unionByName(mine))
-    old = earlier.select("id", F.col("created").alias("o_created"), F.col("subreddit").alias("o_sub"))
-    moved = now.join(old, "id", "left").filter(
-        F.col("o_created").isNull() | (F.col("o_created") != F.col("created")) | ~F.col("o_sub").eqNullSafe(F.col("subreddit"))
-    )
-    deltas = (
-        moved.select("subreddit", window_start(F.col("created")).alias("window_start"), F.lit(1).alias("d"))
-        .unionByName(
-            moved.filter(F.col("o_created").isNotNull()).select(
-                F.col("o_sub").alias("subreddit"), window_start(F.col("o_created")).alias("window_start"), F.lit(-1).alias("d")
-            )
-        )
-        .groupBy("subreddit", "window_start")
-        .agg(F.sum("d").alias("d"))
-        .filter(F.col("d") != 0)
-        .withColumn("_slice", _slice(F.col("window_start")))
-    ).cache()
-    touched = sorted(r[0] for r in deltas.select("_slice").distinct().collect())
-    todo = [t for t in touched if not counts.tagged(t, tag)]
-    if todo:
-        current = counts.read(todo)
-        change = deltas.filter(F.col("_slice").isin(*todo)).select("subreddit", "window_start", "_slice", F.col("d").alias("n"))
-        if current is not None:
-            change = change.unionByName(current.select("subreddit", "window_start", "_slice", F.col("n_comments").alias("n")))
-        summed = change.groupBy("subreddit", "window_start", "_slice").agg(F.sum("n").alias("n_comments"))
-        out = summed.filter(F.col("n_comments") > 0).select(
-            "subreddit", "window_start",
-            (F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS")).alias("window_end"),
-            F.col("n_comments").cast("long").alias("n_comments"),
-            "_slice",
-        )
-        counts.write(out, "_slice", tag)
-    deltas.unpersist()
-    epoch = int(tag[1:]) if tag[1:].isdigit() else 0
-    if epoch and epoch % COMPACT_EVERY == 0:
-        compact_log(store)
+    def close(self) -> None:
+        pass
 
 
 def stream_activity_windows(
@@ -148,14 +55,21 @@ def stream_activity_windows(
 ) -> DataFrame:
     """Count each comment once, in the window of its earliest creation time, late rows included."""
     stream = stream_listing(spark, landing_dir, "comment_listing", schemas.COMMENT_LISTING, max_files_per_trigger=max_files_per_trigger)
-    run_available(
-        stream, lambda b, e: _batch(store, b, f"b{e}"), f"{store.root}/_checkpoints/{WINDOW_COUNTS}",
-        f"activity_{abs(hash(store.root))}",
+    sightings = stream.filter(F.col("created_utc").isNotNull()).select(
+        "id", F.floor("created_utc").alias("created"), F.col("subreddit.display_name").alias("subreddit")
+    )
+    changes = sightings.groupBy("id").transformWithState(FirstSighting(), CHANGE, "Append", "None")
+    path, before = f"{store.root}/{CHANGES}", spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        finish(changes.writeStream.format("parquet").option("path", path), f"{store.root}/_checkpoints/{CHANGES}")
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    counts = spark.read.schema(CHANGE).parquet(path).groupBy("subreddit", "window_start").agg(F.sum("change").alias("n_comments"))
+    start = F.timestamp_seconds("window_start")
+    return counts.filter("n_comments > 0").select(
+        "subreddit", start.alias("window_start"), F.timestamp_seconds(F.col("window_start") + WINDOW_SECONDS).alias("window_end"), "n_comments"
     )
-    out = SlicedTable(store, WINDOW_COUNTS).read()
-    if out is None:
-        return spark.createDataFrame([], "subreddit string, window_start timestamp, window_end timestamp, n_comments bigint")
-    return out.select("subreddit", "window_start", "window_end", "n_comments")
 
 
 def stream_comment_activity_windows(spark: SparkSession, d: str) -> DataFrame:

@@ -2,80 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.operators.merge import computed_keys
 from threadlens.plans import ingest, tables
 from threadlens.plans.storage import store_for
 from threadlens.sources.readers import stream_listing
-from threadlens.sources.store import SlicedTable, TableStore
+from threadlens.sources.store import DAY, DayTable, TableStore
 from threadlens.streaming.runner import run_available
 
 LISTING_FILES = {"post": "post_listing", "comment": "comment_listing"}
 SCHEMAS = {"post": ingest.schemas.POST_LISTING, "comment": ingest.schemas.COMMENT_LISTING}
 
 
-def state_table(kind: str, job: str = "ingest") -> str:
-    """The state table of one streaming job; jobs never share state or progress."""
-    return f"{ingest.KINDS[kind]['table']}_{job}_stream_state"
-
-
-SLICE_SECONDS = 30 * 86_400
-
-
-def month_of(ts: Column) -> Column:
-    """The state slice of a key: its 30-day period of creation time (epoch based,
-    so no session time zone can move a key to another slice)."""
-    return F.coalesce(
-        F.format_string("p%06d", F.floor(F.unix_seconds(ts) / SLICE_SECONDS)), F.lit("none")
-    )
-
-
-def state(store: TableStore, kind: str, job: str = "ingest") -> SlicedTable:
-    return SlicedTable(store, state_table(kind, job))
-
-
-def seed_state(store: TableStore, stored: DataFrame, kind: str, job: str = "ingest") -> None:
-    """The stored table as the merge state, with each column's write order, one slice per 30 days."""
-    sliced = state(store, kind, job)
-    if sliced.slices():
-        return
-    seeded = ingest.merge_writes(ingest.stored_writes(stored, kind), kind)
-    sliced.write(seeded.withColumn("_month", month_of(F.col("api_timestamp"))), "_month", "seed")
+def merged_table(store: TableStore, kind: str, job: str = "ingest") -> DayTable:
+    """The stored table of one streaming job, with each column's write order; jobs never share tables or progress."""
+    return DayTable(store, f"{ingest.KINDS[kind]['table']}_{job}_by_day", "api_timestamp")
 
 
 def merge_batch(
-    store: TableStore, batch: DataFrame, communities: DataFrame, kind: str, tag: str, job: str = "ingest"
-) -> DataFrame:
-    """Merge one batch of listing rows into the state; quarantine its rejects.
+    store: TableStore, batch: DataFrame, communities: DataFrame, kind: str, tag: str, job: str = "ingest", written: bool = False
+) -> DataFrame | None:
+    """Merge one batch of listing rows into the stored table; quarantine its rejects.
 
-    Only the 30-day slices the batch's keys fall in are read, merged and
-    rewritten. Returns the state rows of the keys this batch wrote (None if it
-    wrote none).
+    Only the days that the batch's keys fall in are read, merged and rewritten.
+    With ``written``, returns the stored rows of the keys that the batch wrote, if any.
     """
-    k = ingest.KINDS[kind]
-    sliced = state(store, kind, job)
-    classified = ingest.classify(batch, communities, k["limit"]).cache()
+    k, table = ingest.KINDS[kind], merged_table(store, kind, job)
+    batch = batch.persist()  # Rebuilt from the landed files if an executor is lost.
+    classified = ingest.classify(batch, communities, k["limit"])
     used = classified.filter(F.col("reason").isNull()).drop("reason")
-    if store.tagged(f"{k['table']}_{job}_stream_counts", tag) is None:
-        store.write(f"{k['table']}_{job}_stream_quarantine", ingest.rejects_of(classified), tag=tag)
-        store.write(f"{k['table']}_{job}_stream_counts", ingest.ingest_counts(used, kind), tag=tag)
-    writes = ingest.mapped_writes(used, kind).withColumn("_month", month_of(F.col("api_timestamp")))
-    months = sorted(r[0] for r in writes.select("_month").distinct().collect())
-    todo = [m for m in months if not sliced.tagged(m, tag)]
-    if todo:
-        current = sliced.read(todo)
-        new = writes.filter(F.col("_month").isin(*todo))
+    store.once(f"{table.name}_quarantine/{tag}", lambda: ingest.rejects_of(classified))
+    writes = ingest.mapped_writes(used, kind)
+    days = table.days(writes)
+
+    def merged() -> DataFrame:
+        current = table.read(days)
         if current is None:
-            merged = ingest.merge_writes(new.drop("_month"), kind)
-        else:
-            merged = ingest.merge_touched(current.drop("_month"), new.select(*current.drop("_month").columns), kind)
-        sliced.write(merged.withColumn("_month", month_of(F.col("api_timestamp"))), "_month", tag)
-    classified.unpersist()
-    if not months:
-        return None
-    keys = writes.select(*ingest.KEY).distinct()
-    return sliced.read(months).join(keys, ingest.KEY, "left_semi").drop("_month")
+            return ingest.merge_writes(writes, kind)
+        current = current.drop(DAY)
+        return ingest.merge_touched(current, writes.select(*current.columns), kind)
+
+    keys = computed_keys(writes.select(*ingest.KEY).distinct()) if written and days else None
+    if days:
+        table.replace_days(tag, merged)
+    batch.unpersist()
+    return None if keys is None else table.read(days).drop(DAY).join(keys, ingest.KEY, "left_semi")
 
 
 def stream_ingest(
@@ -90,31 +63,41 @@ def stream_ingest(
     fmt: str = "parquet",
     job: str = "ingest",
 ) -> DataFrame:
-    """Merge listing files landing in ``landing_dir`` into the stored table; return it.
+    """Merge listing files landing in ``landing_dir`` into the stored table; return it with its ``day``.
 
     Files are Parquet by default; ``fmt="json"`` reads JSON lines landed under
     ``<landing_dir>/<post_listing|comment_listing>/``.
     """
-    seed_state(store, stored, kind, job)
+    table = merged_table(store, kind, job)
+    if not table.started():
+        table.replace_days("seed", lambda: ingest.merge_writes(ingest.stored_writes(stored, kind), kind))
     stream = stream_listing(
         spark, landing_dir, LISTING_FILES[kind], SCHEMAS[kind], fmt=fmt, max_files_per_trigger=max_files_per_trigger
     )
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
-        written = merge_batch(store, batch, communities, kind, f"b{epoch}", job)
+        written = merge_batch(store, batch, communities, kind, f"b{epoch}", job, written=on_batch is not None)
         if on_batch is not None:
             on_batch(written, epoch)
 
-    name = state_table(kind, job)
-    run_available(stream, apply_batch, f"{store.root}/_checkpoints/{name}", f"{name}_{abs(hash(store.root))}")
-    return ingest.public_rows(state(store, kind, job).read(), kind)
+    run_available(stream, apply_batch, f"{store.root}/_checkpoints/{table.name}")
+    final, columns = table.read(), ingest.KINDS[kind]["schema"].fieldNames()
+    if final is None:
+        return spark.createDataFrame([], ingest.KINDS[kind]["schema"]).withColumn(DAY, F.lit(None).cast("date"))
+    return final.select(*columns, DAY)
+
+
+def stream_ingest_posts_partitioned(spark: SparkSession, d: str) -> DataFrame:
+    """Merge post listing files into a stored post table divided by day, rewriting only the days a batch touches."""
+    return stream_ingest(spark, d, tables.posts(spark, d), tables.communities(spark, d), "post", store_for(spark, d))
 
 
 def stream_ingest_posts(spark: SparkSession, d: str) -> DataFrame:
     """Merge post listing files into the stored post table as they land."""
-    return stream_ingest(spark, d, tables.posts(spark, d), tables.communities(spark, d), "post", store_for(spark, d))
+    return stream_ingest_posts_partitioned(spark, d).drop(DAY)
 
 
 def stream_ingest_comments(spark: SparkSession, d: str) -> DataFrame:
     """Merge comment listing files into the stored comment table as they land."""
-    return stream_ingest(spark, d, tables.comments(spark, d), tables.communities(spark, d), "comment", store_for(spark, d))
+    stored, communities = tables.comments(spark, d), tables.communities(spark, d)
+    return stream_ingest(spark, d, stored, communities, "comment", store_for(spark, d)).drop(DAY)

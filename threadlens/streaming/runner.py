@@ -1,27 +1,25 @@
-"""Running a file stream through a per-batch function until the landed files are consumed."""
+"""Running a file stream until the landed files are consumed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 
-def run_available(
-    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str, name: str
-) -> None:
+def finish(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process every file landed so far, batch by batch, then stop.
 
-    Progress lives in ``checkpoint``; a later call resumes after the last
-    committed batch.
+    Progress and state live in ``checkpoint``; a later call resumes after the
+    last committed batch.
     """
-    query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_available(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Give every batch of the landed files to ``apply_batch``."""
+    finish(stream.writeStream.foreachBatch(apply_batch), checkpoint)

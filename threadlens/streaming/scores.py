@@ -2,98 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas
+from threadlens.operators.merge import computed_keys
 from threadlens.plans import tables, trends
 from threadlens.plans.storage import store_for
 from threadlens.sources.readers import stream_listing
-from threadlens.sources.store import SlicedTable, TableStore
+from threadlens.sources.store import DAY, DayTable, TableStore
 from threadlens.streaming import ingest as stream_ingest_mod
 from threadlens.streaming.runner import run_available
 
-SCORE_STATE = "posts_sentiment_score_stream"
-TREND_TABLE = "posts_sentiment_score_avg_stream"
-SLICE_SECONDS = 30 * 86_400
-
-
-def slice_index(ts: Column) -> Column:
-    return F.floor(F.unix_seconds(ts) / SLICE_SECONDS)
 
+def trend_tables(store: TableStore) -> tuple[DayTable, DayTable]:
+    """The post scores that have streamed in, and their trailing averages."""
+    return DayTable(store, "post_scores_by_day", "api_timestamp"), DayTable(store, "post_averages_by_day", "ingest_timestamp")
 
-def slice_name(index: int) -> str:
-    return f"p{index:06d}"
 
+def around(days: list[dt.date]) -> list[dt.date]:
+    """``days`` and their neighbours: a five-hour average reaches no further."""
+    return sorted({d + dt.timedelta(days=n) for d in days for n in (-1, 0, 1)})
 
-def _slices_of(df: DataFrame, ts_col: str) -> list[int]:
-    return sorted(r[0] for r in df.select(slice_index(F.col(ts_col))).distinct().collect() if r[0] is not None)
 
+def trend_batch(store: TableStore, batch: DataFrame, tag: str) -> None:
+    """Upsert a batch of score rows, then the averages they can change: those up to five hours after them."""
+    scores, averages = trend_tables(store)
+    rows = batch.select(*schemas.POST_SCORES.fieldNames())
+    days = scores.days(rows)
+    if not days:
+        return
 
-def _with_slice(df: DataFrame, ts_col: str) -> DataFrame:
-    return df.withColumn("_slice", F.format_string("p%06d", slice_index(F.col(ts_col))))
-
+    def upserted() -> DataFrame:
+        current = scores.read(days)
+        current = store.spark.createDataFrame([], schemas.POST_SCORES) if current is None else current.drop(DAY)
+        return trends.upsert_scores(current, rows)
 
-def _empty_scores(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.POST_SCORES)
+    scores.replace_days(tag, upserted)
+    written = computed_keys(rows.select(*trends.SCORE_KEY).distinct())
+    near = scores.read(around(days)).drop(DAY)
+    # Every written row counts as changed, so that a batch that runs again leaves the same averages.
+    changed = trends.changed_trend_rows(near, near.limit(0), "post", written).select(*schemas.SCORE_AVERAGES.fieldNames())
 
+    def replaced() -> DataFrame:
+        new = computed_keys(changed)
+        current = averages.read(averages.days(new))
+        return new if current is None else trends.replace_by_key(current.drop(DAY), new, trends.AVG_KEY)
 
-def _trend_batch(store: TableStore, batch: DataFrame, tag: str) -> None:
-    """Upsert a batch of score rows, then the averages they can change.
-
-    Score and trend states are sliced by 30-day period. A batch's rows move
-    averages at most five hours later and read frames at most five hours
-    earlier, so it reads score slices one either side of its own and rewrites
-    only the score slices it writes and the trend slices it changes.
-    """
-    spark = store.spark
-    scores_state = SlicedTable(store, SCORE_STATE)
-    trend_state = SlicedTable(store, TREND_TABLE)
-    rows = batch.select(*schemas.POST_SCORES.fieldNames())
-    own = _slices_of(rows, "api_timestamp")
-    if not own:
-        return
-    window = sorted({i + d for i in own for d in (-1, 0, 1)})
-    names = [slice_name(i) for i in window]
-    before = scores_state.read_before(names, tag)
-    before = before.drop("_slice") if before is not None else _empty_scores(spark)
-    todo = [slice_name(i) for i in own if not scores_state.tagged(slice_name(i), tag)]
-    if todo:
-        base = before.filter(F.format_string("p%06d", slice_index(F.col("api_timestamp"))).isin(*todo))
-        fresh = _with_slice(rows, "api_timestamp").filter(F.col("_slice").isin(*todo)).drop("_slice")
-        updated_slices = trends.upsert_scores(base, fresh)
-        scores_state.write(_with_slice(updated_slices, "api_timestamp"), "_slice", tag)
-    updated = scores_state.read_at(names, tag).drop("_slice")
-    changed = trends.changed_trend_rows(updated, before, "post")
-    changed = _with_slice(changed.select(*schemas.SCORE_AVERAGES.fieldNames()), "ingest_timestamp")
-    touched = sorted(r[0] for r in changed.select("_slice").distinct().collect())
-    todo = [t for t in touched if not trend_state.tagged(t, tag)]
-    if not todo:
-        return
-    current = trend_state.read(todo)
-    new = changed.filter(F.col("_slice").isin(*todo))
-    merged = new if current is None else trends.replace_by_key(current, new, trends.AVG_KEY)
-    trend_state.write(merged, "_slice", tag)
+    averages.replace_days(tag, replaced)
 
 
 def stream_trends(
     spark: SparkSession, landing_dir: str, store: TableStore, name: str = "post_scores", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the trailing five-hour post sentiment current as score files land.
-
-    A batch upserts its score rows, then recomputes only the averages its rows
-    can change (those within five hours after them, late rows included) and
-    upserts those into the trend table.
-    """
+    """Keep the trailing five-hour post sentiment current as score files land, late rows included."""
     stream = stream_listing(spark, landing_dir, name, schemas.POST_SCORES, max_files_per_trigger=max_files_per_trigger)
-    run_available(
-        stream, lambda b, e: _trend_batch(store, b, f"b{e}"), f"{store.root}/_checkpoints/{TREND_TABLE}",
-        f"trends_{abs(hash(store.root))}",
-    )
-    trend = SlicedTable(store, TREND_TABLE).read()
-    if trend is None:
-        return spark.createDataFrame([], schemas.SCORE_AVERAGES)
-    return trend.select(*schemas.SCORE_AVERAGES.fieldNames())
+    averages = trend_tables(store)[1]
+    run_available(stream, lambda batch, epoch: trend_batch(store, batch, f"b{epoch}"), f"{store.root}/_checkpoints/{averages.name}")
+    final = averages.read()
+    return spark.createDataFrame([], schemas.SCORE_AVERAGES) if final is None else final.drop(DAY)
 
 
 def stream_post_trends(spark: SparkSession, d: str) -> DataFrame:
@@ -101,9 +70,6 @@ def stream_post_trends(spark: SparkSession, d: str) -> DataFrame:
     return stream_trends(spark, d, store_for(spark, d))
 
 
-COMMENT_SCORE_STATE = "comments_sentiment_score_stream"
-
-
 def stream_score(
     spark: SparkSession,
     landing_dir: str,
@@ -115,32 +81,28 @@ def stream_score(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Merge comment listings as they land and score the comments each batch writes."""
-    score_state = SlicedTable(store, COMMENT_SCORE_STATE)
-    if not score_state.slices():
+    table = DayTable(store, "comment_scores_by_day", "api_timestamp")
+    if not table.started():
         # Stored comments not yet scored are due before any listing arrives.
-        seeded = trends.upsert_scores(scores, trends.new_scores(stored, scores, lexicon, "comment"))
-        score_state.write(_with_slice(seeded, "api_timestamp"), "_slice", "seed")
+        table.replace_days("seed", lambda: trends.upsert_scores(scores, trends.new_scores(stored, scores, lexicon, "comment")))
 
-    def on_batch(written: DataFrame, epoch: int) -> None:
-        # Only the 30-day slices holding the keys this batch wrote are rewritten.
-        tag = f"b{epoch}"
+    def on_batch(written: DataFrame | None, epoch: int) -> None:
         if written is None:
             return
-        due = _with_slice(written.filter(F.col("body").isNotNull()), "api_timestamp")
-        new = _with_slice(trends.score_items(due, "body", "comment_uid", lexicon), "api_timestamp")
-        touched = sorted(r[0] for r in due.select("_slice").distinct().collect())
-        todo = [t for t in touched if not score_state.tagged(t, tag)]
-        if not todo:
-            return
-        current = score_state.read(todo)
-        fresh = new.filter(F.col("_slice").isin(*todo))
-        merged = fresh if current is None else trends.replace_by_key(current, fresh, trends.SCORE_KEY)
-        score_state.write(merged, "_slice", tag)
+        new = trends.score_items(written.filter(F.col("body").isNotNull()), "body", "comment_uid", lexicon)
+        days = table.days(written)
+
+        def replaced() -> DataFrame:
+            fresh, current = computed_keys(new), table.read(days)
+            return fresh if current is None else trends.replace_by_key(current.drop(DAY), fresh, trends.SCORE_KEY)
+
+        table.replace_days(f"b{epoch}", replaced)
 
     stream_ingest_mod.stream_ingest(
         spark, landing_dir, stored, communities, "comment", store, max_files_per_trigger, on_batch=on_batch, job="score"
     )
-    return score_state.read().select(*schemas.COMMENT_SCORES.fieldNames())
+    final = table.read()
+    return spark.createDataFrame([], schemas.COMMENT_SCORES) if final is None else final.drop(DAY)
 
 
 def stream_score_comments(spark: SparkSession, d: str) -> DataFrame:
