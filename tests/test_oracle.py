@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from threadlens.plans import activity, archive, ingest, sentiment, trends
+from threadlens.plans import activity, archive, erasure, ingest, rebuild, sentiment, trends
 
 CASES = {
     "count_posts_by_subreddit": (activity.count_posts_by_subreddit, activity.COUNT_POSTS_BY_SUBREDDIT_SQL),
@@ -37,6 +37,9 @@ CASES = {
     "key_collision_report": (ingest.key_collision_report, ingest.KEY_COLLISION_REPORT_SQL),
     "post_refetch_changes": (ingest.post_refetch_changes, ingest.POST_REFETCH_CHANGES_SQL),
     "latest_post_versions": (ingest.latest_post_versions, ingest.LATEST_POST_VERSIONS_SQL),
+    "erase_deleted_content": (erasure.erase_deleted_content, erasure.ERASE_DELETED_CONTENT_SQL),
+    "rebuild_posts_by_id": (rebuild.rebuild_posts_by_id, rebuild.REBUILD_POSTS_BY_ID_SQL),
+    "missing_comments_by_post": (activity.missing_comments_by_post, activity.MISSING_COMMENTS_BY_POST_SQL),
     "archive_rejects": (archive.archive_rejects, archive.ARCHIVE_REJECTS_SQL),
     "archive_score_summary": (archive.archive_score_summary, archive.ARCHIVE_SCORE_SUMMARY_SQL),
     "archive_post_summary": (archive.archive_post_summary, archive.ARCHIVE_POST_SUMMARY_SQL),

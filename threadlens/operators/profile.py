@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.timeparts import calendar_part
 from threadlens.operators.words import attach_one_row
+from threadlens.settings import ensure_checkpoint_dir
 
 
 def count_by(df: DataFrame, col: str) -> DataFrame:
@@ -65,20 +66,40 @@ def kernel_density(
 def describe_numeric(df: DataFrame, col: str) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles, max."""
     c = F.col(col)
-    q = F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     out = df.agg(
         F.count(c).alias("count"),
         F.avg(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
         F.min(c).cast("double").alias("min"),
-        q.alias("_q"),
         F.max(c).cast("double").alias("max"),
     )
-    return out.select(
-        "count", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
-        "max",
-    )
+    quartiles = exact_quantiles(df, col, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    return attach_one_row(out, quartiles).select("count", "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
+def exact_quantiles(df: DataFrame, col: str, shares: dict[str, float]) -> DataFrame:
+    """One row with the quantile of each share, interpolated linearly between neighbouring values; null without values.
+
+    Equal values are counted first. The distinct values are range-partitioned,
+    and the partitions' totals, one row each, tell where each of them begins in
+    the sorted order. No task or buffer holds all distinct values.
+    """
+    counts = df.select(F.col(col).cast("double").alias("v")).filter("v IS NOT NULL").groupBy("v").agg(F.count("*").alias("n"))
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = counts.orderBy("v").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = placed.groupBy("part").agg(F.sum("n").alias("rows"))
+    before = F.coalesce(F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select("part", before.alias("before"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+    until = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    values = placed.join(F.broadcast(parts), "part").withColumn("until", until)
+
+    def quantile(share: float) -> Column:
+        at = (F.col("total") - 1) * share
+        low, high = (F.min(F.when(F.col("until") > edge, F.col("v"))) for edge in (F.floor(at), F.ceil(at)))
+        part = F.max(at - F.floor(at))
+        return F.when(part == 0, low).otherwise(low + (high - low) * part)
+
+    return values.agg(*[quantile(share).alias(name) for name, share in shares.items()])
 
 
 def describe_text(df: DataFrame, col: str) -> DataFrame:

@@ -167,6 +167,30 @@ def deleted_share_by_subreddit(spark: SparkSession, d: str) -> DataFrame:
     return out.withColumn("share_gone", (F.col("n_deleted") + F.col("n_removed")) / F.col("n"))
 
 
+def missing_comments(post_listing: DataFrame, posts: DataFrame, comment_listing: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per post with a known comment count: that count, the distinct comments held, and the difference.
+
+    The latest run that gives a count decides, and its greatest one if the run
+    gives several; posts never listed have the stored table's. Pairs of post and
+    comment are made distinct before they are counted, so a thread with a tenth
+    of all comments spreads over all tasks.
+    """
+    fetched = post_listing.filter("num_comments IS NOT NULL").groupBy(F.col("id").alias("submission_id")).agg(
+        F.max(F.struct("run_id", "num_comments"))["num_comments"].alias("fetched")
+    )
+    stored = posts.groupBy(F.col("id").alias("submission_id")).agg(F.max("num_comments").alias("stored"))
+    pairs = comments.select("submission_id", "id").unionByName(comment_listing.select(F.col("submission.id").alias("submission_id"), "id"))
+    held = pairs.filter("submission_id IS NOT NULL").distinct().groupBy("submission_id").agg(F.count("*").alias("held"))
+    reported = fetched.join(stored, "submission_id", "full").select("submission_id", F.coalesce("fetched", "stored").cast("long").alias("reported"))
+    out = reported.filter("reported IS NOT NULL").join(held, "submission_id", "left").fillna(0, ["held"])
+    return out.select("submission_id", "reported", "held", (F.col("reported") - F.col("held")).alias("missing"))
+
+
+def missing_comments_by_post(spark: SparkSession, d: str) -> DataFrame:
+    """Reported against collected comments of every post with a known comment count."""
+    return missing_comments(tables.post_listing(spark, d), tables.posts(spark, d), tables.comment_listing(spark, d), tables.comments(spark, d))
+
+
 # Reference SQL (DuckDB, tables as views of the same names) stating what each
 # report returns; the tests compare the reports with it.
 _UTC = "(api_timestamp AT TIME ZONE 'UTC')"
@@ -248,3 +272,14 @@ SELECT subreddit, n, n_deleted, n_removed, n_null, (n_deleted + n_removed) / n A
          count(*) FILTER (WHERE body IS NULL) AS n_null
   FROM forum_comments GROUP BY subreddit)
 """
+
+
+MISSING_COMMENTS_BY_POST_SQL = """
+WITH latest AS (SELECT id, max(run_id) AS run_id FROM post_listing WHERE num_comments IS NOT NULL GROUP BY id),
+fetched AS (SELECT l.id, max(num_comments) AS n FROM post_listing l JOIN latest t ON t.id = l.id AND t.run_id = l.run_id GROUP BY l.id),
+stored AS (SELECT id, max(num_comments) AS n FROM forum_posts WHERE id NOT IN (SELECT id FROM fetched) GROUP BY id),
+pairs AS (SELECT submission_id AS post, id FROM forum_comments UNION SELECT struct_extract(submission, 'id'), id FROM comment_listing),
+held AS (SELECT post, count(*) AS n FROM pairs WHERE post IS NOT NULL GROUP BY post)
+SELECT r.id AS submission_id, r.n AS reported, coalesce(held.n, 0) AS held, r.n - coalesce(held.n, 0) AS missing
+FROM (SELECT * FROM fetched UNION ALL SELECT * FROM stored) r LEFT JOIN held ON held.post = r.id WHERE r.n IS NOT NULL
+"""

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import split_spaces
-from threadlens.operators.sketches import frequent_items
-from threadlens.operators.words import top_k
 from threadlens.plans import tables
 from threadlens.plans.exploration import cleaned
 
@@ -29,15 +27,15 @@ def approx_distinct_commenters(spark: SparkSession, d: str) -> DataFrame:
     return c.groupBy("subreddit").agg(F.approx_count_distinct("author", 0.01).alias("authors_estimate"))
 
 
-def approx_top_comment_words(spark: SparkSession, d: str) -> DataFrame:
-    """Approximate fifteen most frequent comment words, stop words removed.
+# Counters of the frequent-items sketch. With so many, a count is off by far less than a thousandth of all words.
+TRACKED = 100_000
+
 
-    A Misra-Gries summary of 2,000 counters per task bounds memory and keeps
-    every estimate within N / 2001 of the true count.
-    """
+def approx_top_comment_words(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate fifteen most frequent comment words, stop words removed, by Spark's own frequent-items sketch."""
     words = cleaned(spark, d, "body").select(F.explode(split_spaces("clean_text")).alias("word"))
     words = words.filter(F.col("word") != "").join(
         tables.stop_words(spark, d).select("word"), "word", "left_anti"
     )
-    est = frequent_items(words, "word", 2000).withColumnRenamed("item", "word")
-    return top_k(est, 15, "count_estimate", "word")
+    top = words.agg(F.expr(f"approx_top_k(word, 15, {TRACKED})").alias("top")).select(F.inline("top"))
+    return top.select(F.col("item").alias("word"), F.col("count").alias("count_estimate"))

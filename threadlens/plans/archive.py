@@ -31,13 +31,16 @@ def missing(c: str) -> Column:
     return F.col(c).isNull() | F.col(c).isin(*MISSING_MARKERS)
 
 
+def no_number(c: str) -> Column:
+    """The field is missing or no decimal number."""
+    return missing(c) | ~F.col(c).rlike(DECIMAL_NUMBER)
+
+
 def fails(c: str) -> Column:
     """The field is missing, or (numeric fields) no decimal number that its column can hold."""
-    bad = missing(c)
-    if c in NUMERIC_FIELDS:
-        held = truncated(c, "long" if c == "created_timestamp" else "int")
-        bad = bad | ~F.col(c).rlike(DECIMAL_NUMBER) | held.isNull()
-    return bad
+    if c not in NUMERIC_FIELDS:
+        return missing(c)
+    return no_number(c) | truncated(c, "long" if c == "created_timestamp" else "int").isNull()
 
 
 def truncated(c: str, to: str) -> Column:
@@ -64,7 +67,11 @@ def archive_rejects_of(archive: DataFrame) -> DataFrame:
 
 def archive_posts(archive: DataFrame) -> DataFrame:
     """Valid export rows mapped to stored post columns."""
-    valid = first_failure(archive).filter(F.col("field").isNull())
+    return mapped_posts(first_failure(archive).filter(F.col("field").isNull()))
+
+
+def mapped_posts(valid: DataFrame, *carry: str) -> DataFrame:
+    """Export rows that passed the checks, as stored post columns, with the columns ``carry`` unchanged."""
 
     def text(c: str) -> Column:
         return F.when(~missing(c), F.col(c))
@@ -82,6 +89,7 @@ def archive_posts(archive: DataFrame) -> DataFrame:
         F.lit(False).alias("over_18"),
         text("full_link").alias("url"),
         epoch_to_timestamp(truncated("created_timestamp", "long")).alias("api_timestamp"),
+        *carry,
     )
 
 
@@ -133,7 +141,7 @@ def archive_score_summary(spark: SparkSession, d: str) -> DataFrame:
     """count, mean, std, min, quartiles and max of the export's numeric scores."""
     a = tables.post_archive(spark, d)
     scores = a.select(
-        F.when(~fails("score"), F.col("score").try_cast("double")).alias("score")
+        F.when(~no_number("score"), F.col("score").try_cast("double")).alias("score")
     )
     return describe_numeric(scores, "score")
 

@@ -16,6 +16,7 @@ from threadlens.operators.ranking import global_position
 from threadlens.operators.words import without_stop_words
 from threadlens.plans import tables
 from threadlens.plans.exploration import cleaned
+from threadlens.settings import ensure_checkpoint_dir
 
 
 def title_sentiment(spark: SparkSession, d: str) -> DataFrame:
@@ -33,11 +34,26 @@ def notebook_scores(spark: SparkSession, d: str, source: str = "title") -> DataF
     return scored.select("uuid", "subreddit", "clean_text", "sentiment_score")
 
 
+def ranked(scored: DataFrame) -> DataFrame:
+    """``scored`` with its ``position``, most negative first, ties by uuid.
+
+    The scores are stored before they are sorted: a range sort first samples its
+    input, which would clean and score every text twice.
+    """
+    ensure_checkpoint_dir(scored.sparkSession)
+    out = global_position(scored.checkpoint(), [F.asc("sentiment_score"), F.asc("uuid")])
+    return out.select("position", "uuid", "subreddit", "clean_text", "sentiment_score")
+
+
 def title_sentiment_ranking(spark: SparkSession, d: str) -> DataFrame:
     """Every titled post ranked by stop-word-removed sentiment, most negative first."""
-    scored = notebook_scores(spark, d)
-    ranked = global_position(scored, [F.asc("sentiment_score"), F.asc("uuid")])
-    return ranked.select("position", "uuid", "subreddit", "clean_text", "sentiment_score")
+    return ranked(notebook_scores(spark, d))
+
+
+def body_sentiment_ranking(spark: SparkSession, d: str) -> DataFrame:
+    """Every post body and every comment ranked among its kind by stop-word-removed sentiment, most negative first."""
+    posts, comments = (ranked(notebook_scores(spark, d, source)) for source in ("selftext", "body"))
+    return posts.select(F.lit("post").alias("kind"), "*").unionByName(comments.select(F.lit("comment").alias("kind"), "*"))
 
 
 def most_positive_titles(spark: SparkSession, d: str) -> DataFrame:

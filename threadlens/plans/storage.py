@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,12 @@ def store_for(spark: SparkSession, tables_dir: str) -> TableStore:
     """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return TableStore(spark, f"{shared_dir(spark)}/threadlens-store/layout-{STORE_LAYOUT}/{tag}")
+
+
+def new_run(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
+    """A store for one run of a job that writes several tables.
+
+    The tables that the run reads stay as they are, and its own count once all
+    of them are written. A run that stopped goes on if it gets the same store again.
+    """
+    return TableStore(spark, f"{store_for(spark, tables_dir).root}/runs/{job}-{uuid.uuid4().hex}")
