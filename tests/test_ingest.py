@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from threadlens import schemas
 from threadlens.operators.merge import collapse_writes, split_by_written, with_write_seq
 from threadlens.plans import archive, ingest, tables
 from threadlens.sources.store import TableStore
@@ -43,30 +48,52 @@ def _brute_merge(stored, writes, last, keep, cols):
     return state
 
 
-def _listing_writes(spark, listing, kind):
-    k = ingest.KINDS[kind]
-    used = ingest.handled(listing, tables.communities(spark, FOLDER[0]), k["limit"])
-    mapped = used.select("run_id", "listing_pos", *[c.alias(n) for n, c in k["columns"]().items()])
-    rows = [r.asDict() for r in mapped.collect()]
-    rows.sort(key=lambda r: (r["run_id"], r["listing_pos"]))
-    return rows
+def _second(epoch):
+    return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(epoch))
+
+
+def _inner(struct, field):
+    return None if struct is None else struct[field]
+
+
+# The stored columns written out by hand: which take the last write, which keep an earlier value, and the newest rows used.
+LAST = {"post": ["id", "num_comments", "score", "over_18"], "comment": ["id", "upvotes", "downvotes", "over_18"]}
+KEEP = {"post": ["name", "author", "title", "selftext", "url"], "comment": ["name", "author", "body", "permalink", "submission_id"]}
+LIMIT = {"post": 2000, "comment": 10000}
+
+
+def _stored_row(r, kind):
+    """A listing row as the stored table has it."""
+    row = {"id": r.id, "name": r.name, "author": _inner(r.author, "name"), "over_18": r.over_18, "subreddit": _inner(r.subreddit, "display_name")}
+    row |= {"uuid": None, "api_timestamp": _second(r.created_utc)}
+    if kind == "post":
+        return row | {"title": r.title, "selftext": r.selftext, "url": r.url, "score": r.score, "num_comments": r.num_comments}
+    return row | {
+        "body": r.body, "permalink": r.permalink, "upvotes": r.ups, "downvotes": r.downs, "submission_id": _inner(r.submission, "id"),
+    }
 
 
-FOLDER = [None]
+def _listing_writes(spark, folder, kind):
+    """Used listing rows in write order, with their run and position."""
+    tracked = {r.subreddit for r in spark.read.parquet(f"{folder}/communities.parquet").collect() if r.tracked}
+    used = [
+        r for r in spark.read.parquet(f"{folder}/{kind}_listing.parquet").collect()
+        if r.created_utc is not None and _inner(r.subreddit, "display_name") in tracked and r.listing_pos <= LIMIT[kind]
+    ]
+    return [_stored_row(r, kind) | {"run_id": r.run_id, "listing_pos": r.listing_pos} for r in sorted(used, key=lambda r: (r.run_id, r.listing_pos))]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("kind", ["post", "comment"])
 def test_ingest_matches_sequential_merge(spark, tmp_path, scale, kind):
     folder = data_dir(scale)
-    FOLDER[0] = folder
     k = ingest.KINDS[kind]
     listing, stored = k["listing"](spark, folder), k["stored"](spark, folder)
     store = TableStore(spark, str(tmp_path / "store"))
     out = ingest.ingest_job(store, listing, stored, tables.communities(spark, folder), kind).collect()
     cols = k["schema"].fieldNames()
     stored_rows = [r.asDict() for r in stored.collect()]
-    writes = _listing_writes(spark, listing, kind)
+    writes = _listing_writes(spark, folder, kind)
     # Differing rows of one run, position and key have no defined order; their
     # keys are only checked for presence.
     seen, ambiguous = {}, set()
@@ -75,7 +102,7 @@ def test_ingest_matches_sequential_merge(spark, tmp_path, scale, kind):
         body = tuple(w[c] for c in cols if c != "uuid")
         if seen.setdefault(tag, body) != body:
             ambiguous.add((w["subreddit"], w["api_timestamp"]))
-    want = _brute_merge(stored_rows, writes, k["last"], k["keep"], cols)
+    want = _brute_merge(stored_rows, writes, ["uuid", *LAST[kind]], KEEP[kind], cols)
     got = {(r.subreddit, r.api_timestamp): r.asDict() for r in out}
     assert len(got) == len(out) == len(want)
     stored_uuids = {r["uuid"] for r in stored_rows}
@@ -98,43 +125,70 @@ def test_ingest_matches_sequential_merge(spark, tmp_path, scale, kind):
     ).count()
 
 
+def _given(value):
+    return None if value in (None, "", "NA") else value
+
+
+def _export_row(r):
+    """An export row as the stored table has it; None if it is quarantined."""
+    numbers = [_given(v) for v in (r.num_comments, r.score, r.created_timestamp)]
+    if None in numbers or not _given(r.id) or not _given(r.subreddit):
+        return None
+    if not all(re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", v, re.ASCII) for v in numbers):
+        return None
+    comments, score, created = (int(Decimal(v)) for v in numbers)  # Fractions are dropped toward zero.
+    return {
+        "uuid": None, "id": r.id, "num_comments": comments, "name": None, "author": _given(r.author), "title": _given(r.title),
+        "selftext": _given(r.post), "subreddit": r.subreddit, "score": score, "over_18": False, "url": _given(r.full_link),
+        "api_timestamp": _second(created),
+    }
+
+
+def _check_archive_load(spark, store, export, stored):
+    """Every column of the loaded table against a merge row by row; keys that differing export rows write have no defined winner."""
+    out = archive.load_archive_job(store, export, stored)
+    writes = [w for w in map(_export_row, export.collect()) if w]
+    versions = {}
+    for w in writes:
+        versions.setdefault((w["subreddit"], w["api_timestamp"]), set()).add(tuple(w.values()))
+    old = [r.asDict() for r in stored.collect()]
+    last = ["uuid", "id", "num_comments", "author", "title", "score", "over_18", "url"]
+    want = _brute_merge(old, writes, last, ["name", "selftext"], out.columns)
+    got = {(r.subreddit, r.api_timestamp): r.asDict() for r in out.collect()}
+    assert set(got) == set(want) and len(got) == out.count()
+    for key, row in want.items():
+        if len(versions.get(key, ())) < 2:
+            assert {**got[key], "uuid": None} == {**row, "uuid": None}, key
+        assert (got[key]["uuid"] == row["uuid"]) == (key not in versions)
+    assert not {got[key]["uuid"] for key in versions} & {r["uuid"] for r in old}
+    return out
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_archive_load_matches_sequential_merge(spark, tmp_path, scale):
-    import re
-
     folder = data_dir(scale)
-    stored = tables.posts(spark, folder)
-    arch = tables.post_archive(spark, folder)
+    stored, export = tables.posts(spark, folder), tables.post_archive(spark, folder)
     store = TableStore(spark, str(tmp_path / "store"))
-    out = archive.load_archive_job(store, arch, stored).collect()
-    num = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    out = _check_archive_load(spark, store, export, stored).collect()
+    again = archive.load_archive_job(store, export, stored).collect()
+    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, out), key=repr)
 
-    def miss(v):
-        return v is None or v in ("", "NA")
 
-    valid = []
-    for r in arch.collect():
-        d = r.asDict()
-        if any(miss(d[c]) for c in ("id", "subreddit", "created_timestamp", "score", "num_comments")):
-            continue
-        if not all(num.match(d[c]) for c in ("created_timestamp", "score", "num_comments")):
-            continue
-        valid.append(d)
-    keys_written = set()
-    import datetime as dt
-
-    for d in valid:
-        ts = dt.datetime.fromtimestamp(int(float(d["created_timestamp"])), dt.timezone.utc).replace(tzinfo=None)
-        keys_written.add((d["subreddit"], ts))
-    got = {(r.subreddit, r.api_timestamp): r for r in out}
-    stored_keys = {(r.subreddit, r.api_timestamp) for r in stored.collect()}
-    assert set(got) == stored_keys | keys_written
-    stored_uuids = {r.uuid for r in stored.collect()}
-    for key in keys_written:
-        assert got[key].uuid not in stored_uuids
-        assert got[key].over_18 is False
-    again = archive.load_archive_job(store, arch, stored).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, out))
+def test_archive_numbers_are_cut_and_missing_fields_are_null(spark, tmp_path):
+    # Export rows made up for the test.
+    def row(i, score="1", comments="2", created=None, **given):
+        return {f: "x" for f in schemas.POST_ARCHIVE.fieldNames()} | {
+            "id": f"p{i}", "score": score, "num_comments": comments, "created_timestamp": created or str(1_700_000_000 + i)} | given
+
+    rows = [
+        row(1, "1.9999999999", ".7"), row(2, "-1.9999999999", "+3."), row(3, "12.0", created="1700000500.99"), row(4, "NA"), row(5, "1e3"),
+        row(6, author="", title="NA", post="", full_link="NA"), row(7, subreddit=""), row(8, "0000000012"), row(9, ""), row(10, "-0.5"),
+    ]
+    export = spark.createDataFrame(rows, schemas.POST_ARCHIVE)
+    stored = tables.posts(spark, data_dir("sf0.001")).limit(0)
+    out = _check_archive_load(spark, TableStore(spark, str(tmp_path / "store")), export, stored)
+    assert {r.id: (r.score, r.num_comments) for r in out.collect()} == {
+        "p1": (1, 0), "p2": (-1, 3), "p3": (12, 2), "p6": (1, 2), "p8": (12, 2), "p10": (0, 2)}
 
 
 def test_repeated_stored_keys_collapse_to_one_row(spark, tmp_path):
