@@ -19,7 +19,7 @@ from threadlens.llm.mixing import mixture
 from threadlens.llm.quality import score_quality
 from threadlens.llm.simhash_dedup import fingerprint_of, keep_one_of_each, near_duplicates
 from threadlens.llm.token_counts import token_counts
-from threadlens.llm.token_files import read_token_files, write_token_files
+from threadlens.llm.token_files import listed_files, read_token_files, write_token_files
 from threadlens.llm.url_filter import filter_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, size string, key string"
@@ -37,7 +37,7 @@ def documents(spark, rows):
 
 ODD = [
     (1, None, "a"), (2, "", "a"), (3, " \t\n", None), (4, prose(1, 60), "a"), (4, prose(1, 60), "a"), (None, prose(1, 60), "b"),
-    (5, prose(2, 30_000), "b"), (6, "  two　 spaces \n\n", "c"), (7, "Été <|endoftext|> </s>", None),
+    (8, "a ▁ b▁ c ▁d e ▁", "c"), (5, prose(2, 30_000), "b"), (6, "  two　 spaces \n\n", "c"), (7, "Été <|endoftext|> </s>", None),
 ]
 
 
@@ -68,6 +68,9 @@ def test_token_counts_and_files_agree_with_the_libraries(spark, tmp_path):
     ids = sorted(np.frombuffer(r.ids, "<u4").tolist() for r in read)
     assert ids == sorted(encoder.encode(t or "", add_special_tokens=False).ids + [0] for _, t, _ in ODD)
     assert {r.doc_id for r in read_token_files(files, [5, 7]).collect()} == {5, 7}
+    # A failed task's leftover, made up here, changes nothing: the stored list says which files count.
+    (tmp_path / "ids" / "part-000000-leftover.ids.zst").write_bytes(b"cut off")
+    assert sorted(map(tuple, read_token_files(listed_files(spark, str(tmp_path / "ids"))).collect()), key=repr) == sorted(map(tuple, read), key=repr)
 
 
 def test_fingerprints_combine_and_collisions_are_told_apart(spark):
@@ -89,6 +92,22 @@ def test_fingerprints_combine_and_collisions_are_told_apart(spark):
         assert got[i] == (same[0], len(same), hashlib.sha256(f"text{i % 7}".encode()).hexdigest())
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "same  text", "a"), (1, "same  text", "a"), (1, "same text", "a"), (2, "same text", "b"), (None, "x", "a"), (None, "x", "a"), (3, "y", "a")]
+    got = exact_duplicates(documents(spark, rows)).collect()
+    assert sorted((r.keep_id or 0, r.group_size, r.kept) for r in got) == [
+        (0, 2, False), (0, 2, True), (1, 4, False), (1, 4, False), (1, 4, False), (1, 4, True), (3, 1, True)]
+
+
+def test_items_that_share_a_passage_are_told_apart(spark):
+    # Made-up items of one length with the same first half: only the ones whose whole text is there match.
+    half = prose(500, 15)
+    items = [f"{half} {prose(501 + i, 15)}" for i in range(60)]
+    docs = documents(spark, [(i, f"{prose(900 + i, 20)} {items[i]} {prose(950 + i, 20)}", "a") for i in range(0, 60, 7)])
+    got = benchmark_matches(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in got} == {(i, i, 1.0) for i in range(0, 60, 7)}
+
+
 def test_common_lines_go_and_others_keep_their_order(spark):
     docs = documents(spark, [(i, f"own {i}\n Shared LINE \nlast {i}\n\nshared line", "a") for i in range(10)] + [(99, "shared line", "a")])
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_common_lines(docs, 11).collect()}

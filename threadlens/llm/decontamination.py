@@ -61,10 +61,10 @@ def benchmark_matches(
     item, with the best run; ``start`` is its first word. ``text_key`` is the
     hash of the text, by which documents without an id can be told.
 
-    A run that shares no shingle with any item cannot match, so only runs placed
-    where a shingle lines up with an item's are fingerprinted. Fingerprints
-    meet items of the same length in multi-index blocks, which find every pair
-    within ``radius`` bits, and the exact similarity decides. A pair at 0.8
+    A run that shares no shingle with an item cannot match it, so runs are placed
+    where a shingle lines up with an item's, and meet the items that do so there
+    alone. Their fingerprints are compared by multi-index blocks, which find every
+    pair within ``radius`` bits, and the exact similarity decides. A pair at 0.8
     differs by ten bits on average, and beyond twenty about once in 5,000.
     That holds for distinct shingles only: a repeated one pulls many bits its
     way. If the run or the item repeats a shingle, the exact similarity is
@@ -79,15 +79,18 @@ def benchmark_matches(
     texts = docs.filter("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text")
 
     # Where runs may start: a document's shingle at some place, less its place in the item.
-    index = broadcast_if_small(items.select("shingle", "size", "offset").distinct(), 1_000_000)
+    index = broadcast_if_small(items.select("shingle", "size", "offset", "item_id"), 1_000_000)
     places = (
         texts.select("text_key", F.posexplode(shingle_hashes(F.col("text"), shingle)).alias("place", "shingle"))
         .join(index, "shingle")
-        .select("text_key", F.struct("size", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start")).alias("run"))
-        .groupBy("text_key").agg(F.collect_set("run").alias("runs"))
+        .select("text_key", "size", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "item_id").distinct()
     )
+    places = kept(places)
+    # The few texts with such a place are picked by their keys, so the others are not shuffled.
+    found = kept(places.groupBy("text_key").agg(F.collect_set(F.struct("size", "start")).alias("runs")))
+    few = broadcast_if_small(found.select("text_key"), 1_000_000)
     runs = (
-        texts.join(kept(places), "text_key")
+        texts.join(few, "text_key", "left_semi").join(found, "text_key")
         .select("text_key", "runs", shingle_hashes(F.col("text"), shingle).alias("all"))
         .select("text_key", "all", F.explode("runs").alias("run"))
         .select("text_key", "run.size", "run.start", F.slice("all", F.col("run.start") + 1, F.col("run.size")).alias("own"))
@@ -103,8 +106,8 @@ def benchmark_matches(
 
     of_items = with_blocks(fingerprints(in_items.filter("NOT item_repeats"), "item_id", "size"), radius)
     near = (
-        with_blocks(fingerprints(in_runs.filter("NOT repeats"), *window), radius)
-        .join(of_items.withColumnsRenamed({"print": "item_print", "total": "item_total"}), ["size", "block", "value"])
+        with_blocks(fingerprints(in_runs.filter("NOT repeats"), *window).join(places, window), radius)
+        .join(of_items.withColumnsRenamed({"print": "item_print", "total": "item_total"}), ["item_id", "size", "block", "value"])
         .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
         .select(*window, "item_id", "total", "item_total")
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import SPACES, kept
+from threadlens.llm.common import SPACES, broadcast_if_small, kept
 
 CHUNK = 4096
 # Pairs of a prime below 2**31 and a base. One chunk's sum stays below 2**53, so float64 products are exact.
@@ -67,23 +67,25 @@ def exact_duplicates(docs: DataFrame, fields=FIELDS) -> DataFrame:
 
     Texts are equal if they agree once all ASCII white space is deleted; null
     counts as empty. The row with the most characters stays, then the one with
-    the smallest ``doc_id`` (nulls last). Returns ``doc_id``, ``keep_id``,
+    the smallest ``doc_id`` (nulls last); of rows that repeat both, one stays. Returns ``doc_id``, ``keep_id``,
     ``group_size``, ``kept`` and ``text_sha256`` of the text without white
-    space. Rows that repeat the staying row's id and text are all ``kept``.
+    space.
 
     Texts with equal fingerprints are compared chunk by chunk: within a group,
     every chunk position must have one value only. Least and greatest values
     combine before the shuffle, so a huge group costs no more than a small one.
-    A group that fails is told apart by its SHA-256 instead.
+    A group that fails is told apart by its SHA-256 instead. The fingerprints
+    found twice are sent to the texts if they are few, so that only texts with
+    such a fingerprint are shuffled.
     """
     bare = F.translate(F.coalesce("text", F.lit("")), SPACES, "")
     marked = docs.select("doc_id", "text", fingerprint(F.col("text"), fields).alias("print"))
     rows = kept(
         marked.select(
-            "doc_id", "print", F.sha2(bare, 256).alias("text_sha256"), F.coalesce(F.char_length("text"), F.lit(0)).alias("length")
+            F.monotonically_increasing_id().alias("row"), "doc_id", "print", F.sha2(bare, 256).alias("text_sha256"), F.coalesce(F.char_length("text"), F.lit(0)).alias("length")
         )
     )
-    repeated = rows.groupBy("print").count().filter("count > 1").select("print")
+    repeated = broadcast_if_small(kept(rows.groupBy("print").count().filter("count > 1").select("print")), 1_000_000)
     chunks = (
         marked.join(repeated, "print", "left_semi")
         .select("print", bare.alias("bare"))
@@ -96,7 +98,7 @@ def exact_duplicates(docs: DataFrame, fields=FIELDS) -> DataFrame:
     )
     grouped = rows.join(unlike, "print", "left").withColumn("same", F.when(F.col("differs"), F.col("text_sha256")))
     best = grouped.groupBy("print", "same").agg(
-        F.min(F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id")).alias("best"), F.count("*").alias("group_size")
+        F.min(F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best"), F.count("*").alias("group_size")
     )
     # A key of its own shuffles both sides, which lets Spark split the rows of a huge group.
     group = F.concat("print", F.coalesce(F.encode("same", "UTF-8"), F.lit(b"")))
@@ -105,6 +107,6 @@ def exact_duplicates(docs: DataFrame, fields=FIELDS) -> DataFrame:
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("length") == -F.col("best.col1"))).alias("kept"),
+        (F.col("row") == F.col("best.row")).alias("kept"),
         "text_sha256",
     )

@@ -63,14 +63,15 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_digests(docs: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Place, length and CRC-32 of each document's ids, as read back from files written in the shared folder.
 
-    The files hold the documents by ``order``, or else by ``doc_id``.
+    The files hold the documents by ``order``, or else by ``doc_id``. ``folder``
+    is where they and their list are, for ``token_files.listed_files``.
     """
     with open(tokenizer_file("byte_bpe_50k.json"), "rb") as f:
         tokenizer = f.read()
     folder = f"{shared_dir(docs.sparkSession)}/token-files/{uuid.uuid4().hex}"
     documents = read_token_files(write_token_files(docs, folder, tokenizer, end_id=0, order=order))
     return documents.select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"), F.lit(folder).alias("folder")
     )
 
 

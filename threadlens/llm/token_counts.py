@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.pieces import distinct_pieces, in_slices, merged, sums_between, text_bytes
 
-SPACE = 32
+SPACE, MARK = 32, "▁".encode()
 # Pre-tokens whose counts a task remembers, text bytes cut at a time, and pre-tokens encoded in one call.
 REMEMBERED, SLICE, AT_ONCE = 300_000, 4 << 20, 10_000
 
@@ -19,12 +19,14 @@ REMEMBERED, SLICE, AT_ONCE = 300_000, 4 << 20, 10_000
 def word_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text bytes without the single spaces between words, with the cuts left there and the texts' offsets.
 
-    A space with a neighbouring space, or at either end of a text, stays and makes no cut.
+    A space with a neighbouring space, or at either end of a text, stays and
+    makes no cut. Nor does one beside U+2581, which the model reads as a space
+    too: any character that starts or ends with the same byte is left uncut.
     """
     data, offsets = text_bytes(texts)
     space = data == SPACE
     single = np.zeros(len(data), bool)
-    single[1:-1] = space[1:-1] & ~space[:-2] & ~space[2:]
+    single[1:-1] = space[1:-1] & ~space[:-2] & ~space[2:] & (data[:-2] != MARK[-1]) & (data[2:] != MARK[0])
     ends = offsets[1:-1]
     single[ends[ends < len(data)]] = False
     single[ends[ends > 0] - 1] = False

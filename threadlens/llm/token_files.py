@@ -22,7 +22,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import kept
 from threadlens.llm.pieces import distinct_pieces, in_slices, merged, text_bytes
 
 DOC_IDS_FRAME = 0x184D2A50
@@ -30,6 +29,8 @@ SEEK_TABLE_FRAME = 0x184D2A5E
 SEEKABLE = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
+# Folder of the list of files, beside the files.
+FILE_LIST = "files"
 # Distinct pre-tokens encoded in one call; the library's result objects are large.
 AT_ONCE = 10_000
 # Text bytes that are cut and encoded together.
@@ -117,8 +118,9 @@ def write_token_files(
     ``tokenizer`` is the content of a byte-level ``tokenizers`` JSON file. Null
     texts count as empty and hold the end id only; repeated rows are written
     each. Returns the list of the files, one row each: ``part`` (their order),
-    ``path``, ``n_docs`` and ``n_tokens``. A task that runs again writes a new
-    file, and only files on the list belong to the output. Without ``order``, an
+    ``path``, ``n_docs`` and ``n_tokens``. The list is stored beside them, see
+    ``listed_files``. A task that runs again writes a new file, and only files
+    on the list belong to the output. Without ``order``, an
     id that many rows share still spreads over files, by a hash of the text.
     """
     target = qualified(docs.sparkSession, folder)
@@ -158,8 +160,14 @@ def write_token_files(
             row = {"part": [part], "path": [path], "n_docs": [len(entries)], "n_tokens": [tokens]}
             yield pa.RecordBatch.from_pydict(row)
 
-    files = kept(rows.mapInArrow(write, "part long, path string, n_docs long, n_tokens long"))
-    return files.withColumn("store", F.lit(target))
+    files = rows.mapInArrow(write, "part long, path string, n_docs long, n_tokens long")
+    files.withColumn("store", F.lit(target)).write.parquet(f"{folder}/{FILE_LIST}")
+    return listed_files(docs.sparkSession, folder)
+
+
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that belong to the corpus in ``folder``, for ``read_token_files``; others there are leftovers of failed tasks."""
+    return spark.read.parquet(f"{folder}/{FILE_LIST}")
 
 
 def read_frames(source, wanted: set[int] | None = None) -> Iterator[tuple[int | None, int, bytes]]:
