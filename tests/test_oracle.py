@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from threadlens.plans import activity, archive, erasure, ingest, rebuild, sentiment, trends
+from threadlens.plans import activity, archive, erasure, history, ingest, links, rebuild, sentiment, trends
 
 CASES = {
     "count_posts_by_subreddit": (activity.count_posts_by_subreddit, activity.COUNT_POSTS_BY_SUBREDDIT_SQL),
@@ -40,6 +40,8 @@ CASES = {
     "erase_deleted_content": (erasure.erase_deleted_content, erasure.ERASE_DELETED_CONTENT_SQL),
     "rebuild_posts_by_id": (rebuild.rebuild_posts_by_id, rebuild.REBUILD_POSTS_BY_ID_SQL),
     "missing_comments_by_post": (activity.missing_comments_by_post, activity.MISSING_COMMENTS_BY_POST_SQL),
+    "text_edit_history": (history.text_edit_history, history.TEXT_EDIT_HISTORY_SQL),
+    "linked_sites_by_subreddit": (links.linked_sites_by_subreddit, links.LINKED_SITES_BY_SUBREDDIT_SQL),
     "archive_rejects": (archive.archive_rejects, archive.ARCHIVE_REJECTS_SQL),
     "archive_score_summary": (archive.archive_score_summary, archive.ARCHIVE_SCORE_SUMMARY_SQL),
     "archive_post_summary": (archive.archive_post_summary, archive.ARCHIVE_POST_SUMMARY_SQL),

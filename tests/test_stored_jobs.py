@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from threadlens import schemas
-from threadlens.plans import erasure, ingest, landing, tables, trends
+from threadlens.plans import erasure, ingest, landing, rescoring, tables, trends
 from threadlens.sources.store import TableStore
 
 
@@ -126,3 +126,38 @@ def test_only_the_latest_run_tells_what_is_gone(spark):
     )
     assert rows(erasure.deletions(listing, "body")) == [("gone", True, True)]
     assert erasure.deletions(listing.filter(F.col("id") == "kept"), "body").isEmpty()
+
+
+def test_rescoring_leaves_no_old_score_survives_stops_and_repeats(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    items = {"post": tables.posts(spark, folder), "comment": tables.comments(spark, folder)}
+    old = {"post": tables.post_scores(spark, folder), "comment": tables.comment_scores(spark, folder)}
+    lexicon = tables.lexicon(spark, folder)
+    whole = TableStore(spark, str(tmp_path / "whole"))
+    got = rescoring.rescore_job(whole, items, old, lexicon).collect()
+
+    new = {(r.kind, r.uuid): r for r in got}
+    assert len(new) == len(got)
+    for kind, k in trends.KINDS.items():
+        texts = {r.uuid for r in items[kind].collect() if r[k["text"]] is not None}
+        before = {r[k["uid"]]: r.sentiment_score_title for r in old[kind].collect()}
+        assert {uuid for own, uuid in new if own == kind} == texts
+        assert all(new[kind, uuid].old_score == before.get(uuid) for uuid in texts)
+        # Scored from nothing by the scheduled job, the texts get the same scores.
+        fresh = trends.score_items(items[kind].filter(F.col(k["text"]).isNotNull()), k["text"], k["uid"], lexicon)
+        assert rows(whole.read(k["score_table"])) == rows(fresh)
+        for r in (r for r in got if r.kind == kind):
+            near = [o.new_score for o in got if o.kind == kind and o.subreddit == r.subreddit and 0 <= (r.ingest_timestamp - o.ingest_timestamp).total_seconds() <= 18_000]
+            assert r.sentiment_score_avg == pytest.approx(sum(near) / len(near), abs=1e-6)
+
+    for after in (1, 3):
+        root = str(tmp_path / f"stopped-{after}")
+        with pytest.raises(Stopped):
+            rescoring.rescore_job(StoppingStore(spark, root, after), items, old, lexicon)
+        again = TableStore(spark, root)
+        assert rows(rescoring.rescore_job(again, items, old, lexicon)) == rows(spark.createDataFrame(got))
+        assert all(rows(again.read(t)) == rows(whole.read(t)) for t in SIX[2:])
+
+    own = {kind: whole.read(k["score_table"]) for kind, k in trends.KINDS.items()}
+    second = rescoring.rescore_job(TableStore(spark, str(tmp_path / "second")), items, own, lexicon).collect()
+    assert all(r.old_score == r.new_score == new[r.kind, r.uuid].new_score for r in second) and len(second) == len(got)
