@@ -50,6 +50,24 @@ def with_blocks(prints: DataFrame, radius: int) -> DataFrame:
     return prints.select("*", F.explode(F.array(*blocks)).alias("at")).select("*", "at.block", "at.value").drop("at")
 
 
+def fullest_run(places: Column, size: Column, similarity: float) -> Column:
+    """Array with the start of the run of ``size`` shingles that holds most of ``places``; empty if none can reach ``similarity``.
+
+    ``places`` are those of the shingles that a text shares with an item, in any
+    order. Moving a run's start to the first of them that it holds loses none, so
+    only runs that start at one of them are looked at.
+    """
+    least = F.ceil(size * (2 * similarity / (1 + similarity)) - 1e-9).cast("int")
+
+    def best(at: Column) -> Column:
+        firsts = F.when(F.size(at) >= least, F.sequence(F.lit(0), F.size(at) - least))
+        full = F.filter(firsts, lambda i: at[i + least - 1] - at[i] < size)
+        held = F.transform(full, lambda i: F.struct(F.size(F.filter(F.slice(at, i + 1, size), lambda x: x - at[i] < size)).alias("held"), (-at[i]).alias("start")))
+        return F.when(F.size(held) > 0, F.array(-F.array_max(held)["start"])).otherwise(F.array().cast("array<int>"))
+
+    return F.transform(F.array(F.sort_array(places)), best)[0]
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8, radius: int = 20
 ) -> DataFrame:
@@ -62,8 +80,8 @@ def benchmark_matches(
     hash of the text, by which documents without an id can be told.
 
     A run that shares no shingle with an item cannot match it, so runs are placed
-    where a shingle lines up with an item's, and meet the items that do so there
-    alone. Their fingerprints are compared by multi-index blocks, which find every
+    where a shingle lines up with an item's, and where a text holds most of the
+    item's shingles in whatever order, and meet those items alone. Their fingerprints are compared by multi-index blocks, which find every
     pair within ``radius`` bits, and the exact similarity decides. A pair at 0.8
     differs by ten bits on average, and beyond twenty about once in 5,000.
     That holds for distinct shingles only: a repeated one pulls many bits its
@@ -78,12 +96,15 @@ def benchmark_matches(
     items = kept(items.select("item_id", F.size("own").alias("size"), F.posexplode("own").alias("offset", "shingle")))
     texts = docs.filter("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text")
 
-    # Where runs may start: a document's shingle at some place, less its place in the item.
+    # Where runs may start: a document's shingle at some place, less its place in the item; and the run that holds most of the item.
     index = broadcast_if_small(items.select("shingle", "size", "offset", "item_id"), 1_000_000)
+    lined_up = F.greatest(F.col("place") - F.col("offset"), F.lit(0))
     places = (
         texts.select("text_key", F.posexplode(shingle_hashes(F.col("text"), shingle)).alias("place", "shingle"))
         .join(index, "shingle")
-        .select("text_key", "size", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "item_id").distinct()
+        .groupBy("text_key", "size", "item_id").agg(F.collect_set(lined_up).alias("lined_up"), F.collect_set("place").alias("held"))
+        .withColumn("fullest", fullest_run(F.col("held"), F.col("size"), similarity))
+        .select("text_key", "size", F.explode(F.array_union("lined_up", "fullest")).alias("start"), "item_id")
     )
     places = kept(places)
     # The few texts with such a place are picked by their keys, so the others are not shuffled.

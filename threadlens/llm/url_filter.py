@@ -81,8 +81,8 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
 class UrlFilter:
     """Fitted trees, the blocked share of each host suffix seen in training, and the share overall.
 
-    ``trees`` is None if the training rows had one verdict only; that verdict
-    then holds for all (``allow`` without any rows).
+    ``trees`` is None if their training rows had one verdict only; the share
+    overall then decides for all (``allow`` without any rows).
     """
 
     trees: object | None
@@ -106,20 +106,26 @@ class UrlFilter:
 
 
 def train_url_filter(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 4) -> UrlFilter:
-    """Fit the trees to ``labelled(url, blocked)``: about ``max_rows`` distinct URLs of each verdict, chosen by hash."""
+    """Fit to ``labelled(url, blocked)``: about ``max_rows`` distinct URLs of each verdict, chosen by hash.
+
+    One half gives the suffixes' blocked shares, the other half the trees, so no
+    tree learns from a share that its own row went into.
+    """
     distinct = labelled.filter("url IS NOT NULL AND blocked IS NOT NULL").groupBy("url").agg(F.max("blocked").alias("blocked"))
     # Each tree takes several passes over the sample, whose size is bounded: a few partitions keep those short.
     sample = kept(sample_by_hash(distinct, "url", "blocked", max_rows).repartition(FIT_PARTITIONS))
     sample = sample.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("blocked").cast("double").alias("label"))
-    overall, least, most = sample.agg(F.avg("label"), F.min("label"), F.max("label")).first()
+    for_rates = F.xxhash64(F.col("url"), F.lit("rates")) % 2 == 0
+    own = F.when(~for_rates, F.col("label"))
+    overall, least, most = sample.agg(F.avg("label"), F.min(own), F.max(own)).first()
     overall = overall or 0.0
     rates = kept(
-        sample.groupBy(suffix_of(F.col("host")).alias("suffix"))
+        sample.filter(for_rates).groupBy(suffix_of(F.col("host")).alias("suffix"))
         .agg(((F.sum("label") + PRIOR_ROWS * overall) / (F.count("*") + PRIOR_ROWS)).alias("rate"))
     )
     fitted = UrlFilter(None, rates, overall)
     if least != most:
-        fitted.trees = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, checkpointInterval=-1).fit(fitted.features(sample))
+        fitted.trees = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, checkpointInterval=-1).fit(fitted.features(sample.filter(~for_rates)))
     return fitted
 
 
