@@ -16,6 +16,8 @@ CASES = {
     "posts_by_weekday": (activity.posts_by_weekday, activity.POSTS_BY_WEEKDAY_SQL),
     "posts_by_hour": (activity.posts_by_hour, activity.POSTS_BY_HOUR_SQL),
     "comments_by_hour": (activity.comments_by_hour, activity.COMMENTS_BY_HOUR_SQL),
+    "comment_calendar_counts": (activity.comment_calendar_counts, activity.COMMENT_CALENDAR_COUNTS_SQL),
+    "comment_upvote_density": (activity.comment_upvote_density, activity.COMMENT_UPVOTE_DENSITY_SQL),
     "score_density": (activity.score_density, activity.SCORE_DENSITY_SQL),
     "num_comments_density": (activity.num_comments_density, activity.NUM_COMMENTS_DENSITY_SQL),
     "score_comment_pairs": (activity.score_comment_pairs, activity.SCORE_COMMENT_PAIRS_SQL),

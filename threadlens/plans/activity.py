@@ -221,6 +221,13 @@ FROM grid CROSS JOIN vc CROSS JOIN n GROUP BY x
 SCORE_DENSITY_SQL = _DENSITY_SQL.format(col="score")
 NUM_COMMENTS_DENSITY_SQL = _DENSITY_SQL.format(col="num_comments")
 
+COMMENT_UPVOTE_DENSITY_SQL = _DENSITY_SQL.format(col="upvotes").replace("forum_posts", "forum_comments")
+
+COMMENT_CALENDAR_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS period, CAST({part} AS INTEGER) AS value, count(*) AS count FROM forum_comments GROUP BY 2"
+    for name, part in (("year", f"year({_UTC})"), ("month", f"month({_UTC})"), ("day_month", f"day({_UTC})"), ("day_week", f"dayofweek({_UTC}) + 1"))
+)
+
 SCORE_COMMENT_PAIRS_SQL = "SELECT score, num_comments, count(*) AS count FROM forum_posts GROUP BY score, num_comments"
 SCORED_POST_COUNT_SQL = "SELECT count(*) AS n FROM post_scores"
 
