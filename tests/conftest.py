@@ -37,12 +37,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="threadlens-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.sparkContext.getCheckpointDir():
+        folder = session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="threadlens-test-")
         session.sparkContext.setCheckpointDir(folder)
-    elif not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
 
 

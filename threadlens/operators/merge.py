@@ -41,10 +41,11 @@ def with_write_seq(df: DataFrame, seq: Column, coalesce_cols: list[str]) -> Data
 
 
 def collapse_writes(
-    df: DataFrame, keys: list[str], last_cols: list[str], coalesce_cols: list[str]
+    df: DataFrame, keys: list[str], last_cols: list[str], coalesce_cols: list[str], more: dict[str, Column] | None = None
 ) -> DataFrame:
     """One row per key: the last write's ``last_cols``, the last non-null ``coalesce_cols``.
 
+    ``more`` names further aggregates over the writes of a key.
     ``df`` carries ``_seq`` and ``_seq__<col>`` columns (see ``with_write_seq``).
     Writes are combined before and after the shuffle, so a key repeated across
     many writes costs one partial row per task. Both steps sort their rows:
@@ -57,13 +58,15 @@ def collapse_writes(
     for c in coalesce_cols:
         aggs.append(F.max_by(F.col(c), F.col(seq_of(c))).alias(c))
         aggs.append(F.max(seq_of(c)).alias(seq_of(c)))
-    out = df.groupBy(*keys).agg(*aggs)
+    more = more or {}
+    out = df.groupBy(*keys).agg(*aggs, *[v.alias(k) for k, v in more.items()])
     return out.select(
         *keys,
         *[F.col("_last")[c].alias(c) for c in last_cols],
         *coalesce_cols,
         SEQ,
         *[seq_of(c) for c in coalesce_cols],
+        *more,
     )
 
 

@@ -212,9 +212,9 @@ def ingest_job(
     items of one second apart.
     """
     k = KINDS[kind]
-    # One classification feeds the quarantine, the counts and the merge; the
-    # cache is rebuilt from the listing if an executor holding it is lost.
-    classified = classify(listing, communities, k["limit"]).cache()
+    # The quarantine, the counts and the merge's keys each read a few columns of
+    # the listing. That costs less than holding whole rows, texts included.
+    classified = classify(listing, communities, k["limit"])
     used = classified.filter(F.col("reason").isNull()).drop("reason")
     store.write(f"{k['table']}_quarantine", rejects_of(classified))
     store.write(f"{k['table']}_ingest_counts", ingest_counts(used, kind))
@@ -225,9 +225,7 @@ def ingest_job(
     else:
         rest, hit = split_by_written(state, new, key or KEY)
         merged = rest.unionByName(merge_writes(hit.unionByName(new), kind, key).select(*state.columns))
-    out = store.write(k["table"], public_rows(merged, kind))
-    classified.unpersist()
-    return out
+    return store.write(k["table"], public_rows(merged, kind))
 
 
 def _ingest(spark: SparkSession, d: str, kind: str) -> DataFrame:
@@ -341,11 +339,9 @@ def latest_post_versions(spark: SparkSession, d: str) -> DataFrame:
     )
     keep = ["author", "title", "selftext", "url", "created_at"]
     last = ["subreddit", "score", "num_comments", "over_18", "upvote_ratio"]
-    merged = collapse_writes(with_write_seq(rows, F.col(SEQ), keep), ["id"], last, keep)
-    stats = l.groupBy("id").agg(
-        F.countDistinct("run_id").alias("fetches"), F.max("fetched_at").alias("last_fetched_at")
-    )
-    return merged.join(stats, "id").select(
+    # A post is fetched by few runs, so their set stays small and one grouping does it all.
+    fetches = {"fetches": F.size(F.collect_set("run_id")).cast("long"), "last_fetched_at": F.max("fetched_at")}
+    return collapse_writes(with_write_seq(rows, F.col(SEQ), keep), ["id"], last, keep, fetches).select(
         "id", "subreddit", "author", "title", "selftext", "url", "score", "num_comments",
         "over_18", "upvote_ratio", "created_at", "fetches", "last_fetched_at",
     )

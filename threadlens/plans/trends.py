@@ -309,7 +309,8 @@ def latest_trend(s: DataFrame) -> DataFrame:
     Only the last five hours of each community matter, so this is a per-community
     aggregate over that slice, with no window over the whole history.
     """
-    last = s.groupBy("subreddit").agg(F.max("api_timestamp").alias("_last"))
+    # One row per community, broadcast if they are few: the busiest one's scores then stay where they are.
+    last = computed_keys(s.groupBy("subreddit").agg(F.max("api_timestamp").alias("_last")))
     recent = s.join(last, "subreddit").filter(
         F.col("api_timestamp") >= F.col("_last") - F.expr(f"INTERVAL {FIVE_HOURS} SECONDS")
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Lookup tables (stop words, lexicons) at most this long are shipped inside the
 # plan as literal maps; longer ones are joined instead.
 LITERAL_LOOKUP_LIMIT = 50_000
+# Scans of fewer partitions than this are dealt out again before slow text work.
+TEXT_PARTITIONS = 8
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,17 +40,14 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def spread(df):
-    """Spread a scan that came back in fewer partitions than the cluster has cores.
+def spread(df: DataFrame, partitions: int = TEXT_PARTITIONS) -> DataFrame:
+    """Spread a scan that came back in fewer than ``partitions`` partitions.
 
     CPU-heavy text work on a single small file would otherwise run in one task.
-    Inputs that already span many partitions (every large table) are left as
+    Inputs that already span as many partitions (every large table) are left as
     they are, so they pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions) if df.rdd.getNumPartitions() < partitions else df
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
