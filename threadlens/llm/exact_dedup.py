@@ -76,7 +76,8 @@ def exact_duplicates(docs: DataFrame, fields=FIELDS) -> DataFrame:
     combine before the shuffle, so a huge group costs no more than a small one.
     A group that fails is told apart by its SHA-256 instead. The fingerprints
     found twice are sent to the texts if they are few, so that only texts with
-    such a fingerprint are shuffled.
+    such a fingerprint are shuffled. So are the rows that stay; a text found once
+    needs none.
     """
     bare = F.translate(F.coalesce("text", F.lit("")), SPACES, "")
     marked = docs.select("doc_id", "text", fingerprint(F.col("text"), fields).alias("print"))
@@ -96,17 +97,18 @@ def exact_duplicates(docs: DataFrame, fields=FIELDS) -> DataFrame:
         chunks.groupBy("print", "part").agg(F.min("chunk").alias("least"), F.max("chunk").alias("most"))
         .filter("least != most").select("print", F.lit(True).alias("differs")).distinct()
     )
-    grouped = rows.join(unlike, "print", "left").withColumn("same", F.when(F.col("differs"), F.col("text_sha256")))
+    grouped = rows.join(broadcast_if_small(kept(unlike)), "print", "left").withColumn("same", F.when(F.col("differs"), F.col("text_sha256")))
     best = grouped.groupBy("print", "same").agg(
         F.min(F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id", "row")).alias("best"), F.count("*").alias("group_size")
     )
-    # A key of its own shuffles both sides, which lets Spark split the rows of a huge group.
+    # Where the groups are too many to broadcast, a key of its own shuffles both sides, which lets Spark split a huge group.
     group = F.concat("print", F.coalesce(F.encode("same", "UTF-8"), F.lit(b"")))
-    best = best.select(group.alias("group"), "best", "group_size")
-    return grouped.withColumn("group", group).join(best, "group").select(
+    best = broadcast_if_small(kept(best.filter("group_size > 1").select(group.alias("group"), "best", "group_size")))
+    alone = F.col("group_size").isNull()
+    return grouped.withColumn("group", group).join(best, "group", "left").select(
         "doc_id",
-        F.col("best.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (alone | (F.col("row") == F.col("best.row"))).alias("kept"),
         "text_sha256",
     )

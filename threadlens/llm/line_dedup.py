@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import SPACES, ascii_lower
+from threadlens.llm.common import SPACES, ascii_lower, broadcast_if_small, kept
 
 
 def line_keys(text: Column) -> Column:
@@ -28,8 +28,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     and ``n_dropped``; columns of these names are replaced. Null text becomes
     the empty text, which is one line.
 
-    Only (row key, position, hash) is shuffled to find the common lines. Their
-    positions then come back to the documents in one join.
+    Counts per hash combine before the shuffle. The common hashes are sent to the
+    lines if they are few, so that a line found everywhere fills no single task.
+    The positions to drop then come back to the documents in one join.
     """
     row = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("body"))
     row = row.select("row", "body", F.struct(F.col("row.doc_id").alias("id"), F.xxhash64("body").alias("text")).alias("key"))
@@ -42,7 +43,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     )
     dropped = (
         keyed.select("key", F.posexplode("keys").alias("position", "hash"))
-        .join(common, "hash", "left_semi")
+        .join(broadcast_if_small(kept(common)), "hash", "left_semi")
         .groupBy(F.col("key.id").alias("id"), F.col("key.text").alias("text_hash"))
         .agg(F.collect_set("position").alias("gone"))
     )
