@@ -107,6 +107,17 @@ def test_only_touched_days_are_rewritten(spark, tmp_path):
     assert not list((tmp_path / "store" / "t_batches").rglob("*.parquet"))
 
 
+def test_first_write_is_written_once_and_made_again_after_a_stop(spark, tmp_path):
+    table = DayTable(TableStore(spark, str(tmp_path / "store")), "t", "at")
+    # As a stop leaves it: one day is there, the mark of a complete write is not.
+    _day_rows(spark, [(9, "2026-01-09 01:00:00")]).withColumn("day", F.to_date("at")).write.partitionBy("day").parquet(table.path)
+    (tmp_path / "store" / "t" / "_SUCCESS").unlink()
+    assert table.read() is None
+    table.replace_days("a", lambda: _day_rows(spark, [(1, "2026-01-01 01:00:00")]))
+    assert [r.id for r in table.read().collect()] == [1]
+    assert not (tmp_path / "store" / "t_batches").exists()
+
+
 def test_stop_while_days_are_replaced_loses_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     table = DayTable(store, "t", "at")

@@ -192,3 +192,13 @@ def test_streaming_jobs_keep_their_own_progress(spark, tmp_path):
     merged = ingest.ingest_job(batch, listing, stored, comm, "comment")
     want = trends.scoring_job(batch, merged, sc, lex, "comment").collect()
     assert _no_uuid(got, {"comment_uid"}) == _no_uuid(want, {"comment_uid"})
+
+
+def test_one_shuffle_groups_stored_rows_and_lays_out_their_days(spark, tmp_path):
+    stored = tables.comments(spark, data_dir("sf0.001"))
+    table = stream_ingest.merged_table(TableStore(spark, str(tmp_path / "store")), "comment")
+    writes = ingest.stored_writes(stored, "comment").withColumn(stream_ingest.WRITTEN, F.lit(False))
+    merged = stream_ingest.merged_by_time(table, writes, "comment")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    # A row whose values all come from one write carries that write's order once.
+    assert merged.filter(F.col("_seq__body").isNotNull()).isEmpty()

@@ -6,8 +6,9 @@ keep the stored value when a write leaves them unset. Rows are merged by an
 explicit write sequence ``_seq`` (a sortable struct), never by arrival order, so
 the result does not depend on how rows are partitioned or batched.
 
-For incremental merging each coalesced column carries its own sequence
-``_seq__<col>``: the sequence of the write that set its current value. Merging
+For incremental merging each coalesced column has its own sequence, that of the
+write that set its current value. ``_seq__<col>`` holds it where it differs from
+the row's ``_seq`` and is null elsewhere, so most rows carry one sequence. Merging
 is then associative and idempotent: merging a batch twice, or merging two
 batches in either order, gives the same rows.
 """
@@ -33,11 +34,10 @@ def seq_of(c: str) -> str:
 
 
 def with_write_seq(df: DataFrame, seq: Column, coalesce_cols: list[str]) -> DataFrame:
-    """Tag rows with a write sequence and per-column sequences for the coalesced columns."""
+    """Tag rows with a write sequence, which is that of all their coalesced columns too."""
     out = df.withColumn(SEQ, seq)
-    for c in coalesce_cols:
-        out = out.withColumn(seq_of(c), F.when(F.col(c).isNotNull(), F.col(SEQ)))
-    return out
+    own = F.lit(None).cast(out.schema[SEQ].dataType)
+    return out.withColumns({seq_of(c): own for c in coalesce_cols})
 
 
 def collapse_writes(
@@ -51,21 +51,19 @@ def collapse_writes(
     many writes costs one partial row per task. Both steps sort their rows:
     leave out those that no write touches (see ``split_by_written``).
     """
-    aggs = [
-        F.max_by(F.struct(*last_cols), F.col(SEQ)).alias("_last"),
-        F.max(SEQ).alias(SEQ),
-    ]
+    aggs = [F.max(F.struct(SEQ, *last_cols)).alias("_last")]
     for c in coalesce_cols:
-        aggs.append(F.max_by(F.col(c), F.col(seq_of(c))).alias(c))
-        aggs.append(F.max(seq_of(c)).alias(seq_of(c)))
+        value = F.struct(F.coalesce(seq_of(c), SEQ).alias("seq"), F.col(c).alias("value"))
+        aggs.append(F.max(F.when(F.col(c).isNotNull(), value)).alias(c))
     more = more or {}
     out = df.groupBy(*keys).agg(*aggs, *[v.alias(k) for k, v in more.items()])
+    last = F.col("_last")[SEQ]
     return out.select(
         *keys,
         *[F.col("_last")[c].alias(c) for c in last_cols],
-        *coalesce_cols,
-        SEQ,
-        *[seq_of(c) for c in coalesce_cols],
+        *[F.col(c)["value"].alias(c) for c in coalesce_cols],
+        last.alias(SEQ),
+        *[F.when(F.col(c)["seq"] != last, F.col(c)["seq"]).alias(seq_of(c)) for c in coalesce_cols],
         *more,
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions.timeparts import epoch_to_timestamp
-from threadlens.operators.merge import SEQ, assign_write_ids, collapse_writes, seq_of, split_by_written, with_write_seq
+from threadlens.operators.merge import SEQ, assign_write_ids, collapse_writes, split_by_written, with_write_seq
 from threadlens.plans import tables
 from threadlens.plans.storage import store_for
 from threadlens.sources.store import TableStore
@@ -142,9 +142,7 @@ def mapped_writes(listing: DataFrame, kind: str) -> DataFrame:
     """Used listing rows as stored-table writes, tagged with their write order."""
     k = KINDS[kind]
     mapped = listing.select(*[c.alias(n) for n, c in k["columns"]().items()], listing_seq(listing).alias(SEQ))
-    for c in k["keep"]:
-        mapped = mapped.withColumn(seq_of(c), F.when(F.col(c).isNotNull(), F.col(SEQ)))
-    return mapped
+    return with_write_seq(mapped, F.col(SEQ), k["keep"])
 
 
 def stored_writes(stored: DataFrame, kind: str) -> DataFrame:
@@ -152,19 +150,30 @@ def stored_writes(stored: DataFrame, kind: str) -> DataFrame:
     return with_write_seq(stored, stored_seq(stored), KINDS[kind]["keep"])
 
 
-def merge_writes(writes: DataFrame, kind: str, key: list[str] | None = None) -> DataFrame:
-    """Collapse tagged writes to one row per key, with per-column write orders kept.
+def combine_writes(
+    writes: DataFrame, kind: str, key: list[str] | None = None, more: dict[str, Column] | None = None
+) -> DataFrame:
+    """Collapse tagged writes to one row per key, as one write that can be merged with others.
 
-    The key defaults to (subreddit, api_timestamp), the store's own key, under
-    which items of one community and second collide. The result can be merged
-    again with later writes (streaming ingest keeps it as its state).
+    ``more`` names further aggregates over the writes of a key.
     """
     k = KINDS[kind]
     key = key or KEY
     last = [c for c in k["last"] if c not in key]
     keep = [c for c in k["keep"] if c not in key]
-    merged = collapse_writes(writes, key, last + [c for c in KEY if c not in key], keep)
-    return assign_write_ids(merged, "uuid", f"{kind}-listing", key)
+    return collapse_writes(writes, key, last + [c for c in KEY if c not in key], keep, more)
+
+
+def merge_writes(
+    writes: DataFrame, kind: str, key: list[str] | None = None, more: dict[str, Column] | None = None
+) -> DataFrame:
+    """The stored row of each key after ``writes``, with per-column write orders kept.
+
+    The key defaults to (subreddit, api_timestamp), the store's own key, under
+    which items of one community and second collide. The result can be merged
+    again with later writes (streaming ingest keeps it as its state).
+    """
+    return assign_write_ids(combine_writes(writes, kind, key, more), "uuid", f"{kind}-listing", key or KEY)
 
 
 def public_rows(state: DataFrame, kind: str) -> DataFrame:

@@ -12,7 +12,7 @@ from threadlens.sources.store import TableStore
 
 # Bumped whenever a stored state's columns change, so a new layout never merges
 # with state written by an older one.
-STORE_LAYOUT = 6
+STORE_LAYOUT = 7
 
 
 def store_for(spark: SparkSession, tables_dir: str) -> TableStore:

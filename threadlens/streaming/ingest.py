@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators.merge import computed_keys
 from threadlens.plans import ingest, tables
 from threadlens.plans.storage import store_for
 from threadlens.sources.readers import stream_listing
@@ -14,6 +13,8 @@ from threadlens.streaming.runner import run_available
 
 LISTING_FILES = {"post": "post_listing", "comment": "comment_listing"}
 SCHEMAS = {"post": ingest.schemas.POST_LISTING, "comment": ingest.schemas.COMMENT_LISTING}
+# Marks the stored rows whose keys the last batch of their day wrote.
+WRITTEN = "_written"
 
 
 def merged_table(store: TableStore, kind: str, job: str = "ingest") -> DayTable:
@@ -21,6 +22,11 @@ def merged_table(store: TableStore, kind: str, job: str = "ingest") -> DayTable:
     return DayTable(store, f"{ingest.KINDS[kind]['table']}_{job}_by_day", "api_timestamp")
 
 
+def merged_by_time(table: DayTable, writes: DataFrame, kind: str) -> DataFrame:
+    """Tagged writes merged to one row per key; one shuffle both groups them and lays them out for the table."""
+    return ingest.merge_writes(table.by_time(writes, "subreddit"), kind, more={WRITTEN: F.max(WRITTEN)})
+
+
 def merge_batch(
     store: TableStore, batch: DataFrame, communities: DataFrame, kind: str, tag: str, job: str = "ingest", written: bool = False
 ) -> DataFrame | None:
@@ -38,17 +44,17 @@ def merge_batch(
     days = table.days(writes)
 
     def merged() -> DataFrame:
+        # A key's new writes are combined first, so a key repeated by very many of them fills no task.
+        new = ingest.combine_writes(writes, kind).withColumn(WRITTEN, F.lit(True))
         current = table.read(days)
-        if current is None:
-            return ingest.merge_writes(writes, kind)
-        current = current.drop(DAY)
-        return ingest.merge_touched(current, writes.select(*current.columns), kind)
+        if current is not None:
+            new = current.drop(DAY).withColumn(WRITTEN, F.lit(False)).unionByName(new)
+        return merged_by_time(table, new, kind)
 
-    keys = computed_keys(writes.select(*ingest.KEY).distinct()) if written and days else None
     if days:
         table.replace_days(tag, merged)
     batch.unpersist()
-    return None if keys is None else table.read(days).drop(DAY).join(keys, ingest.KEY, "left_semi")
+    return table.read(days).filter(WRITTEN).drop(DAY, WRITTEN) if written and days else None
 
 
 def stream_ingest(
@@ -70,7 +76,8 @@ def stream_ingest(
     """
     table = merged_table(store, kind, job)
     if not table.started():
-        table.replace_days("seed", lambda: ingest.merge_writes(ingest.stored_writes(stored, kind), kind))
+        first = ingest.stored_writes(stored, kind).withColumn(WRITTEN, F.lit(False))
+        table.replace_days("seed", lambda: merged_by_time(table, first, kind))
     stream = stream_listing(
         spark, landing_dir, LISTING_FILES[kind], SCHEMAS[kind], fmt=fmt, max_files_per_trigger=max_files_per_trigger
     )
