@@ -194,6 +194,12 @@ def test_streaming_jobs_keep_their_own_progress(spark, tmp_path):
     assert _no_uuid(got, {"comment_uid"}) == _no_uuid(want, {"comment_uid"})
 
 
+def _comment(community, second, run, body):
+    """A comment listing row made up for the test."""
+    row = {f.name: None for f in schemas.COMMENT_LISTING}
+    return row | {"run_id": run, "listing_pos": 1, "id": f"{community}{second}", "subreddit": {"display_name": community}, "created_utc": float(second), "body": body}
+
+
 def test_one_shuffle_groups_stored_rows_and_lays_out_their_days(spark, tmp_path):
     stored = tables.comments(spark, data_dir("sf0.001"))
     table = stream_ingest.merged_table(TableStore(spark, str(tmp_path / "store")), "comment")
@@ -202,3 +208,19 @@ def test_one_shuffle_groups_stored_rows_and_lays_out_their_days(spark, tmp_path)
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     # A row whose values all come from one write carries that write's order once.
     assert merged.filter(F.col("_seq__body").isNotNull()).isEmpty()
+
+
+def test_rows_a_batch_wrote_are_found_without_a_join(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    comm = spark.createDataFrame([("a", True)], schemas.COMMUNITIES)
+    for tag, rows, want in (
+        ("b0", [_comment("a", 100, 5, "one"), _comment("a", 200, 5, "two")], [(100, "one"), (200, "two")]),
+        ("b1", [_comment("a", 200, 6, None), _comment("a", 300, 6, "three")], [(200, "two"), (300, "three")]),
+        ("b2", [_comment("a", 100, 4, "older")], [(100, "one")]),
+    ):
+        for _ in range(2):  # The second time as after a restart.
+            batch = spark.createDataFrame(rows, schemas.COMMENT_LISTING)
+            written = stream_ingest.merge_batch(store, batch, comm, "comment", tag, written=True)
+            assert sorted((r.s, r.body) for r in written.select(F.unix_seconds("api_timestamp").alias("s"), "body").collect()) == want
+        plan = written._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Exchange" not in plan

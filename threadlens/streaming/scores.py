@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schemas
-from threadlens.operators.merge import computed_keys
+from threadlens.operators.merge import computed_keys, latest_per_key
 from threadlens.plans import tables, trends
 from threadlens.plans.storage import store_for
+from threadlens.settings import ensure_checkpoint_dir
 from threadlens.sources.readers import stream_listing
 from threadlens.sources.store import DAY, DayTable, TableStore
 from threadlens.streaming import ingest as stream_ingest_mod
@@ -38,7 +39,7 @@ def trend_batch(store: TableStore, batch: DataFrame, tag: str) -> None:
     def upserted() -> DataFrame:
         current = scores.read(days)
         current = store.spark.createDataFrame([], schemas.POST_SCORES) if current is None else current.drop(DAY)
-        return trends.upsert_scores(current, rows)
+        return scores.by_time(trends.upsert_scores(current, rows))
 
     scores.replace_days(tag, upserted)
     written = computed_keys(rows.select(*trends.SCORE_KEY).distinct())
@@ -49,7 +50,7 @@ def trend_batch(store: TableStore, batch: DataFrame, tag: str) -> None:
     def replaced() -> DataFrame:
         new = computed_keys(changed)
         current = averages.read(averages.days(new))
-        return new if current is None else trends.replace_by_key(current.drop(DAY), new, trends.AVG_KEY)
+        return averages.by_time(new if current is None else trends.replace_by_key(current.drop(DAY), new, trends.AVG_KEY))
 
     averages.replace_days(tag, replaced)
 
@@ -84,7 +85,9 @@ def stream_score(
     table = DayTable(store, "comment_scores_by_day", "api_timestamp")
     if not table.started():
         # Stored comments not yet scored are due before any listing arrives.
-        table.replace_days("seed", lambda: trends.upsert_scores(scores, trends.new_scores(stored, scores, lexicon, "comment")))
+        table.replace_days(
+            "seed", lambda: table.by_time(trends.upsert_scores(scores, trends.new_scores(stored, scores, lexicon, "comment")))
+        )
 
     def on_batch(written: DataFrame | None, epoch: int) -> None:
         if written is None:
@@ -93,8 +96,12 @@ def stream_score(
         days = table.days(written)
 
         def replaced() -> DataFrame:
-            fresh, current = computed_keys(new), table.read(days)
-            return fresh if current is None else trends.replace_by_key(current.drop(DAY), fresh, trends.SCORE_KEY)
+            ensure_checkpoint_dir(spark)
+            both = new.checkpoint().withColumn("_new", F.lit(True))  # Dealing out by time reads the scores twice.
+            current = table.read(days)
+            if current is not None:
+                both = current.drop(DAY).withColumn("_new", F.lit(False)).unionByName(both)
+            return latest_per_key(table.by_time(both, "subreddit"), trends.SCORE_KEY, F.col("_new")).drop("_new")
 
         table.replace_days(f"b{epoch}", replaced)
 
